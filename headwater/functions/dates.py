@@ -26,7 +26,7 @@ def cutoff(as_of, days: int) -> dt.date:
 
 def strict_iso_date(text: Column) -> Column:
     """Parse text that is exactly ``YYYY-MM-DD`` and a real calendar day; anything else is NULL."""
-    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def utc_day(ts: Column) -> Column:

@@ -10,10 +10,22 @@ from __future__ import annotations
 
 import datetime as dt
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from headwater.operators import analysis_table, audit, averages, fetch, history, landed, snapshots
+from headwater.plans import analyse as analyse_plan
+from headwater.plans import collect as collect_plan
+from headwater.plans import exports
+from headwater.plans import load as load_plan
+from headwater.plans.store import KeyedSummaryTable, YearPartitionedHistory
+from headwater.session import work_area
+from headwater.sources.tables import AVERAGE_COLUMNS, read_table
+from headwater.spec import MEASURES
 
-from headwater.operators import averages, history
-from headwater.sources.tables import read_table
+log = logging.getLogger(__name__)
 
 # Analysis date of the scheduled daily summaries, and of the backfill checks below.
 AS_OF = dt.date(2026, 6, 30)
@@ -40,8 +52,14 @@ def dam_trailing_averages(spark: SparkSession, tables_dir: str, as_of=AS_OF) ->
 
 
 def overall_trailing_averages(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
-    """The 12 trailing averages over all dams together, one row."""
-    return averages.overall_trailing_averages(_t(spark, tables_dir, "dam_readings"), as_of)
+    """The 12 trailing averages over all dams together, upserted by date into the overall table.
+
+    Returns the stored row for ``as_of`` read back from the table.
+    """
+    row = averages.overall_trailing_averages(_t(spark, tables_dir, "dam_readings"), as_of)
+    table = KeyedSummaryTable(spark, work_area(spark, "overall_dam_analysis"), ["analysis_date"])
+    table.upsert(row)
+    return table.read().where(F.col("analysis_date") == F.lit(as_of)).select(*row.columns)
 
 
 def dam_and_overall_averages(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
@@ -112,3 +130,286 @@ def superseded_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def corrected_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dam, dates whose values a later write corrected."""
     return history.corrected_dates(_t(spark, tables_dir, "dam_readings"))
+
+
+def future_dated_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History rows dated after the day their snapshot was loaded."""
+    return audit.future_dated(_t(spark, tables_dir, "dam_readings"))
+
+
+def late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings per lateness band (days from reading date to load day)."""
+    return audit.lateness_bands(_t(spark, tables_dir, "dam_readings"))
+
+
+def uncatalogued_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dams with history but no catalog entry."""
+    return audit.uncatalogued(_t(spark, tables_dir, "dam_readings"), _t(spark, tables_dir, "dams"))
+
+
+def silent_dams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog dams without any reading."""
+    return audit.silent(_t(spark, tables_dir, "dam_readings"), _t(spark, tables_dir, "dams"))
+
+
+def recent_rows(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The ten most recent history rows, ties by dam id."""
+    return audit.recent(_t(spark, tables_dir, "dam_readings"), n)
+
+
+def latest_reading_per_dam(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each dam's newest history row."""
+    return audit.latest_per_dam(_t(spark, tables_dir, "dam_readings"))
+
+
+def dam_freshness(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Per catalog dam, days since its newest reading not after ``as_of``."""
+    return audit.freshness(_t(spark, tables_dir, "dam_readings"), _t(spark, tables_dir, "dams"), as_of)
+
+
+def replayed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per snapshot, exact copies in the readings log."""
+    return audit.replayed(_t(spark, tables_dir, "dam_readings"))
+
+
+def approx_distinct_dams_by_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per snapshot, the estimated number of distinct dams."""
+    return audit.approx_distinct_dams(_t(spark, tables_dir, "dam_readings"))
+
+
+def approx_percentage_full_quantiles(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Per dam, approximate 10th/50th/90th percentiles of percentage full over the last year."""
+    return audit.approx_quantiles(_t(spark, tables_dir, "dam_readings"), "percentage_full", as_of)
+
+
+def check_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored table: rows, whether it has any, newest date; warns for empty tables."""
+    report = audit.table_load_report({
+        "dam_readings": (_t(spark, tables_dir, "dam_readings"), "date"),
+        "dam_analysis": (_t(spark, tables_dir, "dam_analysis"), "analysis_date"),
+    })
+    audit.warn_empty_tables(report)
+    return report
+
+
+def catalog_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole catalog as stored; fails if it cannot be read."""
+    return audit.catalog_export(_t(spark, tables_dir, "dams"))
+
+
+# ---------------------------------------------------------------- stored analysis
+
+
+def latest_dam_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each dam's most recent stored analysis row."""
+    return analysis_table.latest_analysis(_t(spark, tables_dir, "dam_analysis"))
+
+
+def dam_analysis_history(spark: SparkSession, tables_dir: str, dam_ids=REPORT_DAM_IDS) -> DataFrame:
+    """Stored analysis of chosen dams over time, one row per analysis date."""
+    return analysis_table.analysis_history(_t(spark, tables_dir, "dam_analysis"), dam_ids)
+
+
+def analysis_reruns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analysis keys written more than once on the same day, and whether values changed."""
+    return analysis_table.same_day_reruns(_t(spark, tables_dir, "dam_analysis"))
+
+
+def analyse_history(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Analyse the history as of ``as_of`` and upsert into the stored per-dam analysis table.
+
+    The stored table is ``dam_analysis`` read as its current rows (latest write per key). Only
+    the ``as_of`` partition changes: its stored rows are staged into the summary table, the new
+    rows are upserted over them (and the overall row into the overall table), and the result is
+    the untouched stored partitions plus the republished one.
+    """
+    tables = analyse_plan.AnalysisTables(work_area(spark, "analysis"))
+    columns = ["dam_id", "analysis_date", "computed_at", *AVERAGE_COLUMNS]
+    stored = analysis_table.current_analysis(_t(spark, tables_dir, "dam_analysis")).select(*columns)
+    same_day = F.col("analysis_date") == F.lit(as_of)
+    tables.per_dam(spark).upsert(stored.where(same_day))
+    analyse_plan.analyse(_t(spark, tables_dir, "dam_readings"), _t(spark, tables_dir, "dams"), as_of, tables)
+    republished = tables.per_dam(spark).read().select(*columns)
+    return stored.where(~same_day).unionByName(republished).select("dam_id", "analysis_date", *AVERAGE_COLUMNS)
+
+
+# ---------------------------------------------------------------- snapshots
+
+
+def flatten_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per resource of the parsed responses, with positions."""
+    return snapshots.flatten(snapshots.distinct_responses(_t(spark, tables_dir, "snapshot_responses")))
+
+
+def rejected_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshot defects that make a load fail, one row per defect, written as a quarantine."""
+    rejected = snapshots.defects(_t(spark, tables_dir, "snapshot_responses"))
+    path = f"{work_area(spark, 'quarantine')}/rejected_responses"
+    rejected.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def replace_latest_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current-state table: the newest valid snapshot's rows, as received."""
+    return snapshots.latest_valid_snapshot_rows(_t(spark, tables_dir, "snapshot_responses"))
+
+
+def snapshot_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per snapshot: responses, dams, resources, distinct dams and validity."""
+    return snapshots.snapshot_contents(_t(spark, tables_dir, "snapshot_responses"))
+
+
+def name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dams whose name arrives in more than one spelling."""
+    return snapshots.name_variants(_t(spark, tables_dir, "snapshot_responses"))
+
+
+def unparseable_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resources per shape of their date text."""
+    return snapshots.date_shapes(_t(spark, tables_dir, "snapshot_responses"))
+
+
+def upsert_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply every valid snapshot, in order, onto the stored history.
+
+    The stored history (last writes of the readings log) is seeded first with an order below any
+    snapshot write, then the snapshot writes are upserted; the store keeps each row's order.
+    """
+    store = YearPartitionedHistory(
+        spark, f"{work_area(spark, 'upsert_history')}/dam_resources",
+        order=("stage", "snapshot_id", "position", "dam_index", "resource_index"),
+    )
+    stored = history.last_write_per_key(_t(spark, tables_dir, "dam_readings"))
+    store.upsert(stored.select(
+        "dam_id", "date", *MEASURES, F.lit(0).alias("stage"), F.lit(None).cast("bigint").alias("snapshot_id"),
+        F.lit(None).cast("int").alias("position"), F.lit(None).cast("int").alias("dam_index"),
+        F.lit(None).cast("int").alias("resource_index"),
+    ))
+    writes = snapshots.snapshot_writes(_t(spark, tables_dir, "snapshot_responses"))
+    store.upsert(writes.select("dam_id", "date", *MEASURES, F.lit(1).alias("stage"), "snapshot_id", "position",
+                               "dam_index", "resource_index"))
+    return store.read().select("dam_id", "date", *MEASURES)
+
+
+# ---------------------------------------------------------------- exports
+
+
+def history_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the history as JSON lines (explicit nulls) and read it back."""
+    path = exports.write_json_lines(history.last_write_per_key(_t(spark, tables_dir, "dam_readings")),
+                                    work_area(spark, "export"))
+    return exports.read_json_lines(spark, path)
+
+
+def nest_history_to_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One API-shaped response per dam holding its whole history."""
+    return exports.nest_responses(history.last_write_per_key(_t(spark, tables_dir, "dam_readings")),
+                                  _t(spark, tables_dir, "dams"))
+
+
+def write_history_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the history partitioned by year (staged, then published) and read it back."""
+    store = YearPartitionedHistory(spark, f"{work_area(spark, 'history_by_year')}/dam_resources")
+    readings = _t(spark, tables_dir, "dam_readings")
+    store.upsert(history.last_write_per_key(readings, carry=["snapshot_id", "position"]))
+    return store.read().select("dam_id", "date", *MEASURES, "year")
+
+
+# ---------------------------------------------------------------- collection
+
+
+def fetch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and dam, the fetch outcome under the retry rules, written once as the fetch log."""
+    written = collect_plan.write_fetch_log(_t(spark, tables_dir, "fetch_attempts"), work_area(spark, "collect"))
+    return written.select("run_id", "dam_id", "outcome", "attempts", "status")
+
+
+def collection_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, successes against keys to fetch, and whether the run is complete."""
+    log_ = fetch.fetch_log(_t(spark, tables_dir, "fetch_attempts"))
+    return fetch.completeness(log_, fetch.null_catalog_keys(_t(spark, tables_dir, "dams")))
+
+
+def gather_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, the successful bodies in fetch order."""
+    return fetch.gather(fetch.fetch_log(_t(spark, tables_dir, "fetch_attempts")))
+
+
+def collect_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run collection end to end: fetch log, snapshot files, completeness; returns snapshot members."""
+    outcome = collect_plan.run_collection(
+        _t(spark, tables_dir, "fetch_attempts"), _t(spark, tables_dir, "dams"), work_area(spark, "collect")
+    )
+    return outcome.snapshot
+
+
+def write_snapshot_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each run's snapshot file and read the files back."""
+    gathered = fetch.gather(fetch.fetch_log(_t(spark, tables_dir, "fetch_attempts")))
+    path = collect_plan.write_snapshot_files(gathered, work_area(spark, "collect"))
+    return collect_plan.read_snapshot_files(spark, path)
+
+
+def fetch_sleep_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, the waiting time the retry rules impose."""
+    return fetch.sleep_budget(_t(spark, tables_dir, "fetch_attempts"))
+
+
+def fetch_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attempts by status and attempt number."""
+    return fetch.status_summary(_t(spark, tables_dir, "fetch_attempts"))
+
+
+def run_timings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: duration, attempts, retries, network errors."""
+    return fetch.run_timings(_t(spark, tables_dir, "fetch_attempts"))
+
+
+def fetch_log_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings inside successful fetch bodies, one row per resource."""
+    return fetch.body_readings(_t(spark, tables_dir, "fetch_attempts"))
+
+
+def fetch_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The request path of every fetchable catalog key."""
+    return fetch.request_paths(_t(spark, tables_dir, "dams"))
+
+
+# ---------------------------------------------------------------- landing zone
+
+
+def landed_object_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed write judged: loads or not, with the first failing reason; failures quarantined."""
+    verdicts = landed.validate_objects(_t(spark, tables_dir, "landed_files"))
+    path = f"{work_area(spark, 'quarantine')}/landed_objects"
+    verdicts.write.mode("errorifexists").parquet(path)
+    written = spark.read.parquet(path)
+    written.where(~F.col("loads")).write.mode("errorifexists").parquet(f"{path}_failed")
+    return written
+
+
+def parse_snapshot_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Responses of every landed JSON array, with place and size; unparsed objects are reported."""
+    responses, failed = landed.parsed_responses(_t(spark, tables_dir, "landed_files"))
+    for row in failed.groupBy("reason").count().collect():
+        log.warning("%s landed objects not parsed: %s", row["count"], row["reason"])
+    return responses
+
+
+def list_landing_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every object in the landing zone with size and number of writes; logs the object count."""
+    listed = landed.inventory(_t(spark, tables_dir, "landed_files"))
+    log.info("landing zone holds %s objects", listed.count())
+    return listed
+
+
+def inspect_landed_content(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The kind of each object's current content: json, text, empty or binary."""
+    return landed.content_kinds(_t(spark, tables_dir, "landed_files"))
+
+
+def load_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every landed object in landing order; returns the resulting history."""
+    tables = load_plan.LoadTables(work_area(spark, "load"))
+    load_plan.load_objects(_t(spark, tables_dir, "landed_files"), tables)
+    return load_plan.history_rows(tables, spark)
