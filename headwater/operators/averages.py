@@ -67,7 +67,7 @@ def means_from_sums(spec: ReadingSpec) -> list[Column]:
     ]
 
 
-def _reaggregate_sums(spec: ReadingSpec) -> list[Column]:
+def reaggregate_sums(spec: ReadingSpec) -> list[Column]:
     out = []
     for m in spec.measures:
         for h in spec.horizons:
@@ -141,7 +141,7 @@ def dam_and_overall_averages(
     sums = dam_horizon_sums(readings, spec, as_of, catalog)
     analysis_date = F.lit(as_date(as_of)).alias("analysis_date")
     per_dam = sums.select(F.lit("dam").alias("scope"), spec.key, analysis_date, *means_from_sums(spec))
-    overall = sums.agg(*_reaggregate_sums(spec)).select(
+    overall = sums.agg(*reaggregate_sums(spec)).select(
         F.lit("overall").alias("scope"),
         F.lit(None).cast("string").alias(spec.key),
         analysis_date,

@@ -23,7 +23,8 @@ from pyspark.sql.utils import AnalysisException
 from headwater.spec import DEFAULT_SPEC, ReadingSpec
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists (any Hadoop file system)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -81,7 +82,7 @@ class YearPartitionedHistory:
         return [self.spec.key, self.spec.date, *self.spec.measures, *self.order]
 
     def exists(self) -> bool:
-        return _exists(self.spark, self.root)
+        return path_exists(self.spark, self.root)
 
     def read(self) -> DataFrame:
         """All stored rows, with their ``year``."""
@@ -140,7 +141,7 @@ class KeyedSummaryTable:
         self.staging_root = f"{self.root}_staging"
 
     def exists(self) -> bool:
-        return _exists(self.spark, self.root)
+        return path_exists(self.spark, self.root)
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.root)

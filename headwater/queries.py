@@ -22,6 +22,7 @@ from headwater.plans import exports
 from headwater.plans import load as load_plan
 from headwater.plans.store import KeyedSummaryTable, YearPartitionedHistory
 from headwater.session import work_area
+from headwater.streaming import jobs as streaming
 from headwater.sources.tables import AVERAGE_COLUMNS, read_table
 from headwater.spec import MEASURES
 
@@ -413,3 +414,92 @@ def load_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = load_plan.LoadTables(work_area(spark, "load"))
     load_plan.load_objects(_t(spark, tables_dir, "landed_files"), tables)
     return load_plan.history_rows(tables, spark)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = work_area(spark, name)
+    return root, f"{root}/_checkpoint"
+
+
+def load_on_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load landed objects as a file stream (checkpointed); returns the resulting history."""
+    root, checkpoint = _stream_dirs(spark, "load_on_arrival")
+    state = streaming.ArrivalState(root)
+    query = streaming.stream_load_on_arrival(streaming.table_stream(spark, tables_dir, "landed_files"), state, checkpoint)
+    streaming.run_until_drained(query)
+    return load_plan.history_rows(state.load_tables, spark)
+
+
+def load_and_refresh(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Stream-load landed objects onto the stored history and refresh every dam's averages after each load."""
+    root, checkpoint = _stream_dirs(spark, "load_and_refresh")
+    state = streaming.ArrivalState(root)
+    store = state.load_tables.history(spark)
+    stored = history.last_write_per_key(_t(spark, tables_dir, "dam_readings"))
+    store.upsert(stored.select(
+        "dam_id", "date", *MEASURES,
+        *[F.lit(None).cast(t).alias(c) for c, t in zip(load_plan.LOAD_ORDER, ("timestamp", "string", "int", "int", "int"))],
+    ))
+    summaries = streaming.AverageTables(f"{root}/summaries")
+    streaming.refresh_averages(store, None, _t(spark, tables_dir, "dams"), as_of, summaries)
+
+    def refresh(written: DataFrame) -> None:
+        streaming.refresh_averages(store, written, None, as_of, summaries)
+
+    query = streaming.stream_load_on_arrival(
+        streaming.table_stream(spark, tables_dir, "landed_files"), state, checkpoint, after_load=refresh
+    )
+    streaming.run_until_drained(query)
+    table = summaries.per_dam(spark).read()
+    return table.where(F.col("analysis_date") == F.lit(as_of)).select("dam_id", "analysis_date", *AVERAGE_COLUMNS)
+
+
+def stream_fetch_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follow the attempt log as a stream and keep each run's completeness current."""
+    root, checkpoint = _stream_dirs(spark, "fetch_completeness")
+    null_keys = fetch.null_catalog_keys(_t(spark, tables_dir, "dams"))
+    attempts = streaming.table_stream(spark, tables_dir, "fetch_attempts")
+    streaming.run_until_drained(streaming.stream_fetch_completeness(attempts, null_keys, root, checkpoint))
+    return streaming.completeness_table(spark, root).select("run_id", "attempted", "null_keys", "total", "ok", "complete")
+
+
+def stream_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the current state equal to the newest valid snapshot as responses stream in."""
+    root, checkpoint = _stream_dirs(spark, "current_state")
+    tables = streaming.CurrentStateTables(root)
+    responses = streaming.table_stream(spark, tables_dir, "snapshot_responses")
+    streaming.run_until_drained(streaming.stream_current_state(responses, tables, checkpoint))
+    streaming.publish_newest_sealed(spark, tables, seal_all=True)
+    return streaming.current_state(spark, tables)
+
+
+def stream_history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maintain the keyed history while the readings log streams in."""
+    root, checkpoint = _stream_dirs(spark, "history_stream")
+    store = YearPartitionedHistory(spark, f"{root}/dam_resources")
+    readings = streaming.table_stream(spark, tables_dir, "dam_readings")
+    streaming.run_until_drained(streaming.stream_history(readings, store, checkpoint))
+    return store.read().select("dam_id", "date", *MEASURES)
+
+
+def stream_dam_averages(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Keep every dam's trailing averages current as readings stream in."""
+    root, checkpoint = _stream_dirs(spark, "average_stream")
+    store = YearPartitionedHistory(spark, f"{root}/dam_resources")
+    summaries = streaming.AverageTables(f"{root}/summaries")
+    readings = streaming.table_stream(spark, tables_dir, "dam_readings")
+    query = streaming.stream_dam_averages(readings, _t(spark, tables_dir, "dams"), as_of, store, summaries, checkpoint)
+    streaming.run_until_drained(query)
+    table = summaries.per_dam(spark).read()
+    return table.where(F.col("analysis_date") == F.lit(as_of)).select("dam_id", "analysis_date", *AVERAGE_COLUMNS)
+
+
+def stream_landing_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the landing-zone inventory current as object writes stream in."""
+    root, checkpoint = _stream_dirs(spark, "landing_inventory")
+    stream = streaming.table_stream(spark, tables_dir, "landed_files")
+    streaming.run_until_drained(streaming.stream_landing_inventory(stream, root, checkpoint))
+    return streaming.inventory_table(spark, root).select("path", "last_landed_at", "size_bytes", "writes")
