@@ -69,7 +69,7 @@ def load_objects(landed: DataFrame, tables: LoadTables) -> dict:
     object_writes(landed).write.mode("errorifexists").parquet(f"{stage}/writes")
     writes = spark.read.parquet(f"{stage}/writes")
 
-    newest = verdicts.where("loads").agg(F.max(F.struct(*OBJECT_KEY)).alias("o")).select("o.*")
+    newest = verdicts.where("loads").agg(F.max(F.struct("landed_at", "path")).alias("o")).select("o.*")
     loaded_any = newest.where(F.col("path").isNotNull()).count() > 0
     if loaded_any:
         latest = writes.join(newest, list(OBJECT_KEY), "left_semi").select(*LATEST_COLUMNS)

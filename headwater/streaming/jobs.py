@@ -188,7 +188,7 @@ def load_arrivals_batch(batch: DataFrame, state: ArrivalState) -> DataFrame:
     landed.object_writes(batch).write.mode("errorifexists").parquet(f"{stage}/writes")
     writes = spark.read.parquet(f"{stage}/writes")
     loaded = verdicts.where("loads").select(*landed.OBJECT_KEY)
-    newest_frame = loaded.agg(F.max(F.struct(*landed.OBJECT_KEY)).alias("o")).select("o.*")
+    newest_frame = loaded.agg(F.max(F.struct("landed_at", "path")).alias("o")).select("o.*")
     newest = newest_frame.first()
     if newest is None or newest["path"] is None:
         return loaded
