@@ -38,9 +38,30 @@ def _delete_own_folder(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
-def publish_partitions(merged: DataFrame, root: str, partition_col: str, staging_root: str) -> None:
-    """Write ``merged`` to a fresh staging folder, then replace only its partitions under ``root``."""
+def _clustered(frame: DataFrame, partition_col: str, cluster_by: Sequence[str]) -> DataFrame:
+    """Group rows by output partition before a partitioned write, at balanced task sizes.
+
+    The ``rebalance`` hint shuffles on the partition column and lets adaptive execution split
+    an oversized partition (one busy year) into several advisory-sized tasks and merge small
+    ones, so the write makes few, evenly sized files per partition without a sampling pass.
+    Rows are then sorted by the cluster columns inside each task for tight Parquet statistics.
+    """
+    balanced = frame.hint("rebalance", partition_col)
+    return balanced.sortWithinPartitions(partition_col, *cluster_by) if cluster_by else balanced
+
+
+def publish_partitions(merged: DataFrame, root: str, partition_col: str, staging_root: str,
+                       cluster_by: Sequence[str] = (), reads_target: bool = True) -> None:
+    """Write ``merged`` to a fresh staging folder, then replace only its partitions under ``root``.
+
+    When ``merged`` does not read ``root`` (nothing stored was merged in), it is written to
+    ``root`` directly with the same dynamic partition overwrite.
+    """
     spark = merged.sparkSession
+    merged = _clustered(merged, partition_col, cluster_by)
+    if not reads_target:
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(root)
+        return
     staging = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
     merged.write.mode("errorifexists").partitionBy(partition_col).parquet(staging)
     staged = spark.read.parquet(staging)
@@ -97,24 +118,28 @@ class YearPartitionedHistory:
     def upsert(self, batch: DataFrame) -> list:
         """Merge a batch of writes (key, date, measures, order columns) and publish touched years.
 
-        Returns the years published. The list of touched years is brought to the driver: it has
-        at most one value per calendar year in the batch.
+        Returns the years published (None for the first write, which publishes every year). The
+        list of touched years is brought to the driver: at most one value per calendar year.
         """
+        if batch.isEmpty():
+            return []
         year = F.year(F.col(self.spec.date)).cast(T.IntegerType())
         incoming = self._last_writes(batch.select(*self.columns)).withColumn("year", year)
-        years = [r["year"] for r in incoming.select("year").distinct().collect()]
+        if not self.exists():
+            publish_partitions(incoming.select(*self.columns, "year"), self.root, "year", self.staging_root,
+                               cluster_by=[self.spec.key, self.spec.date], reads_target=False)
+            return None
+        years = [r["year"] for r in batch.select(year.alias("year")).distinct().collect()]
         if not years:
             return []
-        merged_input = incoming
-        if self.exists():
-            stored = self.read()
-            known = [y for y in years if y is not None]
-            touched = F.col("year").isin(known) if known else F.lit(False)
-            if None in years:
-                touched = touched | F.col("year").isNull()
-            merged_input = stored.where(touched).select(*self.columns, "year").unionByName(incoming)
-        merged = self._last_writes(merged_input.drop("year")).withColumn("year", year)
-        publish_partitions(merged.select(*self.columns, "year"), self.root, "year", self.staging_root)
+        known = [y for y in years if y is not None]
+        touched = F.col("year").isin(known) if known else F.lit(False)
+        if None in years:
+            touched = touched | F.col("year").isNull()
+        stored = self.read().where(touched).select(*self.columns, "year")
+        merged = self._last_writes(stored.unionByName(incoming).drop("year")).withColumn("year", year)
+        publish_partitions(merged.select(*self.columns, "year"), self.root, "year", self.staging_root,
+                           cluster_by=[self.spec.key, self.spec.date])
         return years
 
 
@@ -148,6 +173,12 @@ class KeyedSummaryTable:
 
     def upsert(self, new: DataFrame) -> None:
         part = self.partition_col
+        if new.isEmpty():
+            return
+        if not self.exists():
+            publish_partitions(new, self.root, part, self.staging_root,
+                               cluster_by=[k for k in self.keys if k != part], reads_target=False)
+            return
         dates = [r[part] for r in new.select(part).distinct().collect()]
         if not dates:
             return
@@ -158,4 +189,5 @@ class KeyedSummaryTable:
             except AnalysisException:
                 stored = None
         merged = upsert_rows(stored, new, self.keys)
-        publish_partitions(merged.select(*new.columns), self.root, part, self.staging_root)
+        publish_partitions(merged.select(*new.columns), self.root, part, self.staging_root,
+                           cluster_by=[k for k in self.keys if k != part], reads_target=stored is not None)

@@ -92,7 +92,7 @@ def test_history_store_upsert_is_replay_safe(spark):
     columns = store.columns
     store.upsert(stored.select(*columns))
     touched = store.upsert(batch.select(*columns))
-    assert sorted(touched) == [1990, 2024]
+    assert sorted(touched) == [1990, 2024]   # the first upsert published every year
     want = {("A", dt.date(2024, 11, 18)): Decimal("1.000"), ("A", dt.date(2024, 11, 19)): None,
             ("B", dt.date(1990, 1, 1)): Decimal("5.000"), ("A", dt.date(2019, 1, 1)): Decimal("9.000")}
     assert {(r["dam_id"], r["date"]): r["storage_volume"] for r in store.read().collect()} == want
