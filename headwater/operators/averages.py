@@ -281,3 +281,30 @@ def trailing_average_series(
     )
     series = _series_running(deltas, spec, end, by)
     return series.select(*by, "analysis_date", *means_from_sums(spec))
+
+
+def capacity_utilisation(readings: DataFrame, catalog: DataFrame, as_of=None, spec: ReadingSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per catalog dam with a known capacity: mean storage volume per horizon as a share of capacity.
+
+    ``utilisation_{horizon}`` is the trailing mean of ``storage_volume`` divided by the catalog
+    ``full_volume`` (NULL when either is NULL or the capacity is zero). The catalog side is one
+    row per dam and joins the per-dam aggregate, which is also one row per dam.
+    """
+    sums = dam_horizon_sums(readings, spec, as_of, catalog)
+    volume = "storage_volume"
+    means = sums.select(
+        spec.key,
+        *[F.try_divide(F.col(_sum_col(volume, h.name)).cast("double"), F.col(_count_col(volume, h.name)))
+          .alias(f"avg_{volume}_{h.name}") for h in spec.horizons],
+    )
+    capacity = (
+        catalog.where(F.col(spec.key).isNotNull() & F.col("full_volume").isNotNull())
+        .groupBy(spec.key).agg(F.max("full_volume").cast("double").alias("full_volume"))
+    )
+    return capacity.join(means, spec.key, "left").select(
+        spec.key,
+        F.lit(as_date(as_of)).alias("analysis_date"),
+        "full_volume",
+        *[F.try_divide(F.col(f"avg_{volume}_{h.name}"), F.when(F.col("full_volume") != 0, F.col("full_volume")))
+          .alias(f"utilisation_{h.name}") for h in spec.horizons],
+    )

@@ -220,3 +220,15 @@ def request_paths(catalog: DataFrame) -> DataFrame:
     """The request path of every distinct non-NULL catalog key."""
     keys = catalog.where(F.col("dam_id").isNotNull()).select("dam_id").distinct()
     return keys.select("dam_id", resources_path(F.col("dam_id")).alias("path"))
+
+
+def retry_effectiveness(log: DataFrame) -> DataFrame:
+    """Per run and number of attempts used: keys settled at that attempt, and how many succeeded.
+
+    Shows how much each further attempt recovers, to tune the retry count and delay.
+    """
+    return log.groupBy("run_id", "attempts").agg(
+        F.count("*").alias("keys"),
+        F.count_if(F.col("outcome") == "ok").alias("ok"),
+        F.count_if(F.col("outcome") == "exhausted").alias("exhausted"),
+    )

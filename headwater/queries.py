@@ -110,6 +110,11 @@ def overall_analysis_series(spark: SparkSession, tables_dir: str, start=SERIES_S
     return averages.trailing_average_series(_t(spark, tables_dir, "dam_readings"), start, end, per_dam=False)
 
 
+def dam_capacity_utilisation(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Per catalog dam, trailing mean storage volume as a share of its capacity."""
+    return averages.capacity_utilisation(_t(spark, tables_dir, "dam_readings"), _t(spark, tables_dir, "dams"), as_of)
+
+
 # ---------------------------------------------------------------- history
 
 
@@ -351,6 +356,11 @@ def write_snapshot_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return collect_plan.read_snapshot_files(spark, path)
 
 
+def fetch_retry_effectiveness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and attempts used, keys settled and how many of them succeeded."""
+    return fetch.retry_effectiveness(fetch.fetch_log(_t(spark, tables_dir, "fetch_attempts")))
+
+
 def fetch_sleep_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run, the waiting time the retry rules impose."""
     return fetch.sleep_budget(_t(spark, tables_dir, "fetch_attempts"))
