@@ -97,13 +97,19 @@ def dam_horizon_sums(
     as_of=None,
     catalog: DataFrame | None = None,
     cap_at_as_of: bool = False,
+    resolved: bool = False,
 ) -> DataFrame:
     """Per dam, the 24 horizon sums and counts over the current history.
 
-    One row per key of ``readings`` (any date) and per non-NULL key of ``catalog``.
+    One row per key of ``readings`` (any date) and per non-NULL key of ``catalog``. With
+    ``resolved`` the rows already are the current history (one per key, as a history store
+    holds them) and the last-write aggregation is skipped.
     """
     since = cutoff(as_of, spec.longest.days)
-    history = current_history(readings, spec, since=since).select(spec.key, spec.date, *spec.measures)
+    if resolved:
+        history = readings.where(F.col(spec.date) >= F.lit(since)).select(spec.key, spec.date, *spec.measures)
+    else:
+        history = current_history(readings, spec, since=since).select(spec.key, spec.date, *spec.measures)
     sources = [readings] + ([catalog] if catalog is not None else [])
     rows = history.unionByName(_key_rows(spec, *sources))
     return rows.groupBy(spec.key).agg(*horizon_sum_aggregates(spec, as_of, cap_at_as_of))

@@ -121,11 +121,11 @@ class YearPartitionedHistory:
         Returns the years published (None for the first write, which publishes every year). The
         list of touched years is brought to the driver: at most one value per calendar year.
         """
-        if batch.isEmpty():
-            return []
         year = F.year(F.col(self.spec.date)).cast(T.IntegerType())
         incoming = self._last_writes(batch.select(*self.columns)).withColumn("year", year)
         if not self.exists():
+            if batch.isEmpty():
+                return []
             publish_partitions(incoming.select(*self.columns, "year"), self.root, "year", self.staging_root,
                                cluster_by=[self.spec.key, self.spec.date], reads_target=False)
             return None
@@ -173,9 +173,9 @@ class KeyedSummaryTable:
 
     def upsert(self, new: DataFrame) -> None:
         part = self.partition_col
-        if new.isEmpty():
-            return
         if not self.exists():
+            if new.isEmpty():
+                return
             publish_partitions(new, self.root, part, self.staging_root,
                                cluster_by=[k for k in self.keys if k != part], reads_target=False)
             return

@@ -118,7 +118,7 @@ def refresh_averages(store: YearPartitionedHistory, touched: DataFrame | None, c
         rows, spec = spark.createDataFrame([], SCHEMAS["dam_readings"]), DEFAULT_SPEC
     else:
         return
-    sums = averages.dam_horizon_sums(rows, spec, as_of, catalog).withColumn("analysis_date", F.lit(as_of))
+    sums = averages.dam_horizon_sums(rows, spec, as_of, catalog, resolved=True).withColumn("analysis_date", F.lit(as_of))
     tables.sums(spark).upsert(sums)
     stored = tables.sums(spark).read().where(F.col("analysis_date") == F.lit(as_of))
     per_dam = stored.select("dam_id", "analysis_date", *averages.means_from_sums(spec))
@@ -171,8 +171,8 @@ def _published_marker(spark: SparkSession, state: ArrivalState):
     return None if row is None else (row["landed_at"], row["path"])
 
 
-def load_arrivals_batch(batch: DataFrame, state: ArrivalState) -> DataFrame:
-    """Load one micro-batch of landed objects; returns the keys of the objects that loaded.
+def load_arrivals_batch(batch: DataFrame, state: ArrivalState) -> DataFrame | None:
+    """Load one micro-batch of landed objects; returns the resource rows it wrote (None if none).
 
     The history upsert is replay-safe through its load order. The current-state table is
     replaced only when the batch's newest loaded object is newer than the published one, so
@@ -191,14 +191,14 @@ def load_arrivals_batch(batch: DataFrame, state: ArrivalState) -> DataFrame:
     newest_frame = loaded.agg(F.max(F.struct("landed_at", "path")).alias("o")).select("o.*")
     newest = newest_frame.first()
     if newest is None or newest["path"] is None:
-        return loaded
+        return None
     tables.history(spark).upsert(writes.select("dam_id", "date", *MEASURES, *load_plan.LOAD_ORDER))
     published = _published_marker(spark, state)
     if published is None or (newest["landed_at"], newest["path"]) > published:
         latest = writes.join(newest_frame, list(landed.OBJECT_KEY), "left_semi").select(*load_plan.LATEST_COLUMNS)
         publish_table(latest, tables.latest_root, f"{tables.latest_root}_staging")
         publish_table(newest_frame, state.marker_root, f"{state.marker_root}_staging")
-    return loaded
+    return writes
 
 
 def stream_load_on_arrival(landed_stream: DataFrame, state: ArrivalState, checkpoint: str,
@@ -209,9 +209,9 @@ def stream_load_on_arrival(landed_stream: DataFrame, state: ArrivalState, checkp
     replace and the history upsert are done.
     """
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        loaded = load_arrivals_batch(batch, state)
-        if after_load is not None and not loaded.isEmpty():
-            after_load(landed.object_writes(batch.join(loaded, list(landed.OBJECT_KEY), "left_semi")))
+        written = load_arrivals_batch(batch, state)
+        if after_load is not None and written is not None:
+            after_load(written)
 
     return _start(landed_stream, handle, checkpoint, available_now=available_now)
 
