@@ -56,3 +56,11 @@ def same_day_reruns(analysis: DataFrame) -> DataFrame:
         .where(F.col("writes") >= 2)
         .select(*ANALYSIS_KEY, "writes", (F.col("lo") != F.col("hi")).alias("changed"))
     )
+
+
+def latest_overall(overall: DataFrame) -> DataFrame:
+    """The overall summary row with the greatest analysis date (no row when the table is empty).
+
+    ``orderBy().limit(1)`` plans as a top-1 per task and one merge of those candidates.
+    """
+    return overall.orderBy(F.desc("analysis_date"), F.desc("computed_at")).limit(1)
