@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from headwater.functions import json_values as J
 from headwater.functions.dates import strict_iso_date
-from headwater.sources.tables import MEASURE_TYPE
+from headwater.sources.tables import MEASURE_TYPE, RESPONSE
 from headwater.spec import MEASURES
 
 OBJECT_KEY = ("path", "landed_at")
@@ -212,3 +212,23 @@ def content_kinds(landed: DataFrame) -> DataFrame:
         F.char_length(text).cast("bigint").alias("chars"),
         F.when(parsed.isNotNull(), J.json_type(parsed)).alias("top"),
     )
+
+
+def typed_responses(landed: DataFrame) -> DataFrame:
+    """Responses of every UTF-8 JSON-array object in the parsed-snapshot layout.
+
+    One row per array element: ``snapshot_id`` is the landing instant in microseconds (objects
+    land one snapshot at a time), ``position`` the element index, ``received_at`` the landing
+    time and ``response`` the element cast to the declared response struct (missing or
+    mistyped fields become NULL), so the snapshot operators apply to raw landed files. Typing
+    loses the difference between a missing key and a null one; ``validate_objects`` keeps it
+    and is what decides whether an object loads.
+    """
+    text = decoded_text(F.col("content"))
+    elements = landed.select("landed_at", F.posexplode(_array(J.parse(text))).alias("position", "e"))
+    return elements.select(
+        F.unix_micros("landed_at").alias("snapshot_id"),
+        F.col("position").cast("int").alias("position"),
+        F.col("landed_at").alias("received_at"),
+        F.try_variant_get("e", "$", RESPONSE.simpleString()).alias("response"),
+    )

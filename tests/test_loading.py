@@ -140,3 +140,17 @@ def test_defects_are_listed_one_per_problem(spark):
     got = {(r["dam_index"], r["resource_index"], r["reason"])
            for r in snapshots.defects(spark.createDataFrame(rows, SNAPSHOT_RESPONSES)).collect()}
     assert got == {(0, None, "null_dam_id"), (0, 1, "null_resource"), (1, None, "null_resources")}
+
+
+def test_typed_responses_flatten_like_the_loader(spark, objects):
+    loadable = objects.where("path IN ('good.json', 'emptying.json', 'empty_dam.json')")
+    typed = landed.typed_responses(loadable)
+    flat = snapshots.flatten(typed).select("dam_id", "date", "storage_volume").collect()
+    assert sorted((r["dam_id"], r["date"], r["storage_volume"]) for r in flat) == [
+        ("001", "2024-11-19", 100.5), ("001", "2024-11-20", 101.5)]
+    # A typed struct cannot tell a missing key from a null one: the element without "dams" and
+    # the empty dam object read as NULL dams and NULL resources, which is why loads are judged on
+    # the raw objects instead.
+    assert sorted(r["reason"] for r in snapshots.defects(typed).collect()) == ["null_dams", "null_resources"]
+    writes = landed.object_writes(loadable).count()
+    assert writes == len(flat)
