@@ -16,11 +16,12 @@ needed before the map-side partial aggregation on (run_id, dam_id).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headwater.functions import json_values as J
 from headwater.functions.urls import resources_path
+from headwater.operators.ordering import positions_within
 from headwater.spec import MEASURES
 
 MAX_ATTEMPTS = 3
@@ -91,18 +92,12 @@ def null_catalog_keys(catalog: DataFrame) -> int:
 def snapshot_members(log: DataFrame) -> DataFrame:
     """Per run, its ok dams with their 0-based place in fetch order (first request, then id).
 
-    The window sorts one run's successful keys; a run fetches each catalog key once, so its size
-    is bounded by the catalog, not by the volume of the attempt log.
+    Positions are computed without sorting a whole run in one task (``positions_within``), so a
+    run holding a large share of the attempts still spreads over many tasks.
     """
     ok = log.where(F.col("outcome") == "ok")
-    order = Window.partitionBy("run_id").orderBy("first_requested_at", "dam_id")
-    return ok.select(
-        "run_id",
-        (F.row_number().over(order) - 1).cast("int").alias("position"),
-        "dam_id",
-        "attempts",
-        "body",
-    )
+    placed = positions_within(ok, ["run_id"], "first_requested_at", ["dam_id"])
+    return placed.select("run_id", "position", "dam_id", "attempts", "body")
 
 
 def gather(log: DataFrame) -> DataFrame:
