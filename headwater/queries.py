@@ -35,7 +35,7 @@ BACKFILL_AS_OF = dt.date(2025, 1, 1)
 # First and last analysis date of the daily series backfill.
 SERIES_START = dt.date(2026, 6, 1)
 SERIES_END = dt.date(2026, 6, 30)
-# Dams of the single-dam reports: the original job analysed one dam only.
+# Dams of the single-dam reports.
 REPORT_DAM_IDS = ("00000007", "00000100")
 SINGLE_DAM_ID = "00000007"
 

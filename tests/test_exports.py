@@ -46,9 +46,9 @@ def test_nesting_inverts_flattening(spark, small_tables):
     flat = snapshots.flatten(responses).selectExpr(
         "dam_id", "date", *[f"CAST({m} AS DECIMAL(18,3)) AS {m}" for m in
                             ("storage_volume", "percentage_full", "storage_inflow", "storage_release")])
-    original = hist.selectExpr("dam_id", "date_format(date, 'yyyy-MM-dd') AS date", "storage_volume", "percentage_full",
+    stored = hist.selectExpr("dam_id", "date_format(date, 'yyyy-MM-dd') AS date", "storage_volume", "percentage_full",
                                "storage_inflow", "storage_release")
-    assert flat.exceptAll(original).count() == 0 and original.exceptAll(flat).count() == 0
+    assert flat.exceptAll(stored).count() == 0 and stored.exceptAll(flat).count() == 0
 
 
 def test_snapshot_files_are_unique_per_run_and_keep_bodies(spark):
