@@ -77,9 +77,14 @@ def reaggregate_sums(spec: ReadingSpec) -> list[Column]:
 
 
 def _key_rows(spec: ReadingSpec, *key_sources: DataFrame) -> DataFrame:
-    """Key-only rows (date and measures NULL) for every key of the given frames."""
+    """Key-only rows (date and measures NULL) for every distinct key of the given frames.
+
+    Keys are reduced to distinct values first (a one-column partial aggregation per task), so the
+    wide conditional aggregation downstream sees one row per key and task, not one per reading.
+    """
     frames = [
-        src.select(F.col(spec.key).alias(spec.key)).where(F.col(spec.key).isNotNull()) for src in key_sources
+        src.select(F.col(spec.key).alias(spec.key)).where(F.col(spec.key).isNotNull()).distinct()
+        for src in key_sources
     ]
     keys = frames[0]
     for more in frames[1:]:
