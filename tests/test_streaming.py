@@ -123,3 +123,37 @@ def test_dam_averages_stream_equals_batch(spark, split):
     want = {r["dam_id"]: r["avg_storage_volume_12_months"]
             for r in dam_trailing_averages(a.unionByName(b), None, as_of).collect()}
     assert got == want == {"A": 5.0, "C": 3.0}
+
+
+def test_load_on_arrival_restart_equals_batch_load(spark):
+    import json
+
+    from headwater.plans import load as load_plan
+    from headwater.sources.tables import LANDED_FILES
+
+    def obj(path, minute, dam, volume):
+        content = [{"dams": [{"dam_id": dam, "dam_name": "N", "resources": [
+            {"date": "2024-11-19", "storage_volume": volume, "percentage_full": 1, "storage_inflow": None,
+             "storage_release": 2}]}]}]
+        return (path, dt.datetime(2024, 11, 20, 6, minute), bytearray(json.dumps(content).encode()))
+
+    root = work_area(spark, "test_arrival")
+    tables = f"{root}/tables"
+    early = spark.createDataFrame([obj("a.json", 1, "001", 1.0), obj("b.json", 5, "001", 5.0)], LANDED_FILES)
+    late = spark.createDataFrame([obj("c.json", 3, "001", 3.0), obj("d.json", 2, "002", 2.0),
+                                  ("bad.json", dt.datetime(2024, 11, 20, 7), bytearray(b"[{"))], LANDED_FILES)
+    state = streaming.ArrivalState(f"{root}/state")
+    checkpoint = f"{root}/checkpoint"
+    _write_part(early, tables, "landed_files")
+    streaming.run_until_drained(streaming.stream_load_on_arrival(streaming.table_stream(spark, tables, "landed_files"), state, checkpoint))
+    _write_part(late, tables, "landed_files")
+    streaming.run_until_drained(streaming.stream_load_on_arrival(streaming.table_stream(spark, tables, "landed_files"), state, checkpoint))
+
+    batch_tables = load_plan.LoadTables(f"{root}/batch")
+    load_plan.load_objects(early.unionByName(late), batch_tables)
+    streamed = {(r["dam_id"], r["date"]): r["storage_volume"] for r in load_plan.history_rows(state.load_tables, spark).collect()}
+    batch = {(r["dam_id"], r["date"]): r["storage_volume"] for r in load_plan.history_rows(batch_tables, spark).collect()}
+    assert streamed == batch == {("001", dt.date(2024, 11, 19)): Decimal("5.000"), ("002", dt.date(2024, 11, 19)): Decimal("2.000")}
+    latest = [r["dam_id"] for r in spark.read.parquet(state.load_tables.latest_root).collect()]
+    assert latest == ["001"]                         # b.json is the newest loaded object, even though c and d came later
+    assert [r["path"] for r in spark.read.parquet(state.load_tables.quarantine_root).collect()] == ["bad.json"]
