@@ -207,7 +207,7 @@ def horizon_rows(readings: DataFrame, as_of=None, spec: ReadingSpec = DEFAULT_SP
 
 
 def _series_events(history: DataFrame, spec: ReadingSpec, start: dt.date, end: dt.date) -> Column:
-    """Change events of one reading for a run of analysis dates ``start..end``.
+    """Change events of one reading for a run of analysis dates ``start..end`` (NULL for none).
 
     A reading dated t is inside horizon H for every analysis date d <= t + H.days. Over the run it
     therefore counts from ``start`` (when t + H.days >= start) until ``t + H.days``: one event at
@@ -226,7 +226,7 @@ def _series_events(history: DataFrame, spec: ReadingSpec, start: dt.date, end: d
                 F.struct(leave.alias("day"), *[F.lit(-1 if j == i else 0).alias(f"w{j}") for j in range(n)]),
             )
         )
-    return F.filter(F.array(*events), lambda e: e.isNotNull())
+    return F.array(*events)
 
 
 def _series_delta_aggregates(spec: ReadingSpec) -> list[Column]:
@@ -276,7 +276,9 @@ def trailing_average_series(
     start, end = as_date(start), as_date(end)
     history = current_history(readings, spec, since=cutoff(start, spec.longest.days))
     by = [spec.key] if per_dam else []
-    events = history.select(*by, *spec.measures, F.explode(_series_events(history, spec, start, end)).alias("e"))
+    events = history.select(*by, *spec.measures, F.explode(_series_events(history, spec, start, end)).alias("e")).where(
+        F.col("e").isNotNull()
+    )
     zero = F.struct(F.lit(start).alias("day"), *[F.lit(0).alias(f"w{i}") for i in range(len(spec.horizons))])
     if per_dam:
         sources = [readings] + ([catalog] if catalog is not None else [])
