@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headwater.operators.fetch import completeness, fetch_log, gather, null_catalog_keys, snapshot_members, snapshot_text
+from headwater.sources.api import fetch_latest
 
 log = logging.getLogger(__name__)
 
@@ -72,3 +73,15 @@ def run_collection(attempts: DataFrame, catalog: DataFrame, root: str) -> Collec
     for row in report.where(~F.col("complete")).select("run_id", "ok", "total").collect():
         log.warning("collection run %s incomplete: %s of %s keys fetched", row["run_id"], row["ok"], row["total"])
     return CollectionOutcome(written, snapshot_members(written), snapshot_root, report)
+
+
+def collect_live(catalog: DataFrame, transport, run_id: int, root: str, **fetch_options) -> CollectionOutcome:
+    """Fetch every catalog key once, write the attempt log, then derive the run from that log.
+
+    The API is called only while the attempt log is written; everything after reads the written
+    log, so later actions and task retries downstream never call the API again.
+    """
+    path = f"{root.rstrip('/')}/attempts/{uuid.uuid4().hex}"
+    fetch_latest(catalog, transport, run_id, **fetch_options).write.mode("errorifexists").parquet(path)
+    attempts = catalog.sparkSession.read.parquet(path)
+    return run_collection(attempts, catalog, root)

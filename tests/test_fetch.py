@@ -116,3 +116,18 @@ def test_body_readings_keep_missing_and_null(spark):
     assert len(got) == 1
     r = got[0]
     assert (r["dam_index"], r["resource_index"], r["storage_volume"], r["percentage_full"], r["storage_inflow"]) == (0, 0, 100.5, None, None)
+
+
+def test_live_collection_writes_snapshot_and_reports(spark):
+    from headwater.plans.collect import collect_live, read_snapshot_files
+    from headwater.session import work_area
+
+    catalog = spark.createDataFrame([(k, None) for k in SCRIPTS] + [(None, "manual entry")], "dam_id string, dam_name string")
+    outcome = collect_live(catalog, ScriptedTransport(SCRIPTS), run_id=42, root=work_area(spark, "test_live"),
+                           delay_seconds=0, concurrency=2, sleep=lambda _: None)
+    report = outcome.report.first()
+    assert (report["attempted"], report["null_keys"], report["ok"], report["complete"]) == (8, 1, 4, False)
+    members = sorted(r["dam_id"] for r in outcome.snapshot.collect())
+    assert members == ["k1", "k2", "k3", "k4"]
+    files = read_snapshot_files(spark, outcome.snapshot_root).first()
+    assert files["run_id"] == 42 and files["elements"] == 4
