@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from headwater.functions.dates import cutoff
 from headwater.operators import averages, fetch, landed, snapshots
 from headwater.plans import load as load_plan
 from headwater.plans.store import KeyedSummaryTable, YearPartitionedHistory, path_exists, publish_table
@@ -102,18 +103,28 @@ class AverageTables:
 
 
 def refresh_averages(store: YearPartitionedHistory, touched: DataFrame | None, catalog: DataFrame | None,
-                     as_of, tables: AverageTables) -> None:
+                     as_of, tables: AverageTables, max_listed_keys: int = 50_000) -> None:
     """Recompute the horizon sums of the touched dams from the store and republish the summaries.
 
-    Only touched dams are re-aggregated; the overall row re-aggregates the stored per-dam sums,
-    one row per dam, so it never rescans the history.
+    Only touched dams are re-aggregated, and only store partitions inside the longest horizon
+    are read (a predicate on the ``year`` partition column). The touched ids (one per dam in the
+    batch, at most ``max_listed_keys``) become a literal ``IN`` filter pushed to the Parquet
+    scan, which skips row groups because store files are sorted by dam within each year; a
+    larger set is applied as a semi-join instead. The overall row re-aggregates the stored
+    per-dam sums, one row per dam, so it never rescans the history.
     """
     spark = store.spark
     spec = history_spec_for(store)
     if store.exists():
-        rows = store.read()
+        first_year = cutoff(as_of, spec.longest.days).year
+        rows = store.read().where(F.col("year").isNull() | (F.col("year") >= F.lit(first_year)))
         if touched is not None:
-            rows = rows.join(touched.select("dam_id").distinct(), "dam_id", "left_semi")
+            keys = touched.select("dam_id").where(F.col("dam_id").isNotNull()).distinct()
+            listed = [r["dam_id"] for r in keys.limit(max_listed_keys + 1).collect()]
+            if len(listed) <= max_listed_keys:
+                rows = rows.where(F.col("dam_id").isin(listed))
+            else:
+                rows = rows.join(keys, "dam_id", "left_semi")
     elif catalog is not None:
         rows, spec = spark.createDataFrame([], SCHEMAS["dam_readings"]), DEFAULT_SPEC
     else:
