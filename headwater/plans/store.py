@@ -38,7 +38,7 @@ def _delete_own_folder(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
-def _clustered(frame: DataFrame, partition_col: str, cluster_by: Sequence[str]) -> DataFrame:
+def _clustered(frame: DataFrame, partition_cols: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
     """Group rows by output partition before a partitioned write, at balanced task sizes.
 
     The ``rebalance`` hint shuffles on the partition column and lets adaptive execution split
@@ -46,11 +46,11 @@ def _clustered(frame: DataFrame, partition_col: str, cluster_by: Sequence[str])
     ones, so the write makes few, evenly sized files per partition without a sampling pass.
     Rows are then sorted by the cluster columns inside each task for tight Parquet statistics.
     """
-    balanced = frame.hint("rebalance", partition_col)
-    return balanced.sortWithinPartitions(partition_col, *cluster_by) if cluster_by else balanced
+    balanced = frame.hint("rebalance", *partition_cols)
+    return balanced.sortWithinPartitions(*partition_cols, *cluster_by) if cluster_by else balanced
 
 
-def publish_partitions(merged: DataFrame, root: str, partition_col: str, staging_root: str,
+def publish_partitions(merged: DataFrame, root: str, partition_col: str | Sequence[str], staging_root: str,
                        cluster_by: Sequence[str] = (), reads_target: bool = True) -> None:
     """Write ``merged`` to a fresh staging folder, then replace only its partitions under ``root``.
 
@@ -58,17 +58,18 @@ def publish_partitions(merged: DataFrame, root: str, partition_col: str, staging
     ``root`` directly with the same dynamic partition overwrite.
     """
     spark = merged.sparkSession
-    merged = _clustered(merged, partition_col, cluster_by)
+    parts = [partition_col] if isinstance(partition_col, str) else list(partition_col)
+    merged = _clustered(merged, parts, cluster_by)
     if not reads_target:
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(root)
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(root)
         return
     staging = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
-    merged.write.mode("errorifexists").partitionBy(partition_col).parquet(staging)
+    merged.write.mode("errorifexists").partitionBy(*parts).parquet(staging)
     staged = spark.read.parquet(staging)
     (
         staged.select(*merged.columns).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
+        .partitionBy(*parts)
         .parquet(root)
     )
     _delete_own_folder(spark, staging)
@@ -88,14 +89,20 @@ class YearPartitionedHistory:
 
     Each row keeps the columns that order writes (by default ``snapshot_id`` and ``position``) so
     later upserts resolve "last write" by data, whatever order batches arrive in.
+
+    An upsert rewrites every partition its batch touches. With ``by_month`` a month level is added
+    under each year, so frequent batches of recent readings rewrite a month rather than a year:
+    worth it once a year of history is large; on small tables the extra files cost more.
     """
 
     def __init__(self, spark: SparkSession, root: str, order: Sequence[str] = ("snapshot_id", "position"),
-                 spec: ReadingSpec = DEFAULT_SPEC):
+                 spec: ReadingSpec = DEFAULT_SPEC, by_month: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.order = list(order)
         self.spec = spec
+        self.by_month = by_month
+        self.PARTITIONS = ("year", "month") if by_month else ("year",)
         self.staging_root = f"{self.root}_staging"
 
     @property
@@ -106,7 +113,7 @@ class YearPartitionedHistory:
         return path_exists(self.spark, self.root)
 
     def read(self) -> DataFrame:
-        """All stored rows, with their ``year``."""
+        """All stored rows, with their ``year`` (and ``month`` when stored by month)."""
         return self.spark.read.parquet(self.root)
 
     def _last_writes(self, rows: DataFrame) -> DataFrame:
@@ -115,32 +122,41 @@ class YearPartitionedHistory:
         winner = F.max_by(F.struct(*taken), F.struct(*self.order))
         return rows.groupBy(*keys).agg(winner.alias("w")).select(*keys, *[F.col(f"w.{c}").alias(c) for c in taken])
 
-    def upsert(self, batch: DataFrame) -> list:
-        """Merge a batch of writes (key, date, measures, order columns) and publish touched years.
+    def _with_partitions(self, rows: DataFrame) -> DataFrame:
+        date = F.col(self.spec.date)
+        rows = rows.withColumn("year", F.year(date).cast(T.IntegerType()))
+        return rows.withColumn("month", F.month(date).cast(T.IntegerType())) if self.by_month else rows
+
+    def upsert(self, batch: DataFrame) -> list | None:
+        """Merge a batch of writes (key, date, measures, order columns) and publish touched partitions.
 
-        Returns the years published (None for the first write, which publishes every year). The
-        list of touched years is brought to the driver: at most one value per calendar year.
+        Returns the partitions published, as years or (year, month) pairs, or None for the first
+        write, which publishes everything. The touched list comes to the driver: at most one entry
+        per calendar year (or month) of the batch's dates.
         """
-        year = F.year(F.col(self.spec.date)).cast(T.IntegerType())
-        incoming = self._last_writes(batch.select(*self.columns)).withColumn("year", year)
+        columns = [*self.columns, *self.PARTITIONS]
+        incoming = self._with_partitions(self._last_writes(batch.select(*self.columns)))
         if not self.exists():
             if batch.isEmpty():
                 return []
-            publish_partitions(incoming.select(*self.columns, "year"), self.root, "year", self.staging_root,
+            publish_partitions(incoming.select(*columns), self.root, self.PARTITIONS, self.staging_root,
                                cluster_by=[self.spec.key, self.spec.date], reads_target=False)
             return None
-        years = [r["year"] for r in batch.select(year.alias("year")).distinct().collect()]
-        if not years:
+        touched = [tuple(r) for r in
+                   self._with_partitions(batch.select(self.spec.date)).select(*self.PARTITIONS).distinct().collect()]
+        if not touched:
             return []
-        known = [y for y in years if y is not None]
-        touched = F.col("year").isin(known) if known else F.lit(False)
-        if None in years:
-            touched = touched | F.col("year").isNull()
-        stored = self.read().where(touched).select(*self.columns, "year")
-        merged = self._last_writes(stored.unionByName(incoming).drop("year")).withColumn("year", year)
-        publish_partitions(merged.select(*self.columns, "year"), self.root, "year", self.staging_root,
+        code = F.col("year") * 100 + F.col("month") if self.by_month else F.col("year")
+        codes = [p[0] * 100 + p[1] if self.by_month else p[0] for p in touched if p[0] is not None]
+        in_touched = code.isin(codes) if codes else F.lit(False)
+        if any(p[0] is None for p in touched):
+            in_touched = in_touched | F.col("year").isNull()
+        stored = self.read().where(in_touched).select(*self.columns)
+        merged = self._with_partitions(self._last_writes(stored.unionByName(incoming.select(*self.columns))))
+        publish_partitions(merged.select(*columns), self.root, self.PARTITIONS, self.staging_root,
                            cluster_by=[self.spec.key, self.spec.date])
-        return years
+        ordered = sorted(touched, key=lambda p: (p[0] is None, p))
+        return ordered if self.by_month else [p[0] for p in ordered]
 
 
 def upsert_rows(stored: DataFrame | None, new: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -92,7 +92,7 @@ def test_history_store_upsert_is_replay_safe(spark):
     columns = store.columns
     store.upsert(stored.select(*columns))
     touched = store.upsert(batch.select(*columns))
-    assert sorted(touched) == [1990, 2024]   # the first upsert published every year
+    assert touched == [1990, 2024]   # the first upsert published everything
     want = {("A", dt.date(2024, 11, 18)): Decimal("1.000"), ("A", dt.date(2024, 11, 19)): None,
             ("B", dt.date(1990, 1, 1)): Decimal("5.000"), ("A", dt.date(2019, 1, 1)): Decimal("9.000")}
     assert {(r["dam_id"], r["date"]): r["storage_volume"] for r in store.read().collect()} == want
@@ -154,3 +154,14 @@ def test_typed_responses_flatten_like_the_loader(spark, objects):
     assert sorted(r["reason"] for r in snapshots.defects(typed).collect()) == ["null_dams", "null_resources"]
     writes = landed.object_writes(loadable).count()
     assert writes == len(flat)
+
+
+def test_history_store_by_month_rewrites_only_touched_months(spark):
+    store = YearPartitionedHistory(spark, f"{work_area(spark, 'test_store_month')}/history", by_month=True)
+    stored = _readings(spark, [("A", "2024-10-18", "1", 1, 0), ("A", "2024-11-19", "2", 1, 1)])
+    batch = _readings(spark, [("A", "2024-11-19", "3", 2, 0), ("B", "2024-11-20", None, 2, 1)])
+    store.upsert(stored.select(*store.columns))
+    assert store.upsert(batch.select(*store.columns)) == [(2024, 11)]
+    got = {(r["dam_id"], r["date"]): (r["storage_volume"], r["month"]) for r in store.read().collect()}
+    assert got == {("A", dt.date(2024, 10, 18)): (Decimal("1.000"), 10), ("A", dt.date(2024, 11, 19)): (Decimal("3.000"), 11),
+                   ("B", dt.date(2024, 11, 20)): (None, 11)}
