@@ -278,22 +278,23 @@ def unparseable_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply every valid snapshot, in order, onto the stored history.
 
-    The stored history (last writes of the readings log) is seeded first with an order below any
-    snapshot write, then the snapshot writes are upserted; the store keeps each row's order.
+    The stored history (last writes of the readings log) carries an order below any snapshot
+    write, and every row keeps its order in the store, so stored rows and snapshot writes merge
+    in one upsert; re-applying any snapshot later changes nothing.
     """
     store = YearPartitionedHistory(
         spark, f"{work_area(spark, 'upsert_history')}/dam_resources",
         order=("stage", "snapshot_id", "position", "dam_index", "resource_index"),
     )
-    stored = history.last_write_per_key(_t(spark, tables_dir, "dam_readings"))
-    store.upsert(stored.select(
+    stored = history.last_write_per_key(_t(spark, tables_dir, "dam_readings")).select(
         "dam_id", "date", *MEASURES, F.lit(0).alias("stage"), F.lit(None).cast("bigint").alias("snapshot_id"),
         F.lit(None).cast("int").alias("position"), F.lit(None).cast("int").alias("dam_index"),
         F.lit(None).cast("int").alias("resource_index"),
-    ))
-    writes = snapshots.snapshot_writes(_t(spark, tables_dir, "snapshot_responses"))
-    store.upsert(writes.select("dam_id", "date", *MEASURES, F.lit(1).alias("stage"), "snapshot_id", "position",
-                               "dam_index", "resource_index"))
+    )
+    writes = snapshots.snapshot_writes(_t(spark, tables_dir, "snapshot_responses")).select(
+        "dam_id", "date", *MEASURES, F.lit(1).alias("stage"), "snapshot_id", "position", "dam_index", "resource_index"
+    )
+    store.upsert(stored.unionByName(writes))
     return store.read().select("dam_id", "date", *MEASURES)
 
 
