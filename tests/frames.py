@@ -24,6 +24,10 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 def _plain(v):
     if v is None or v is pd.NaT:
         return None
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=True)
+    if isinstance(v, dict):
+        return {k: _plain(x) for k, x in sorted(v.items())}
     if isinstance(v, decimal.Decimal):
         return float(v)
     if isinstance(v, (pd.Timestamp, dt.date)):
@@ -57,6 +61,8 @@ def rows_of(frame: pd.DataFrame, columns: list[str]) -> list[tuple]:
 def same_value(a, b) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, dict) and isinstance(b, dict):
+        return a.keys() == b.keys() and all(same_value(a[k], b[k]) for k in a)
     if isinstance(a, list) and isinstance(b, list):
         return len(a) == len(b) and all(same_value(x, y) for x, y in zip(a, b))
     if isinstance(a, (float, int)) and isinstance(b, (float, int)) and not isinstance(a, bool):
