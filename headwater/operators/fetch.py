@@ -42,15 +42,17 @@ def attempt_verdict(status: Column, body: Column) -> Column:
     )
 
 
-def fetch_log(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+def fetch_log(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS, keep_body: bool = True) -> DataFrame:
     """One row per (run_id, dam_id) of the attempts: the fetch outcome under the retry rules.
 
     Columns: run_id, dam_id, outcome, attempts (attempts read), status (last read status),
-    first_requested_at (of the first attempt), body (of the deciding attempt).
+    first_requested_at (of the first attempt), body (of the deciding attempt; NULL without
+    ``keep_body``, which keeps aggregation buffers and streaming state free of response texts).
     """
     read = F.col("attempt") <= max_attempts
     verdict = attempt_verdict(F.col("status"), F.col("body"))
-    deciding = F.when(read & verdict.isNotNull(), F.struct("attempt", verdict.alias("verdict"), "status", "body"))
+    body = F.col("body") if keep_body else F.lit(None).cast("string").alias("body")
+    deciding = F.when(read & verdict.isNotNull(), F.struct("attempt", verdict.alias("verdict"), "status", body))
     rolled = attempts.groupBy("run_id", "dam_id").agg(
         F.min(deciding).alias("decided"),
         F.max(F.when(read, F.struct("attempt", "status"))).alias("last_read"),

@@ -32,10 +32,10 @@ class CollectionOutcome:
     report: DataFrame
 
 
-def write_fetch_log(attempts: DataFrame, root: str) -> DataFrame:
+def write_fetch_log(attempts: DataFrame, root: str, keep_body: bool = True) -> DataFrame:
     """Derive the per-(run, dam) fetch log and write it once; returns the written log."""
     path = f"{root.rstrip('/')}/fetch_log/{uuid.uuid4().hex}"
-    fetch_log(attempts).write.mode("errorifexists").parquet(path)
+    fetch_log(attempts, keep_body=keep_body).write.mode("errorifexists").parquet(path)
     return attempts.sparkSession.read.parquet(path)
 
 

@@ -9,7 +9,6 @@ shared checkpoint area and return what they read back.
 from __future__ import annotations
 
 import datetime as dt
-
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +21,9 @@ from headwater.plans import exports
 from headwater.plans import load as load_plan
 from headwater.plans.store import KeyedSummaryTable, YearPartitionedHistory
 from headwater.session import work_area
-from headwater.streaming import jobs as streaming
 from headwater.sources.tables import AVERAGE_COLUMNS, read_table
 from headwater.spec import MEASURES
+from headwater.streaming import jobs as streaming
 
 log = logging.getLogger(__name__)
 
@@ -327,13 +326,14 @@ def write_history_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fetch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run and dam, the fetch outcome under the retry rules, written once as the fetch log."""
-    written = collect_plan.write_fetch_log(_t(spark, tables_dir, "fetch_attempts"), work_area(spark, "collect"))
+    written = collect_plan.write_fetch_log(_t(spark, tables_dir, "fetch_attempts"), work_area(spark, "collect"),
+                                           keep_body=False)
     return written.select("run_id", "dam_id", "outcome", "attempts", "status")
 
 
 def collection_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run, successes against keys to fetch, and whether the run is complete."""
-    log_ = fetch.fetch_log(_t(spark, tables_dir, "fetch_attempts"))
+    log_ = fetch.fetch_log(_t(spark, tables_dir, "fetch_attempts"), keep_body=False)
     return fetch.completeness(log_, fetch.null_catalog_keys(_t(spark, tables_dir, "dams")))
 
 
@@ -359,7 +359,7 @@ def write_snapshot_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fetch_retry_effectiveness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run and attempts used, keys settled and how many of them succeeded."""
-    return fetch.retry_effectiveness(fetch.fetch_log(_t(spark, tables_dir, "fetch_attempts")))
+    return fetch.retry_effectiveness(fetch.fetch_log(_t(spark, tables_dir, "fetch_attempts"), keep_body=False))
 
 
 def fetch_sleep_budget(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -236,7 +236,7 @@ def stream_fetch_completeness(attempts: DataFrame, null_keys: int, root: str, ch
 
     The per-(run, dam) fetch log is a streaming aggregation (least deciding attempt, greatest
     read attempt, set of read attempt numbers), so copies arriving later count once and late
-    attempts still count. Each batch upserts the changed log rows and recomputes the runs they
+    attempts still count. Its state keeps no response bodies, only fixed-size fields per key. Each batch upserts the changed log rows and recomputes the runs they
     belong to.
     """
     spark = attempts.sparkSession
@@ -249,7 +249,8 @@ def stream_fetch_completeness(attempts: DataFrame, null_keys: int, root: str, ch
         current = log_table.read().join(runs, "run_id", "left_semi")
         runs_table.upsert(fetch.completeness(current, null_keys))
 
-    return _start(fetch.fetch_log(attempts), handle, checkpoint, output_mode="update", available_now=available_now)
+    log = fetch.fetch_log(attempts, keep_body=False)
+    return _start(log, handle, checkpoint, output_mode="update", available_now=available_now)
 
 
 def completeness_table(spark: SparkSession, root: str) -> DataFrame:
