@@ -116,20 +116,25 @@ def snapshot_validity(responses: DataFrame) -> DataFrame:
 def snapshot_contents(responses: DataFrame) -> DataFrame:
     """Per snapshot: responses, non-NULL dam elements, non-NULL resources, distinct ids, validity.
 
-    Counts come from one aggregation over de-duplicated responses; distinct ids from a second
-    one over (snapshot, id) pairs, which copies cannot change, so it skips the de-duplication.
+    Each response is first reduced, row by row, to a few counts and a defect flag; copies of a
+    response are then collapsed on (snapshot_id, position) with a partial aggregation, so the
+    shuffle carries those small summaries, never the nested responses. Distinct ids come from
+    (snapshot, id) pairs, which copies cannot change.
     """
     present_dams = F.filter(F.col("response.dams"), lambda d: d.isNotNull())
 
     def resource_count(acc: Column, d: Column) -> Column:
         return acc + F.coalesce(F.size(F.filter(d.getField("resources"), lambda r: r.isNotNull())), F.lit(0))
 
-    per_response = distinct_responses(responses).select(
-        "snapshot_id",
+    summaries = responses.select(
+        *RESPONSE_KEY,
         F.coalesce(F.size(present_dams), F.lit(0)).alias("n_dams"),
         F.coalesce(F.aggregate(present_dams, F.lit(0), resource_count), F.lit(0)).alias("n_resources"),
         response_is_defective(F.col("response")).alias("defective"),
     )
+    per_response = summaries.groupBy(*RESPONSE_KEY).agg(
+        F.max("n_dams").alias("n_dams"), F.max("n_resources").alias("n_resources"), F.bool_or("defective").alias("defective")
+    )
     counts = per_response.groupBy("snapshot_id").agg(
         F.count("*").alias("responses"),
         F.sum("n_dams").cast("bigint").alias("dams"),
@@ -187,9 +192,10 @@ def name_variants(responses: DataFrame) -> DataFrame:
     """Dams (id trimmed) whose name arrives in two or more exact spellings across snapshots.
 
     ``normal_forms`` counts names after trimming and case folding; 1 means only case or spacing
-    differ.
+    differ. Distinct (id, name) pairs cannot change with delivered-twice copies, so responses
+    are not de-duplicated first.
     """
-    dams = distinct_responses(responses).select(F.explode("response.dams").alias("d")).where(
+    dams = responses.select(F.explode("response.dams").alias("d")).where(
         F.col("d").isNotNull() & F.col("d.dam_id").isNotNull() & F.col("d.dam_name").isNotNull()
     )
     names = dams.select(_trim_ws(F.col("d.dam_id")).alias("dam_id"), F.col("d.dam_name").alias("dam_name")).distinct()
@@ -204,9 +210,16 @@ def name_variants(responses: DataFrame) -> DataFrame:
 
 
 def date_shapes(responses: DataFrame) -> DataFrame:
-    """Resources per shape of their date text (see ``date_text_shape``)."""
-    flat = flatten(distinct_responses(responses))
-    return flat.groupBy(date_text_shape(F.col("date")).alias("shape")).agg(F.count("*").alias("resources"))
+    """Resources per shape of their date text (see ``date_text_shape``).
+
+    Resources are flattened and classified row by row; copies of a response collapse on the
+    resource's (snapshot, position, dam, resource) key, shuffling only those keys and the shape.
+    """
+    flat = flatten(responses)
+    shaped = flat.select(
+        *RESPONSE_KEY, "dam_index", "resource_index", date_text_shape(F.col("date")).alias("shape")
+    ).distinct()
+    return shaped.groupBy("shape").agg(F.count("*").alias("resources"))
 
 
 def snapshot_writes(responses: DataFrame) -> DataFrame:
