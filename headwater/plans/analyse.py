@@ -3,20 +3,23 @@
 The per-dam table is keyed by (dam_id, analysis_date) and the overall table by analysis_date;
 both are partitioned by analysis date, so a daily run rewrites one partition and a rerun on the
 same date replaces its rows whole (NULL averages included) instead of adding to them.
-All results are computed before the first write: if the history cannot be read, nothing is
-written.
+All results are computed and staged before the first publish: if the history cannot be read,
+nothing is published.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headwater.operators.averages import dam_trailing_averages, overall_trailing_averages
+from headwater.functions.dates import as_date
+from headwater.operators.averages import dam_horizon_sums, means_from_sums, reaggregate_sums
 from headwater.plans.store import KeyedSummaryTable
 from headwater.sources.tables import AVERAGE_COLUMNS
+from headwater.spec import DEFAULT_SPEC
 
 
 @dataclass
@@ -38,13 +41,22 @@ def stamped(frame: DataFrame) -> DataFrame:
 
 
 def analyse(readings: DataFrame, catalog: DataFrame | None, as_of, tables: AnalysisTables) -> None:
-    """Compute every dam's and the overall trailing averages as of ``as_of`` and upsert both."""
+    """Compute every dam's and the overall trailing averages as of ``as_of`` and upsert both.
+
+    The history is resolved and aggregated once: the per-dam sums and counts (one row per dam)
+    are staged, and both summaries derive from that stage, the overall row by re-aggregating
+    the per-dam sums. Nothing is published before the stage is complete.
+    """
     spark = readings.sparkSession
-    per_dam = stamped(dam_trailing_averages(readings, catalog, as_of)).select(
+    stage = f"{tables.root}/_stage/{uuid.uuid4().hex}"
+    dam_horizon_sums(readings, DEFAULT_SPEC, as_of, catalog).write.mode("errorifexists").parquet(stage)
+    sums = spark.read.parquet(stage)
+    analysis_date = F.lit(as_date(as_of)).alias("analysis_date")
+    per_dam = stamped(sums.select("dam_id", analysis_date, *means_from_sums(DEFAULT_SPEC))).select(
         "dam_id", "analysis_date", "computed_at", *AVERAGE_COLUMNS
     )
-    overall = stamped(overall_trailing_averages(readings, as_of)).select(
-        "analysis_date", "computed_at", *AVERAGE_COLUMNS
-    )
+    overall = stamped(
+        sums.agg(*reaggregate_sums(DEFAULT_SPEC)).select(analysis_date, *means_from_sums(DEFAULT_SPEC))
+    ).select("analysis_date", "computed_at", *AVERAGE_COLUMNS)
     tables.per_dam(spark).upsert(per_dam)
     tables.overall(spark).upsert(overall)
