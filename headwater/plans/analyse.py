@@ -58,5 +58,5 @@ def analyse(readings: DataFrame, catalog: DataFrame | None, as_of, tables: Analy
     overall = stamped(
         sums.agg(*reaggregate_sums(DEFAULT_SPEC)).select(analysis_date, *means_from_sums(DEFAULT_SPEC))
     ).select("analysis_date", "computed_at", *AVERAGE_COLUMNS)
-    tables.per_dam(spark).upsert(per_dam)
-    tables.overall(spark).upsert(overall)
+    tables.per_dam(spark).upsert(per_dam, partitions=[as_date(as_of)])
+    tables.overall(spark).upsert(overall, partitions=[as_date(as_of)])

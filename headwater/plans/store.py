@@ -187,7 +187,12 @@ class KeyedSummaryTable:
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.root)
 
-    def upsert(self, new: DataFrame) -> None:
+    def upsert(self, new: DataFrame, partitions: Sequence | None = None) -> None:
+        """Replace the keys of ``new`` in the partitions it falls in.
+
+        ``partitions`` lists those partition values when the caller knows them (an analysis date),
+        which saves computing ``new`` once just to find them.
+        """
         part = self.partition_col
         if not self.exists():
             if new.isEmpty():
@@ -195,7 +200,7 @@ class KeyedSummaryTable:
             publish_partitions(new, self.root, part, self.staging_root,
                                cluster_by=[k for k in self.keys if k != part], reads_target=False)
             return
-        dates = [r[part] for r in new.select(part).distinct().collect()]
+        dates = list(partitions) if partitions is not None else [r[part] for r in new.select(part).distinct().collect()]
         if not dates:
             return
         stored = None

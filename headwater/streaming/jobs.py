@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from headwater.functions.dates import cutoff
+from headwater.functions.dates import as_date, cutoff
 from headwater.operators import averages, fetch, landed, snapshots
 from headwater.plans import load as load_plan
 from headwater.plans.store import KeyedSummaryTable, YearPartitionedHistory, path_exists, publish_table
@@ -115,6 +115,7 @@ def refresh_averages(store: YearPartitionedHistory, touched: DataFrame | None, c
     """
     spark = store.spark
     spec = history_spec_for(store)
+    as_of = as_date(as_of)
     if store.exists():
         first_year = cutoff(as_of, spec.longest.days).year
         rows = store.read().where(F.col("year").isNull() | (F.col("year") >= F.lit(first_year)))
@@ -130,14 +131,14 @@ def refresh_averages(store: YearPartitionedHistory, touched: DataFrame | None, c
     else:
         return
     sums = averages.dam_horizon_sums(rows, spec, as_of, catalog, resolved=True).withColumn("analysis_date", F.lit(as_of))
-    tables.sums(spark).upsert(sums)
+    tables.sums(spark).upsert(sums, partitions=[as_of])
     stored = tables.sums(spark).read().where(F.col("analysis_date") == F.lit(as_of))
     per_dam = stored.select("dam_id", "analysis_date", *averages.means_from_sums(spec))
     overall = stored.agg(*averages.reaggregate_sums(spec)).select(
         F.lit(as_of).alias("analysis_date"), *averages.means_from_sums(spec)
     )
-    tables.per_dam(spark).upsert(per_dam)
-    tables.overall(spark).upsert(overall)
+    tables.per_dam(spark).upsert(per_dam, partitions=[as_of])
+    tables.overall(spark).upsert(overall, partitions=[as_of])
 
 
 def stream_dam_averages(readings: DataFrame, catalog: DataFrame | None, as_of, store: YearPartitionedHistory,
