@@ -321,3 +321,24 @@ def capacity_utilisation(readings: DataFrame, catalog: DataFrame, as_of=None, sp
         *[F.try_divide(F.col(f"avg_{volume}_{h.name}"), F.when(F.col("full_volume") != 0, F.col("full_volume")))
           .alias(f"utilisation_{h.name}") for h in spec.horizons],
     )
+
+
+def inflow_release_balance(readings: DataFrame, catalog: DataFrame | None = None, as_of=None,
+                           spec: ReadingSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per dam and horizon: mean daily inflow minus mean daily release (ML/day).
+
+    A negative balance means the dam releases more than it takes in over that horizon. Each mean
+    skips its own NULLs, as in the trailing averages; the balance is NULL when either is NULL.
+    Built from the same one-pass per-dam sums as the averages.
+    """
+    sums = dam_horizon_sums(readings, spec, as_of, catalog)
+
+    def mean(m: str, h: str) -> Column:
+        return F.try_divide(F.col(_sum_col(m, h)).cast("double"), F.col(_count_col(m, h)))
+
+    return sums.select(
+        spec.key,
+        F.lit(as_date(as_of)).alias("analysis_date"),
+        *[(mean("storage_inflow", h.name) - mean("storage_release", h.name)).alias(f"net_flow_{h.name}")
+          for h in spec.horizons],
+    )

@@ -114,6 +114,11 @@ def dam_capacity_utilisation(spark: SparkSession, tables_dir: str, as_of=AS_OF)
     return averages.capacity_utilisation(_t(spark, tables_dir, "dam_readings"), _t(spark, tables_dir, "dams"), as_of)
 
 
+def dam_inflow_release_balance(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Per dam, mean inflow minus mean release over each trailing horizon."""
+    return averages.inflow_release_balance(_t(spark, tables_dir, "dam_readings"), _t(spark, tables_dir, "dams"), as_of)
+
+
 # ---------------------------------------------------------------- history
 
 
