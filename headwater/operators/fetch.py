@@ -16,7 +16,7 @@ needed before the map-side partial aggregation on (run_id, dam_id).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headwater.functions import json_values as J
@@ -229,3 +229,33 @@ def retry_effectiveness(log: DataFrame) -> DataFrame:
         F.count_if(F.col("outcome") == "ok").alias("ok"),
         F.count_if(F.col("outcome") == "exhausted").alias("exhausted"),
     )
+
+
+def stale_keys(attempts: DataFrame, catalog: DataFrame, last_runs: int = 3) -> DataFrame:
+    """Catalog keys without a successful fetch in any of the last ``last_runs`` collection runs.
+
+    Runs are ordered by their first request (ties by run id). A key absent from a run counts as
+    not fetched there. Columns: dam_id, runs_checked, last_outcome (outcome in the most recent
+    run, NULL if the key was not attempted). Ranking runs uses one row per run; the number of
+    runs checked (at most ``last_runs``) comes back to the driver as one value.
+    """
+    runs = attempts.groupBy("run_id").agg(F.min("requested_at").alias("started"))
+    newest_first = Window.orderBy(F.desc("started"), F.desc("run_id"))
+    recent = runs.withColumn("rank", F.row_number().over(newest_first)).where(F.col("rank") <= last_runs)
+    checked = recent.count()
+    log = fetch_log(attempts, keep_body=False).join(recent, "run_id")
+    per_key = log.groupBy("dam_id").agg(
+        F.count_if(F.col("outcome") == "ok").alias("ok_runs"),
+        F.min_by("outcome", "rank").alias("newest_outcome"),
+        F.min("rank").alias("newest_rank"),
+    )
+    keys = catalog.where(F.col("dam_id").isNotNull()).select("dam_id").distinct()
+    return (
+        keys.join(per_key, "dam_id", "left")
+        .where(F.coalesce(F.col("ok_runs"), F.lit(0)) == 0)
+        .select(
+            "dam_id",
+            F.lit(checked).cast("bigint").alias("runs_checked"),
+            F.when(F.col("newest_rank") == 1, F.col("newest_outcome")).alias("last_outcome"),
+        )
+    )

@@ -367,6 +367,11 @@ def fetch_retry_effectiveness(spark: SparkSession, tables_dir: str) -> DataFrame
     return fetch.retry_effectiveness(fetch.fetch_log(_t(spark, tables_dir, "fetch_attempts"), keep_body=False))
 
 
+def stale_collection_keys(spark: SparkSession, tables_dir: str, last_runs: int = 3) -> DataFrame:
+    """Catalog keys with no successful fetch in any of the last three collection runs."""
+    return fetch.stale_keys(_t(spark, tables_dir, "fetch_attempts"), _t(spark, tables_dir, "dams"), last_runs)
+
+
 def fetch_sleep_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run, the waiting time the retry rules impose."""
     return fetch.sleep_budget(_t(spark, tables_dir, "fetch_attempts"))

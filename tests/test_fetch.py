@@ -131,3 +131,20 @@ def test_live_collection_writes_snapshot_and_reports(spark):
     assert members == ["k1", "k2", "k3", "k4"]
     files = read_snapshot_files(spark, outcome.snapshot_root).first()
     assert files["run_id"] == 42 and files["elements"] == 4
+
+
+def test_stale_keys_over_last_runs(spark):
+    t0 = dt.datetime(2024, 11, 1, 6)
+    ok = '{"dams": []}'
+    rows, n = [], 0
+    # made-up runs for the test: run 1 is the oldest and falls outside the last three
+    plan = {1: {"A": 200, "B": 500, "C": 200}, 2: {"A": 500, "B": 200, "C": 500},
+            3: {"A": 422, "B": 500, "C": 500}, 4: {"A": 500, "B": 500}}
+    for run, keys in plan.items():
+        for key, status in keys.items():
+            rows.append((n, run, key, 1, t0 + dt.timedelta(days=run), status, None, ok if status == 200 else "x"))
+            n += 1
+    attempts = spark.createDataFrame(rows, FETCH_ATTEMPTS)
+    catalog = spark.createDataFrame([("A",), ("B",), ("C",), ("D",), (None,)], "dam_id string")
+    got = {r["dam_id"]: (r["runs_checked"], r["last_outcome"]) for r in fetch.stale_keys(attempts, catalog).collect()}
+    assert got == {"A": (3, "http_error"), "C": (3, None), "D": (3, None)}
