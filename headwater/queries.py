@@ -512,8 +512,10 @@ def stream_dam_averages(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> Da
     store = YearPartitionedHistory(spark, f"{root}/dam_resources")
     summaries = streaming.AverageTables(f"{root}/summaries")
     readings = streaming.table_stream(spark, tables_dir, "dam_readings")
-    query = streaming.stream_dam_averages(readings, _t(spark, tables_dir, "dams"), as_of, store, summaries, checkpoint)
+    catalog = _t(spark, tables_dir, "dams")
+    query = streaming.stream_dam_averages(readings, catalog, as_of, store, summaries, checkpoint)
     streaming.run_until_drained(query)
+    streaming.finish_dam_averages(store, catalog, as_of, summaries)
     table = summaries.per_dam(spark).read()
     return table.where(F.col("analysis_date") == F.lit(as_of)).select("dam_id", "analysis_date", *AVERAGE_COLUMNS)
 

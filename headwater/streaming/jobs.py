@@ -145,19 +145,27 @@ def stream_dam_averages(readings: DataFrame, catalog: DataFrame | None, as_of, s
                         tables: AverageTables, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the history and every dam's trailing averages current as readings stream in.
 
-    Catalog dams are summarised once before the stream starts (NULL averages until they report);
-    each batch then upserts the history and refreshes only the dams it touched, so a correction
-    to an old date updates that dam's averages.
+    Each batch upserts the history and refreshes only the dams it touched, so a correction to an
+    old date updates that dam's averages. Catalog dams join the first refresh (NULL averages until
+    they report); ``finish_dam_averages`` covers a stream that brought no batch at all.
     """
-    refresh_averages(store, None, catalog, as_of, tables)
+    spark = readings.sparkSession
+    pending_catalog = {"catalog": None if tables.sums(spark).exists() else catalog}
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         store.upsert(batch.select(*store.columns))
-        refresh_averages(store, batch, None, as_of, tables)
+        refresh_averages(store, batch, pending_catalog["catalog"], as_of, tables)
+        pending_catalog["catalog"] = None
 
     return _start(readings, handle, checkpoint, available_now=available_now)
 
 
+def finish_dam_averages(store: YearPartitionedHistory, catalog: DataFrame | None, as_of, tables: AverageTables) -> None:
+    """Summarise the catalog dams when no batch has been refreshed yet (an empty stream)."""
+    if not tables.sums(store.spark).exists():
+        refresh_averages(store, None, catalog, as_of, tables)
+
+
 # ---------------------------------------------------------------- landed objects
 
 
