@@ -236,14 +236,16 @@ def stale_keys(attempts: DataFrame, catalog: DataFrame, last_runs: int = 3) -> D
 
     Runs are ordered by their first request (ties by run id). A key absent from a run counts as
     not fetched there. Columns: dam_id, runs_checked, last_outcome (outcome in the most recent
-    run, NULL if the key was not attempted). Ranking runs uses one row per run; the number of
-    runs checked (at most ``last_runs``) comes back to the driver as one value.
+    run, NULL if the key was not attempted). Ranking runs uses one row per run; attempts are cut
+    to the recent runs before the fetch log is resolved, so only those runs are aggregated. The
+    number of runs checked (at most ``last_runs``) comes back to the driver as one value.
     """
     runs = attempts.groupBy("run_id").agg(F.min("requested_at").alias("started"))
     newest_first = Window.orderBy(F.desc("started"), F.desc("run_id"))
     recent = runs.withColumn("rank", F.row_number().over(newest_first)).where(F.col("rank") <= last_runs)
     checked = recent.count()
-    log = fetch_log(attempts, keep_body=False).join(recent, "run_id")
+    recent_attempts = attempts.join(recent.select("run_id"), "run_id", "left_semi")
+    log = fetch_log(recent_attempts, keep_body=False).join(recent, "run_id")
     per_key = log.groupBy("dam_id").agg(
         F.count_if(F.col("outcome") == "ok").alias("ok_runs"),
         F.min_by("outcome", "rank").alias("newest_outcome"),
