@@ -190,8 +190,10 @@ def body_readings(attempts: DataFrame) -> DataFrame:
 
     Only status-200 attempts whose body parses to an object with a ``dams`` array are read;
     non-object dams and resources give no rows. Measures that are not JSON numbers are NULL.
+    Bodies are parsed and flattened where they are read; copies of an attempt are dropped
+    afterwards on (attempt, dam, resource), so the shuffle carries small resource rows, not bodies.
     """
-    ok = attempts.where(F.col("status") == 200).dropDuplicates(["attempt_id"])
+    ok = attempts.where(F.col("status") == 200)
     parsed = ok.select("run_id", "attempt_id", J.parse(F.col("body")).alias("v"))
     dams = parsed.select(
         "run_id", "attempt_id",
@@ -202,7 +204,7 @@ def body_readings(attempts: DataFrame) -> DataFrame:
         F.try_variant_get("d", "$.dam_id", "string").alias("dam_id"),
         F.posexplode(F.try_variant_get("d", "$.resources", "array<variant>")).alias("resource_index", "r"),
     ).where(J.is_object(F.col("r")))
-    return resources.select(
+    rows = resources.select(
         "run_id",
         "attempt_id",
         F.col("dam_index").cast("int").alias("dam_index"),
@@ -211,6 +213,7 @@ def body_readings(attempts: DataFrame) -> DataFrame:
         F.try_variant_get("r", "$.date", "string").alias("date"),
         *[_json_number(J.field(F.col("r"), f"$.{m}")).alias(m) for m in MEASURES],
     )
+    return rows.dropDuplicates(["attempt_id", "dam_index", "resource_index"])
 
 
 def request_paths(catalog: DataFrame) -> DataFrame:
