@@ -31,6 +31,14 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(list(RESPONSE_KEY))
 
 
+def distinct_resources(flattened: DataFrame) -> DataFrame:
+    """Flattened resources with copies of a response counted once.
+
+    Dropping copies after flattening shuffles only resource rows, never whole nested responses.
+    """
+    return flattened.dropDuplicates([*RESPONSE_KEY, "dam_index", "resource_index"])
+
+
 def _dam_defective(d: Column) -> Column:
     resources = d.getField("resources")
     return d.isNotNull() & (
@@ -228,9 +236,9 @@ def snapshot_writes(responses: DataFrame) -> DataFrame:
     Resources whose date text is not exactly YYYY-MM-DD are not written.
     """
     valid = snapshot_validity(responses).where("valid").select("snapshot_id")
-    loadable = distinct_responses(responses.join(valid, "snapshot_id", "left_semi"))
+    loadable = responses.join(valid, "snapshot_id", "left_semi")
     return (
-        flatten(loadable)
+        distinct_resources(flatten(loadable))
         .select(
             *RESPONSE_KEY, "dam_index", "resource_index", "dam_id",
             strict_iso_date(F.col("date")).alias("date"),

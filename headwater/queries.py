@@ -248,7 +248,7 @@ def analyse_history(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFr
 
 def flatten_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per resource of the parsed responses, with positions."""
-    return snapshots.flatten(snapshots.distinct_responses(_t(spark, tables_dir, "snapshot_responses")))
+    return snapshots.distinct_resources(snapshots.flatten(_t(spark, tables_dir, "snapshot_responses")))
 
 
 def rejected_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
