@@ -11,19 +11,29 @@ from pyspark.sql import functions as F
 
 # Canonical forms of the JSON values that count as "no payload": {}, [], null, false, "" and zero.
 EMPTY_JSON_FORMS = ("{}", "[]", "null", "false", '""', "0")
+# Stands after the text while it is parsed. It is missing from the result if the text goes on after
+# its first value, because the parser stops there.
+_END = "#end#"
 
 
 def parse(text: Column) -> Column:
-    """Text parsed as one JSON value (surrounding white space allowed); NULL if not JSON."""
-    return F.try_parse_json(text)
+    """Text parsed as one JSON value (surrounding white space allowed); NULL if not JSON.
+
+    Text after the value makes it no JSON. Objects that repeat a key are JSON only where
+    ``spark.sql.variant.allowDuplicateKeys`` is on.
+    """
+    enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    complete = F.try_variant_get(enclosed, "$[1]", "string") == _END
+    return F.when(complete, F.try_variant_get(enclosed, "$[0]", "variant"))
 
 
 def is_empty_value(value: Column) -> Column:
     """True for an empty/false JSON value: ``{}``, ``[]``, ``null``, ``false``, ``""`` or a zero.
 
-    A zero in any notation (``0``, ``0.0``, ``-0e5``) prints canonically as ``0``.
+    A zero counts in any notation (``0``, ``0.0``, ``-0e5``); the text ``"0"`` is not empty.
     """
-    return F.is_variant_null(value) | F.to_json(value).isin(*EMPTY_JSON_FORMS)
+    zero = (F.schema_of_variant(value) != "STRING") & (F.try_variant_get(value, "$", "double") == 0)
+    return F.is_variant_null(value) | F.to_json(value).isin(*EMPTY_JSON_FORMS) | F.coalesce(zero, F.lit(False))
 
 
 def json_type(value: Column) -> Column:

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from headwater.functions import json_values
 from headwater.operators.fetch import completeness, fetch_log, gather, null_catalog_keys, snapshot_members, snapshot_text
 from headwater.sources.api import fetch_latest
 
@@ -53,7 +54,7 @@ def write_snapshot_files(gathered: DataFrame, root: str) -> str:
 def read_snapshot_files(spark, path: str) -> DataFrame:
     """Read snapshot files back: per run, the parsed array's length and each element's first dam id."""
     files = spark.read.text(path, wholetext=True)
-    parsed = files.select(F.col("run_id").cast("bigint").alias("run_id"), F.try_parse_json("value").alias("v"))
+    parsed = files.select(F.col("run_id").cast("bigint").alias("run_id"), json_values.parse(F.col("value")).alias("v"))
     elements = F.try_variant_get("v", "$", "array<variant>")
     return parsed.select(
         "run_id",
