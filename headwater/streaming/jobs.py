@@ -103,29 +103,28 @@ class AverageTables:
 
 
 def refresh_averages(store: YearPartitionedHistory, touched: DataFrame | None, catalog: DataFrame | None,
-                     as_of, tables: AverageTables, max_listed_keys: int = 50_000) -> None:
+                     as_of, tables: AverageTables) -> None:
     """Recompute the horizon sums of the touched dams from the store and republish the summaries.
 
-    Only touched dams are re-aggregated, and only store partitions inside the longest horizon
-    are read (a predicate on the ``year`` partition column). The touched ids (one per dam in the
-    batch, at most ``max_listed_keys``) become a literal ``IN`` filter pushed to the Parquet
-    scan, which skips row groups because store files are sorted by dam within each year; a
-    larger set is applied as a semi-join instead. The overall row re-aggregates the stored
-    per-dam sums, one row per dam, so it never rescans the history.
+    Only touched dams are re-aggregated (all dams when ``touched`` is None), and only store
+    partitions inside the longest horizon are read for them. A touched dam keeps its row when all
+    its readings are older, and catalog dams without a row yet get one. The overall row
+    re-aggregates the stored per-dam sums, one row per dam, so it never rescans the history.
     """
     spark = store.spark
     spec = history_spec_for(store)
     as_of = as_date(as_of)
     if store.exists():
-        first_year = cutoff(as_of, spec.longest.days).year
-        rows = store.read().where(F.col("year").isNull() | (F.col("year") >= F.lit(first_year)))
+        rows = store.read()
         if touched is not None:
             keys = touched.select("dam_id").where(F.col("dam_id").isNotNull()).distinct()
-            listed = [r["dam_id"] for r in keys.limit(max_listed_keys + 1).collect()]
-            if len(listed) <= max_listed_keys:
-                rows = rows.where(F.col("dam_id").isin(listed))
-            else:
-                rows = rows.join(keys, "dam_id", "left_semi")
+            first_year = cutoff(as_of, spec.longest.days).year
+            recent = rows.where(F.col("year").isNull() | (F.col("year") >= F.lit(first_year)))
+            rows = recent.join(keys, "dam_id", "left_semi")
+            if catalog is not None and tables.sums(spark).exists():
+                summarised = tables.sums(spark).read().where(F.col("analysis_date") == F.lit(as_of))
+                catalog = catalog.join(summarised, "dam_id", "left_anti")
+            catalog = keys if catalog is None else keys.unionAll(catalog.select("dam_id"))
     elif catalog is not None:
         rows, spec = spark.createDataFrame([], SCHEMAS["dam_readings"]), DEFAULT_SPEC
     else:
@@ -146,24 +145,23 @@ def stream_dam_averages(readings: DataFrame, catalog: DataFrame | None, as_of, s
     """Keep the history and every dam's trailing averages current as readings stream in.
 
     Each batch upserts the history and refreshes only the dams it touched, so a correction to an
-    old date updates that dam's averages. Catalog dams join the first refresh (NULL averages until
-    they report); ``finish_dam_averages`` covers a stream that brought no batch at all.
+    old date updates that dam's averages. Catalog dams join the next refresh (NULL averages until
+    they report); ``finish_dam_averages`` covers a stream that brought no batch after them.
     """
-    spark = readings.sparkSession
-    pending_catalog = {"catalog": None if tables.sums(spark).exists() else catalog}
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
+        batch.persist()
         store.upsert(batch.select(*store.columns))
-        refresh_averages(store, batch, pending_catalog["catalog"], as_of, tables)
-        pending_catalog["catalog"] = None
+        refresh_averages(store, batch, catalog, as_of, tables)
+        batch.unpersist()
 
     return _start(readings, handle, checkpoint, available_now=available_now)
 
 
 def finish_dam_averages(store: YearPartitionedHistory, catalog: DataFrame | None, as_of, tables: AverageTables) -> None:
-    """Summarise the catalog dams when no batch has been refreshed yet (an empty stream)."""
-    if not tables.sums(store.spark).exists():
-        refresh_averages(store, None, catalog, as_of, tables)
+    """Add the catalog dams that no refresh has summarised yet."""
+    resumed = store.exists() and tables.sums(store.spark).exists()
+    refresh_averages(store, store.read().limit(0) if resumed else None, catalog, as_of, tables)
 
 
 # ---------------------------------------------------------------- landed objects
