@@ -62,6 +62,15 @@ def overall_trailing_averages(spark: SparkSession, tables_dir: str, as_of=AS_OF)
     return table.read().where(F.col("analysis_date") == F.lit(as_of)).select(*row.columns)
 
 
+def latest_overall_analysis(spark: SparkSession, tables_dir: str, dates=(AS_OF, AS_OF - dt.timedelta(days=1))) -> DataFrame:
+    """The most recent row of the overall analysis table, after analyses of ``dates`` were upserted."""
+    table = KeyedSummaryTable(spark, work_area(spark, "overall_dam_analysis"), ["analysis_date"])
+    readings = _t(spark, tables_dir, "dam_readings")
+    for as_of in dates:
+        table.upsert(averages.overall_trailing_averages(readings, as_of), partitions=[as_of])
+    return table.read().orderBy(F.desc("analysis_date")).limit(1).select("analysis_date", *AVERAGE_COLUMNS)
+
+
 def dam_and_overall_averages(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """Per-dam rows and one overall row, from one pass over the history."""
     return averages.dam_and_overall_averages(
@@ -260,8 +269,10 @@ def rejected_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replace_latest_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current-state table: the newest valid snapshot's rows, as received."""
-    return snapshots.latest_valid_snapshot_rows(_t(spark, tables_dir, "snapshot_responses"))
+    """The current-state table, replaced by the newest valid snapshot's rows as received."""
+    path = f"{work_area(spark, 'current_state')}/latest_data"
+    snapshots.latest_valid_snapshot_rows(_t(spark, tables_dir, "snapshot_responses")).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def snapshot_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -291,8 +302,7 @@ def upsert_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         order=("stage", "snapshot_id", "position", "dam_index", "resource_index"),
     )
     stored = history.last_write_per_key(_t(spark, tables_dir, "dam_readings")).select(
-        "dam_id", "date", *MEASURES, F.lit(0).alias("stage"), F.lit(None).cast("bigint").alias("snapshot_id"),
-        F.lit(None).cast("int").alias("position"), F.lit(None).cast("int").alias("dam_index"),
+        "dam_id", "date", *MEASURES, F.lit(0).alias("stage"), "snapshot_id", "position", F.lit(None).cast("int").alias("dam_index"),
         F.lit(None).cast("int").alias("resource_index"),
     )
     writes = snapshots.snapshot_writes(_t(spark, tables_dir, "snapshot_responses")).select(

@@ -35,7 +35,8 @@ def _qualified(spark: SparkSession, root: str) -> str:
 
 
 def _relative(path_col, prefix: str):
-    return F.regexp_replace(path_col, "^" + prefix.replace(".", "\\.") + "/", "")
+    inside = path_col.startswith(prefix + "/")
+    return F.when(inside, F.substr(path_col, F.lit(len(prefix) + 2))).otherwise(path_col)
 
 
 def _empty_objects(spark: SparkSession, root: str) -> DataFrame:
