@@ -21,6 +21,9 @@ from headwater.session import checkpoint_root
 
 NEAREST = 20
 TILE_ROWS = 2048
+# The candidate tiles of a query tile are dealt to so many lanes. Each keeps one running result, so
+# what is shuffled afterwards does not grow with the number of tiles.
+LANES = 8
 _PAIRS_AT_ONCE = 1 << 16
 
 
@@ -57,7 +60,7 @@ def _rounded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
 
 def tile_nearest(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, candidates: np.ndarray, k: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+) -> tuple[np.ndarray, ...]:
     """The ``k`` best candidates of one tile for each query: query ids, candidate ids, products."""
     small_q, scale_q, norm_q, error_q = _rounded(queries)
     small_c, scale_c, norm_c, error_c = _rounded(candidates)
@@ -74,11 +77,15 @@ def tile_nearest(
     for at in range(0, len(rows), _PAIRS_AT_ONCE):
         some = slice(at, at + _PAIRS_AT_ONCE)
         exact[some] = (queries[rows[some]] * candidates[columns[some]]).sum(axis=1)
-    order = np.lexsort((ids[columns], -exact, rows))
-    rows, columns, exact = rows[order], columns[order], exact[order]
-    rank = np.arange(len(rows)) - np.searchsorted(rows, rows)
-    best = rank < k
-    yield query_ids[rows[best]], ids[columns[best]], exact[best]
+    return _best(query_ids[rows], ids[columns], exact, k)
+
+
+def _best(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The ``k`` highest scores of each query, ties to the smaller id."""
+    order = np.lexsort((ids, -scores, query_ids))
+    queries = query_ids[order]
+    kept = order[np.arange(len(order)) - np.searchsorted(queries, queries) < k]
+    return query_ids[kept], ids[kept], scores[kept]
 
 
 def nearest(queries: DataFrame, candidates: DataFrame, k: int = NEAREST, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -95,12 +102,22 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = NEAREST, key: st
     asked, offered = _tiles(clean(queries), "query").checkpoint(), _tiles(clean(candidates), "own").checkpoint()
 
     def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Rows arrive sorted by query tile; one running result at a time."""
+        names = ("query_id", "vec_id", "score")
+        current, best = None, None
         for batch in batches:
             for row in batch.itertuples(index=False):
                 sides = [np.frombuffer(v, "<f8").reshape(-1, row.width) for v in (row.query_values, row.own_values)]
                 ids = [np.frombuffer(v, "<i8") for v in (row.query_ids, row.own_ids)]
-                for found in tile_nearest(ids[0], sides[0], ids[1], sides[1], k):
-                    yield pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), found)))
+                found = tile_nearest(ids[0], sides[0], ids[1], sides[1], k)
+                if current == (row.query_tile, row.width):
+                    best = _best(*(np.concatenate(x) for x in zip(best, found)), k)
+                    continue
+                if best:
+                    yield pd.DataFrame(dict(zip(names, best)))
+                current, best = (row.query_tile, row.width), found
+        if best:
+            yield pd.DataFrame(dict(zip(names, best)))
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """One heap at a time: rows arrive sorted by query."""
@@ -126,8 +143,8 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = NEAREST, key: st
         if heap:
             yield ranked()
 
-    # Each pair of tiles is one small task's worth of work; rows are dealt out evenly by pair.
-    pairs = asked.join(offered, "width").repartition(F.col("query_tile"), F.col("own_tile"))
+    dealt = asked.join(offered, "width").repartition(F.col("query_tile"), F.col("own_tile") % LANES)
+    pairs = dealt.sortWithinPartitions("query_tile", "width")
     found = pairs.mapInPandas(multiply, "query_id long, vec_id long, score double")
     by_query = found.repartition("query_id").sortWithinPartitions("query_id")
     return by_query.mapInPandas(merge, "query_id long, rank int, vec_id long, score double")
