@@ -301,9 +301,9 @@ def upsert_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, f"{work_area(spark, 'upsert_history')}/dam_resources",
         order=("stage", "snapshot_id", "position", "dam_index", "resource_index"),
     )
-    stored = history.last_write_per_key(_t(spark, tables_dir, "dam_readings")).select(
-        "dam_id", "date", *MEASURES, F.lit(0).alias("stage"), F.lit(None).cast("bigint").alias("snapshot_id"),
-        F.lit(None).cast("int").alias("position"), F.lit(None).cast("int").alias("dam_index"),
+    written_by = ("snapshot_id", "position")
+    stored = history.last_write_per_key(_t(spark, tables_dir, "dam_readings"), carry=written_by).select(
+        "dam_id", "date", *MEASURES, F.lit(0).alias("stage"), *written_by, F.lit(None).cast("int").alias("dam_index"),
         F.lit(None).cast("int").alias("resource_index"),
     )
     writes = snapshots.snapshot_writes(_t(spark, tables_dir, "snapshot_responses")).select(
