@@ -28,6 +28,8 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 # Two parts of 32 bits: a looked-up value is shared by chance once in four billion fingerprints.
 PARTS = 2
+# A fingerprint is frequent if one row in so many has it, so there are at most so many frequent ones.
+FREQUENT_ONE_IN = 1000
 _HASHES_AT_ONCE = 1 << 18
 
 
@@ -200,19 +202,31 @@ def near_duplicates(
     """
     checkpoint_root(documents.sparkSession)
     prints = with_fingerprints(documents, key, text, shingle_words).checkpoint()
-    classes = prints.groupBy("fingerprint").agg(F.min("key").alias("least")).checkpoint()
+    classes = prints.groupBy("fingerprint").agg(F.min("key").alias("least"), F.count("*").alias("copies")).checkpoint()
     linked = connected_components(near_fingerprints(classes, distance)).checkpoint()
     members = linked.join(classes, F.col("node") == F.col("fingerprint")).select("node", "component", "least")
     lowest = members.groupBy("component").agg(F.min("least").alias("lowest"))
     moved = members.join(lowest, "component").select(F.col("node").alias("fingerprint"), "lowest")
     component = classes.join(moved, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("lowest", "least").alias("component_id")
+        "fingerprint", F.coalesce("lowest", "least").alias("component_id"), "copies"
     )
-    return prints.join(component, "fingerprint").select(
+    return _joined_to_rows(prints, component.checkpoint()).select(
         F.col("key").alias(key), "fingerprint", "component_id", "text_hash"
     )
 
 
+def _joined_to_rows(prints: DataFrame, component: DataFrame) -> DataFrame:
+    """``prints`` with their component. Rows of frequent fingerprints stay where they are.
+
+    Sent to one task by fingerprint, a large group of copies would hold up the join. The components
+    of frequent fingerprints are few at any data size, so they are broadcast instead.
+    """
+    frequent = F.col("copies") * FREQUENT_ONE_IN >= prints.count()
+    few = F.broadcast(component.where(frequent))
+    others = prints.join(few, "fingerprint", "left_anti").join(component.where(~frequent), "fingerprint")
+    return prints.join(few, "fingerprint").unionByName(others)
+
+
 def near_duplicate_report(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every document's fingerprint as 16 hexadecimal digits, and its component."""
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
