@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headwater.operators import analysis_table, audit, averages, fetch, history, landed, snapshots
+from headwater.operators import analysis_table, audit, averages, fetch, history, landed, snapshots, storage
 from headwater.plans import analyse as analyse_plan
 from headwater.plans import collect as collect_plan
 from headwater.plans import exports
@@ -128,6 +128,28 @@ def dam_inflow_release_balance(spark: SparkSession, tables_dir: str, as_of=AS_OF
     return averages.inflow_release_balance(_t(spark, tables_dir, "dam_readings"), _t(spark, tables_dir, "dams"), as_of)
 
 
+def utilisation_by_dated_capacity(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Per dam, mean share in use of the capacity in force on each reading's date, per horizon."""
+    return storage.dated_utilisation(
+        _t(spark, tables_dir, "dam_readings"), _t(spark, tables_dir, "capacity_changes"), as_of
+    )
+
+
+def system_storage_by_day(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Water stored in all dams together on each day of the longest horizon."""
+    return storage.system_storage(_t(spark, tables_dir, "dam_readings"), _t(spark, tables_dir, "dams"), as_of)
+
+
+def seasonal_storage_comparison(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Each dam's latest percentage full against the same calendar month of earlier years."""
+    return storage.seasonal_comparison(_t(spark, tables_dir, "dam_readings"), as_of)
+
+
+def dam_reading_gaps(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Per dam, the runs of days in the longest horizon without a reading."""
+    return storage.reading_gaps(_t(spark, tables_dir, "dam_readings"), _t(spark, tables_dir, "dams"), as_of)
+
+
 # ---------------------------------------------------------------- history
 
 

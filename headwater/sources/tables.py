@@ -77,7 +77,15 @@ DAM_ANALYSIS = T.StructType(
     + [T.StructField(c, T.DoubleType()) for c in AVERAGE_COLUMNS]
 )
 
+CAPACITY_CHANGES = T.StructType([
+    T.StructField("change_id", T.LongType()),
+    T.StructField("dam_id", T.StringType()),
+    T.StructField("valid_from", T.DateType()),
+    T.StructField("full_volume", T.DecimalType(18, 3)),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
+    "capacity_changes": CAPACITY_CHANGES,
     "dams": DAMS,
     "fetch_attempts": FETCH_ATTEMPTS,
     "landed_files": LANDED_FILES,

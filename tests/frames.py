@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("dams", "fetch_attempts", "landed_files", "snapshot_responses", "dam_readings", "dam_analysis")
+TABLES = ("dams", "fetch_attempts", "landed_files", "snapshot_responses", "dam_readings", "dam_analysis", "capacity_changes")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
