@@ -6,6 +6,8 @@ the text ``null``, so "missing" and "null" stay distinguishable.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ EMPTY_JSON_FORMS = ("{}", "[]", "null", "false", '""', "0")
 _END = "#end#"
 
 
+def once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, with ``value`` computed once per row however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def parse(text: Column) -> Column:
     """Text parsed as one JSON value (surrounding white space allowed); NULL if not JSON.
 
@@ -23,8 +30,8 @@ def parse(text: Column) -> Column:
     ``spark.sql.variant.allowDuplicateKeys`` is on.
     """
     enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
-    complete = F.try_variant_get(enclosed, "$[1]", "string") == _END
-    return F.when(complete, F.try_variant_get(enclosed, "$[0]", "variant"))
+    complete = lambda e: F.try_variant_get(e, "$[1]", "string") == _END
+    return once(enclosed, lambda e: F.when(complete(e), F.try_variant_get(e, "$[0]", "variant")))
 
 
 def is_empty_value(value: Column) -> Column:

@@ -115,7 +115,8 @@ def dam_horizon_sums(
         history = readings.where(F.col(spec.date) >= F.lit(since)).select(spec.key, spec.date, *spec.measures)
     else:
         history = current_history(readings, spec, since=since).select(spec.key, spec.date, *spec.measures)
-    sources = [readings] + ([catalog] if catalog is not None else [])
+    # Newer readings bring their dams along, so only older ones can add a dam.
+    sources = [readings.where(F.col(spec.date) < F.lit(since))] + ([catalog] if catalog is not None else [])
     rows = history.unionByName(_key_rows(spec, *sources))
     return rows.groupBy(spec.key).agg(*horizon_sum_aggregates(spec, as_of, cap_at_as_of))
 
@@ -274,7 +275,8 @@ def trailing_average_series(
     summed cumulatively over at most ``end - start + 1`` rows per dam, and expanded to each date.
     """
     start, end = as_date(start), as_date(end)
-    history = current_history(readings, spec, since=cutoff(start, spec.longest.days))
+    since = cutoff(start, spec.longest.days)
+    history = current_history(readings, spec, since=since)
     by = [spec.key] if per_dam else []
     events = history.select(*by, *spec.measures, F.explode(_series_events(history, spec, start, end)).alias("e")).where(
         F.col("e").isNotNull()

@@ -98,7 +98,7 @@ def corrected_dates(readings: DataFrame, spec: ReadingSpec = DEFAULT_SPEC) -> Da
     per (dam, date, tuple), per (dam, date), per dam.
     """
     keys = [spec.key, spec.date]
-    per_tuple = distinct_writes(readings, spec).groupBy(*keys, *spec.measures).agg(F.count("*").alias("n"))
+    per_tuple = distinct_writes(readings, spec, by_key=True).groupBy(*keys, *spec.measures).agg(F.count("*").alias("n"))
     per_date = (
         per_tuple.groupBy(*keys)
         .agg(F.count("*").alias("tuples"), F.sum("n").alias("writes"))

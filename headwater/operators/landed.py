@@ -96,11 +96,7 @@ def _any_resource(elements: Column, test) -> Column:
     return F.exists(elements, lambda e: F.exists(_dams_of(e), lambda d: F.exists(_resources_of(d), test)))
 
 
-def load_verdict(content: Column) -> Column:
-    """The first reason an object fails to load, or ``ok``."""
-    text = decoded_text(content)
-    parsed = J.parse(text)
-    elements = _array(parsed)
+def _reason(text: Column, parsed: Column, elements: Column) -> Column:
     return (
         F.when(text.isNull(), F.lit("not_utf8"))
         .when(parsed.isNull(), F.lit("not_json"))
@@ -113,22 +109,35 @@ def load_verdict(content: Column) -> Column:
     )
 
 
+def judged_objects(landed: DataFrame) -> DataFrame:
+    """Every landed write with its first failing ``reason`` and its parsed ``value``.
+
+    ``reason`` is ``ok`` and ``value`` is set for objects that load. Each object is decoded, parsed
+    and judged once.
+    """
+
+    def judged(text: Column) -> Column:
+        reason = lambda v: J.once(_array(v), lambda elements: _reason(text, v, elements))
+        kept = lambda v, r: F.struct(r.alias("reason"), F.when(r == "ok", v).alias("value"))
+        return J.once(J.parse(text), lambda v: J.once(reason(v), lambda r: kept(v, r)))
+
+    verdict = J.once(decoded_text(F.col("content")), judged).alias("verdict")
+    return landed.select(*OBJECT_KEY, verdict).select(*OBJECT_KEY, "verdict.reason", "verdict.value")
+
+
 def validate_objects(landed: DataFrame) -> DataFrame:
     """Every landed write with ``loads`` and the first failing ``reason`` (``ok`` when it loads)."""
-    judged = landed.select(*OBJECT_KEY, load_verdict(F.col("content")).alias("reason"))
-    return judged.select(*OBJECT_KEY, (F.col("reason") == "ok").alias("loads"), "reason")
+    return judged_objects(landed).select(*OBJECT_KEY, (F.col("reason") == "ok").alias("loads"), "reason")
 
 
-def object_writes(landed: DataFrame) -> DataFrame:
-    """Resource rows of the loadable objects, in write order.
+def object_writes(judged: DataFrame) -> DataFrame:
+    """Resource rows of the loadable ones among judged objects, in write order.
 
     Order columns: ``landed_at``, ``path`` (object order), ``position`` (response), ``dam_index``,
     ``resource_index``. ``dam_id`` is exact text; ``date`` is the parsed day (NULL when the
     resource's date is null); measures are the JSON numbers as DECIMAL(18,3).
     """
-    parsed = landed.select(*OBJECT_KEY, J.parse(decoded_text(F.col("content"))).alias("v"), "content").where(
-        load_verdict(F.col("content")) == "ok"
-    )
+    parsed = judged.select(*OBJECT_KEY, F.col("value").alias("v"))
     responses = parsed.select(*OBJECT_KEY, F.posexplode(_array(F.col("v"))).alias("position", "e"))
     dams = responses.select(
         *OBJECT_KEY, "position", F.posexplode(_dams_of(F.col("e"))).alias("dam_index", "d")
@@ -171,7 +180,7 @@ def parsed_responses(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
     responses = elements.select(
         *OBJECT_KEY,
         F.col("position").cast("int").alias("position"),
-        F.size(dams).cast("int").alias("dam_count"),
+        F.when(dams.isNotNull(), F.size(dams)).cast("int").alias("dam_count"),
         F.aggregate(F.filter(dams, J.is_object), F.lit(0), add_resources).cast("int").alias("resource_count"),
     )
     failed = parsed.where(_array(F.col("v")).isNull()).select(
@@ -197,21 +206,24 @@ def content_kinds(landed: DataFrame) -> DataFrame:
     ``chars`` counts code points of the decoded text (NULL for binary); ``top`` is the JSON type of
     a json object's value.
     """
-    latest = landed.groupBy("path").agg(F.max_by("content", "landed_at").alias("content"))
-    text = decoded_text(F.col("content"))
-    parsed = J.parse(text)
-    kind = (
-        F.when(F.octet_length("content") == 0, "empty")
-        .when(text.isNull(), "binary")
-        .when(parsed.isNotNull(), "json")
-        .otherwise("text")
-    )
-    return latest.select(
-        "path",
-        kind.alias("kind"),
-        F.char_length(text).cast("bigint").alias("chars"),
-        F.when(parsed.isNotNull(), J.json_type(parsed)).alias("top"),
-    )
+
+    def described(text: Column, parsed: Column) -> Column:
+        kind = (
+            F.when(F.octet_length("content") == 0, "empty")
+            .when(text.isNull(), "binary")
+            .when(parsed.isNotNull(), "json")
+            .otherwise("text")
+        )
+        return F.struct(
+            kind.alias("kind"),
+            F.char_length(text).cast("bigint").alias("chars"),
+            F.when(parsed.isNotNull(), J.json_type(parsed)).alias("top"),
+        )
+
+    by_text = lambda text: J.once(J.parse(text), lambda parsed: described(text, parsed))
+    # Contents are classified where they are read, so only their descriptions are shuffled.
+    kinds = landed.select("path", "landed_at", J.once(decoded_text(F.col("content")), by_text).alias("found"))
+    return kinds.groupBy("path").agg(F.max_by("found", "landed_at").alias("found")).select("path", "found.*")
 
 
 def typed_responses(landed: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from headwater.functions.dates import as_date
 from headwater.operators.averages import dam_horizon_sums, means_from_sums, reaggregate_sums
-from headwater.plans.store import KeyedSummaryTable
+from headwater.plans.store import KeyedSummaryTable, delete_own_folder, upsert_rows
 from headwater.sources.tables import AVERAGE_COLUMNS
 from headwater.spec import DEFAULT_SPEC
 
@@ -40,12 +40,14 @@ def stamped(frame: DataFrame) -> DataFrame:
     return frame.withColumn("computed_at", F.current_timestamp())
 
 
-def analyse(readings: DataFrame, catalog: DataFrame | None, as_of, tables: AnalysisTables) -> None:
+def analyse(readings: DataFrame, catalog: DataFrame | None, as_of, tables: AnalysisTables,
+            earlier: DataFrame | None = None) -> None:
     """Compute every dam's and the overall trailing averages as of ``as_of`` and upsert both.
 
     The history is resolved and aggregated once: the per-dam sums and counts (one row per dam)
     are staged, and both summaries derive from that stage, the overall row by re-aggregating
-    the per-dam sums. Nothing is published before the stage is complete.
+    the per-dam sums. Nothing is published before the stage is complete. ``earlier`` holds rows of
+    the same date from another table, which stay where no new row replaces them.
     """
     spark = readings.sparkSession
     stage = f"{tables.root}/_stage/{uuid.uuid4().hex}"
@@ -55,8 +57,11 @@ def analyse(readings: DataFrame, catalog: DataFrame | None, as_of, tables: Analy
     per_dam = stamped(sums.select("dam_id", analysis_date, *means_from_sums(DEFAULT_SPEC))).select(
         "dam_id", "analysis_date", "computed_at", *AVERAGE_COLUMNS
     )
+    if earlier is not None:
+        per_dam = upsert_rows(earlier, per_dam, ["dam_id", "analysis_date"])
     overall = stamped(
         sums.agg(*reaggregate_sums(DEFAULT_SPEC)).select(analysis_date, *means_from_sums(DEFAULT_SPEC))
     ).select("analysis_date", "computed_at", *AVERAGE_COLUMNS)
     tables.per_dam(spark).upsert(per_dam, partitions=[as_date(as_of)])
     tables.overall(spark).upsert(overall, partitions=[as_date(as_of)])
+    delete_own_folder(spark, stage)

@@ -6,28 +6,32 @@ its reason. The current-state table ``latest_data`` becomes the rows of the newe
 (an object whose responses carry no resources empties it). The history ``dam_resources`` is
 upserted on (dam_id, date) with the last write winning in object, response, dam and resource
 order; NULL measures overwrite. Reloading an object already applied changes nothing, because its
-writes carry the same order.
+writes carry the same order, and an object older than the published one never replaces the current
+state.
 
-Each step reads what an earlier step wrote: the resource rows are extracted once into a staged
-table, and the current state and the history are both derived from that stage.
+Each step reads what an earlier step wrote: objects are parsed and judged once into a staged table,
+and the current state and the history are both derived from it. The stage is removed at the end.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headwater.operators.landed import OBJECT_KEY, object_writes, validate_objects
-from headwater.plans.store import YearPartitionedHistory, publish_table
+from headwater.operators.landed import OBJECT_KEY, judged_objects, object_writes
+from headwater.plans.store import YearPartitionedHistory, delete_own_folder, path_exists, publish_table
 from headwater.sources.tables import DAM_READINGS
 from headwater.spec import MEASURES
 
 # Order of writes inside a load: object (landing time, path), then response, dam and resource.
 LOAD_ORDER = ("landed_at", "path", "position", "dam_index", "resource_index")
 LATEST_COLUMNS = ("dam_id", "dam_name", "date", *MEASURES)
+MARKER = "landed_at timestamp, path string"
+QUARANTINE = "path string, landed_at timestamp, reason string"
 
 
 @dataclass
@@ -44,6 +48,11 @@ class LoadTables:
     def latest_root(self) -> str:
         return f"{self.root}/latest_data"
 
+    @property
+    def marker_root(self) -> str:
+        """Names the object that the current state was taken from."""
+        return f"{self.root}/latest_marker"
+
     @property
     def quarantine_root(self) -> str:
         return f"{self.root}/quarantine"
@@ -56,47 +65,52 @@ class LoadTables:
         return YearPartitionedHistory(spark, self.history_root, order=LOAD_ORDER)
 
 
-def load_objects(landed: DataFrame, tables: LoadTables) -> dict:
-    """Load a set of landed objects onto the tables; returns counts of loaded and failed objects."""
-    spark = landed.sparkSession
-    verdicts = validate_objects(landed)
-    stage = f"{tables.stage_root}/{uuid.uuid4().hex}"
-    verdicts.write.mode("errorifexists").parquet(f"{stage}/verdicts")
-    verdicts = spark.read.parquet(f"{stage}/verdicts")
-    failed = verdicts.where(~F.col("loads"))
+def _add_to_quarantine(failed: DataFrame, tables: LoadTables) -> None:
+    """List failed objects that are not listed yet, so a repeated load lists nothing twice."""
+    spark = failed.sparkSession
+    if path_exists(spark, tables.quarantine_root):
+        listed = spark.read.schema(QUARANTINE).parquet(tables.quarantine_root)
+        failed = failed.join(listed, list(OBJECT_KEY), "left_anti")
     failed.write.mode("append").parquet(tables.quarantine_root)
 
-    object_writes(landed).write.mode("errorifexists").parquet(f"{stage}/writes")
-    writes = spark.read.parquet(f"{stage}/writes")
 
-    newest = verdicts.where("loads").agg(F.max(F.struct("landed_at", "path")).alias("o")).select("o.*")
-    loaded_any = newest.where(F.col("path").isNotNull()).count() > 0
-    if loaded_any:
-        latest = writes.join(newest, list(OBJECT_KEY), "left_semi").select(*LATEST_COLUMNS)
-        publish_table(latest, tables.latest_root, f"{tables.latest_root}_staging")
-        tables.history(spark).upsert(writes.select("dam_id", "date", *MEASURES, *LOAD_ORDER))
-    counts = verdicts.groupBy("loads").count().collect()
-    return {("loaded" if r["loads"] else "failed"): r["count"] for r in counts}
+def _published(spark: SparkSession, tables: LoadTables) -> tuple | None:
+    """Landing time and path of the object that the current state was taken from."""
+    if not path_exists(spark, tables.marker_root):
+        return None
+    row = spark.read.schema(MARKER).parquet(tables.marker_root).first()
+    return row and tuple(row)
 
 
-def load_batch_onto(stored_history: DataFrame, landed: DataFrame, tables: LoadTables) -> dict:
-    """Seed the history store with existing rows (ordered before any landed object), then load.
+def load_objects(landed: DataFrame, tables: LoadTables, after_load: Callable[[DataFrame], None] | None = None) -> dict:
+    """Load a set of landed objects onto the tables; returns counts of loaded and failed objects.
 
-    Stored rows get the smallest possible load order, so every landed write replaces them.
+    ``after_load`` receives the resource rows written, once the history and the current state are
+    up to date. It is not called if no object loads.
     """
     spark = landed.sparkSession
-    store = tables.history(spark)
-    if not store.exists():
-        seed = stored_history.select(
-            "dam_id", "date", *MEASURES,
-            F.lit(None).cast("timestamp").alias("landed_at"),
-            F.lit(None).cast("string").alias("path"),
-            F.lit(None).cast("int").alias("position"),
-            F.lit(None).cast("int").alias("dam_index"),
-            F.lit(None).cast("int").alias("resource_index"),
-        )
-        store.upsert(seed)
-    return load_objects(landed, tables)
+    stage = f"{tables.stage_root}/{uuid.uuid4().hex}"
+    judged_objects(landed).write.mode("errorifexists").parquet(f"{stage}/objects")
+    objects = spark.read.parquet(f"{stage}/objects")
+    loads = F.col("reason") == "ok"
+    _add_to_quarantine(objects.where(~loads).select("path", "landed_at", "reason"), tables)
+
+    newest = objects.where(loads).agg(F.max(F.struct("landed_at", "path")).alias("o")).select("o.*")
+    found = tuple(newest.first())
+    if found != (None, None):
+        object_writes(objects).write.mode("errorifexists").parquet(f"{stage}/writes")
+        writes = spark.read.parquet(f"{stage}/writes")
+        tables.history(spark).upsert(writes.select("dam_id", "date", *MEASURES, *LOAD_ORDER))
+        published = _published(spark, tables)
+        if published is None or found > published:
+            latest = writes.join(newest, list(OBJECT_KEY), "left_semi").select(*LATEST_COLUMNS)
+            publish_table(latest, tables.latest_root, f"{tables.latest_root}_staging")
+            publish_table(newest, tables.marker_root, f"{tables.marker_root}_staging")
+        if after_load is not None:
+            after_load(writes)
+    counts = objects.groupBy(loads.alias("loads")).count().collect()
+    delete_own_folder(spark, stage)
+    return {("loaded" if r["loads"] else "failed"): r["count"] for r in counts}
 
 
 def history_rows(tables: LoadTables, spark: SparkSession) -> DataFrame:

@@ -18,7 +18,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from headwater.spec import DEFAULT_SPEC, ReadingSpec
 
@@ -31,7 +30,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _delete_own_folder(spark: SparkSession, path: str) -> None:
+def has_partitions(spark: SparkSession, root: str, column: str) -> bool:
+    """Whether a partitioned table has data. A first write that was cut off leaves none."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and any(s.getPath().getName().startswith(f"{column}=") for s in fs.listStatus(hpath))
+
+
+def delete_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a staging folder this process created in the same call."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -51,28 +58,21 @@ def _clustered(frame: DataFrame, partition_cols: Sequence[str], cluster_by: Sequ
 
 
 def publish_partitions(merged: DataFrame, root: str, partition_col: str | Sequence[str], staging_root: str,
-                       cluster_by: Sequence[str] = (), reads_target: bool = True) -> None:
-    """Write ``merged`` to a fresh staging folder, then replace only its partitions under ``root``.
-
-    When ``merged`` does not read ``root`` (nothing stored was merged in), it is written to
-    ``root`` directly with the same dynamic partition overwrite.
-    """
+                       cluster_by: Sequence[str] = ()) -> None:
+    """Write ``merged`` to a fresh staging folder, then replace only its partitions under ``root``."""
     spark = merged.sparkSession
     parts = [partition_col] if isinstance(partition_col, str) else list(partition_col)
-    merged = _clustered(merged, parts, cluster_by)
-    if not reads_target:
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(root)
-        return
     staging = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
-    merged.write.mode("errorifexists").partitionBy(*parts).parquet(staging)
-    staged = spark.read.parquet(staging)
+    _clustered(merged, parts, cluster_by).write.mode("errorifexists").partitionBy(*parts).parquet(staging)
+    # The schema is given because a stage without rows has no files to take it from.
+    staged = spark.read.schema(merged.schema).parquet(staging)
     (
         staged.select(*merged.columns).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*parts)
         .parquet(root)
     )
-    _delete_own_folder(spark, staging)
+    delete_own_folder(spark, staging)
 
 
 def publish_table(frame: DataFrame, root: str, staging_root: str) -> None:
@@ -81,7 +81,7 @@ def publish_table(frame: DataFrame, root: str, staging_root: str) -> None:
     staging = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
     frame.write.mode("errorifexists").parquet(staging)
     spark.read.parquet(staging).select(*frame.columns).write.mode("overwrite").parquet(root)
-    _delete_own_folder(spark, staging)
+    delete_own_folder(spark, staging)
 
 
 class YearPartitionedHistory:
@@ -110,7 +110,7 @@ class YearPartitionedHistory:
         return [self.spec.key, self.spec.date, *self.spec.measures, *self.order]
 
     def exists(self) -> bool:
-        return path_exists(self.spark, self.root)
+        return has_partitions(self.spark, self.root, "year")
 
     def read(self) -> DataFrame:
         """All stored rows, with their ``year`` (and ``month`` when stored by month)."""
@@ -137,10 +137,8 @@ class YearPartitionedHistory:
         columns = [*self.columns, *self.PARTITIONS]
         incoming = self._with_partitions(self._last_writes(batch.select(*self.columns)))
         if not self.exists():
-            if batch.isEmpty():
-                return []
             publish_partitions(incoming.select(*columns), self.root, self.PARTITIONS, self.staging_root,
-                               cluster_by=[self.spec.key, self.spec.date], reads_target=False)
+                               cluster_by=[self.spec.key, self.spec.date])
             return None
         touched = [tuple(r) for r in
                    self._with_partitions(batch.select(self.spec.date)).select(*self.PARTITIONS).distinct().collect()]
@@ -159,10 +157,8 @@ class YearPartitionedHistory:
         return ordered if self.by_month else [p[0] for p in ordered]
 
 
-def upsert_rows(stored: DataFrame | None, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert_rows(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Stored rows whose key has no new row, plus every new row; new rows replace whole rows."""
-    if stored is None:
-        return new
     kept = stored.join(new.select(*keys).distinct(), list(keys), "left_anti")
     return kept.unionByName(new.select(*stored.columns))
 
@@ -182,7 +178,7 @@ class KeyedSummaryTable:
         self.staging_root = f"{self.root}_staging"
 
     def exists(self) -> bool:
-        return path_exists(self.spark, self.root)
+        return has_partitions(self.spark, self.root, self.partition_col)
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.root)
@@ -194,21 +190,9 @@ class KeyedSummaryTable:
         which saves computing ``new`` once just to find them.
         """
         part = self.partition_col
-        if not self.exists():
-            if new.isEmpty():
-                return
-            publish_partitions(new, self.root, part, self.staging_root,
-                               cluster_by=[k for k in self.keys if k != part], reads_target=False)
-            return
-        dates = list(partitions) if partitions is not None else [r[part] for r in new.select(part).distinct().collect()]
-        if not dates:
-            return
-        stored = None
+        merged = new
         if self.exists():
-            try:
-                stored = self.read().where(F.col(part).isin(dates)).select(*new.columns)
-            except AnalysisException:
-                stored = None
-        merged = upsert_rows(stored, new, self.keys)
-        publish_partitions(merged.select(*new.columns), self.root, part, self.staging_root,
-                           cluster_by=[k for k in self.keys if k != part], reads_target=stored is not None)
+            values = partitions if partitions is not None else [r[part] for r in new.select(part).distinct().collect()]
+            stored = self.read().where(F.col(part).isin(list(values))).select(*new.columns)
+            merged = upsert_rows(stored, new, self.keys).select(*new.columns)
+        publish_partitions(merged, self.root, part, self.staging_root, cluster_by=[k for k in self.keys if k != part])

@@ -260,16 +260,16 @@ def analyse_history(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFr
     """Analyse the history as of ``as_of`` and upsert into the stored per-dam analysis table.
 
     The stored table is ``dam_analysis`` read as its current rows (latest write per key). Only
-    the ``as_of`` partition changes: its stored rows are staged into the summary table, the new
-    rows are upserted over them (and the overall row into the overall table), and the result is
-    the untouched stored partitions plus the republished one.
+    the ``as_of`` partition changes: the new rows replace its stored ones, and the result is the
+    untouched stored partitions plus the republished one.
     """
     tables = analyse_plan.AnalysisTables(work_area(spark, "analysis"))
     columns = ["dam_id", "analysis_date", "computed_at", *AVERAGE_COLUMNS]
     stored = analysis_table.current_analysis(_t(spark, tables_dir, "dam_analysis")).select(*columns)
     same_day = F.col("analysis_date") == F.lit(as_of)
-    tables.per_dam(spark).upsert(stored.where(same_day))
-    analyse_plan.analyse(_t(spark, tables_dir, "dam_readings"), _t(spark, tables_dir, "dams"), as_of, tables)
+    analyse_plan.analyse(
+        _t(spark, tables_dir, "dam_readings"), _t(spark, tables_dir, "dams"), as_of, tables, stored.where(same_day)
+    )
     republished = tables.per_dam(spark).read().select(*columns)
     return stored.where(~same_day).unionByName(republished).select("dam_id", "analysis_date", *AVERAGE_COLUMNS)
 
@@ -444,10 +444,9 @@ def landed_object_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_snapshot_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Responses of every landed JSON array, with place and size; unparsed objects are reported."""
+    """Responses of every landed JSON array, with place and size; unparsed objects are quarantined."""
     responses, failed = landed.parsed_responses(_t(spark, tables_dir, "landed_files"))
-    for row in failed.groupBy("reason").count().collect():
-        log.warning("%s landed objects not parsed: %s", row["count"], row["reason"])
+    failed.write.mode("errorifexists").parquet(f"{work_area(spark, 'quarantine')}/unparsed_objects")
     return responses
 
 

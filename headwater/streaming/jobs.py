@@ -16,7 +16,6 @@ Two state patterns are used:
 from __future__ import annotations
 
 import dataclasses
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +31,7 @@ from headwater.spec import DEFAULT_SPEC, MEASURES, ReadingSpec
 # Buckets that spread keyed inventory rows over partitions, so an upsert rewrites only the
 # buckets a batch touches.
 INVENTORY_BUCKETS = 64
+SNAPSHOT_MARKER = "snapshot_id bigint"
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -169,7 +169,7 @@ def finish_dam_averages(store: YearPartitionedHistory, catalog: DataFrame | None
 
 @dataclasses.dataclass
 class ArrivalState:
-    """Tables of an arrival loader: the load tables plus the marker of the published state."""
+    """Tables of an arrival loader."""
 
     root: str
 
@@ -177,59 +177,16 @@ class ArrivalState:
     def load_tables(self) -> load_plan.LoadTables:
         return load_plan.LoadTables(self.root)
 
-    @property
-    def marker_root(self) -> str:
-        return f"{self.root}/latest_marker"
-
-
-def _published_marker(spark: SparkSession, state: ArrivalState):
-    if not path_exists(spark, state.marker_root):
-        return None
-    row = spark.read.parquet(state.marker_root).first()
-    return None if row is None else (row["landed_at"], row["path"])
-
-
-def load_arrivals_batch(batch: DataFrame, state: ArrivalState) -> DataFrame | None:
-    """Load one micro-batch of landed objects; returns the resource rows it wrote (None if none).
-
-    The history upsert is replay-safe through its load order. The current-state table is
-    replaced only when the batch's newest loaded object is newer than the published one, so
-    objects arriving out of landing order never roll the current state back.
-    """
-    spark = batch.sparkSession
-    tables = state.load_tables
-    stage = f"{tables.stage_root}/{uuid.uuid4().hex}"
-    verdicts = landed.validate_objects(batch)
-    verdicts.write.mode("errorifexists").parquet(f"{stage}/verdicts")
-    verdicts = spark.read.parquet(f"{stage}/verdicts")
-    verdicts.where(~F.col("loads")).write.mode("append").parquet(tables.quarantine_root)
-    landed.object_writes(batch).write.mode("errorifexists").parquet(f"{stage}/writes")
-    writes = spark.read.parquet(f"{stage}/writes")
-    loaded = verdicts.where("loads").select(*landed.OBJECT_KEY)
-    newest_frame = loaded.agg(F.max(F.struct("landed_at", "path")).alias("o")).select("o.*")
-    newest = newest_frame.first()
-    if newest is None or newest["path"] is None:
-        return None
-    tables.history(spark).upsert(writes.select("dam_id", "date", *MEASURES, *load_plan.LOAD_ORDER))
-    published = _published_marker(spark, state)
-    if published is None or (newest["landed_at"], newest["path"]) > published:
-        latest = writes.join(newest_frame, list(landed.OBJECT_KEY), "left_semi").select(*load_plan.LATEST_COLUMNS)
-        publish_table(latest, tables.latest_root, f"{tables.latest_root}_staging")
-        publish_table(newest_frame, state.marker_root, f"{state.marker_root}_staging")
-    return writes
-
 
 def stream_load_on_arrival(landed_stream: DataFrame, state: ArrivalState, checkpoint: str,
                            after_load=None, available_now: bool = True) -> StreamingQuery:
     """Load landed objects as they arrive; ``after_load(loaded_writes)`` runs after a load succeeded.
 
     ``after_load`` receives the history rows the batch wrote, only once both the current-state
-    replace and the history upsert are done.
+    replace and the history upsert are done. A batch that is repeated after a failure changes nothing.
     """
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        written = load_arrivals_batch(batch, state)
-        if after_load is not None and written is not None:
-            after_load(written)
+        load_plan.load_objects(batch, state.load_tables, after_load)
 
     return _start(landed_stream, handle, checkpoint, available_now=available_now)
 
@@ -307,11 +264,14 @@ class CurrentStateTables:
         return f"{self.root}/latest_marker"
 
 
-def publish_newest_sealed(spark: SparkSession, tables: CurrentStateTables, seal_all: bool = False) -> None:
-    """Publish the newest valid snapshot that is complete, if newer than the published one.
+def publish_newest_sealed(spark: SparkSession, tables: CurrentStateTables, seal_all: bool = False,
+                          touched: DataFrame | None = None) -> None:
+    """Publish the newest valid snapshot that is complete, unless it is published as it stands.
 
     A snapshot is complete once a later snapshot has started arriving (snapshots are collected
-    one after another), or when ``seal_all`` says the input is exhausted.
+    one after another), or when ``seal_all`` says that the input has ended. If more of a published
+    snapshot arrives after all, or makes it invalid, the choice is made anew, also in favour of an
+    older snapshot. ``touched`` holds the ids of snapshots that changed since the last call.
     """
     validity_table = tables.validity(spark)
     if not validity_table.exists():
@@ -322,16 +282,15 @@ def publish_newest_sealed(spark: SparkSession, tables: CurrentStateTables, seal_
     if not seal_all:
         sealed = sealed.where(F.col("snapshot_id") < F.lit(newest_seen))
     chosen = sealed.agg(F.max("snapshot_id")).first()[0]
-    if chosen is None:
-        return
-    published = spark.read.parquet(tables.marker_root).first()[0] if path_exists(spark, tables.marker_root) else None
-    if published is not None and chosen <= published:
+    marker = spark.read.schema(SNAPSHOT_MARKER).parquet(tables.marker_root) if path_exists(spark, tables.marker_root) else None
+    published = marker and marker.first()
+    changed = touched is not None and not touched.where(F.col("snapshot_id") == F.lit(chosen)).isEmpty()
+    if chosen == (published and published["snapshot_id"]) and not changed:
         return
     responses = tables.responses(spark).read().where(F.col("snapshot_id") == F.lit(chosen))
     rows = snapshots.current_state_rows(snapshots.flatten(responses))
     publish_table(rows, tables.latest_root, f"{tables.latest_root}_staging")
-    marker = spark.createDataFrame([(chosen,)], "snapshot_id bigint")
-    publish_table(marker, tables.marker_root, f"{tables.marker_root}_staging")
+    publish_table(spark.createDataFrame([(chosen,)], SNAPSHOT_MARKER), tables.marker_root, f"{tables.marker_root}_staging")
 
 
 def stream_current_state(responses: DataFrame, tables: CurrentStateTables, checkpoint: str,
@@ -349,7 +308,7 @@ def stream_current_state(responses: DataFrame, tables: CurrentStateTables, check
         touched = batch.select("snapshot_id").distinct()
         stored = response_table.read().join(touched, "snapshot_id", "left_semi")
         tables.validity(spark).upsert(snapshots.snapshot_validity(stored))
-        publish_newest_sealed(spark, tables)
+        publish_newest_sealed(spark, tables, touched=touched)
 
     return _start(responses, handle, checkpoint, available_now=available_now)
 

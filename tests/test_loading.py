@@ -152,7 +152,7 @@ def test_typed_responses_flatten_like_the_loader(spark, objects):
     # the empty dam object read as NULL dams and NULL resources, which is why loads are judged on
     # the raw objects instead.
     assert sorted(r["reason"] for r in snapshots.defects(typed).collect()) == ["null_dams", "null_resources"]
-    writes = landed.object_writes(loadable).count()
+    writes = landed.object_writes(landed.judged_objects(loadable)).count()
     assert writes == len(flat)
 
 
