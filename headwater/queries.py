@@ -14,12 +14,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headwater.operators import analysis_table, audit, averages, fetch, history, landed, snapshots, storage
+from headwater.operators import analysis_table, audit, averages, fetch, history, landed, outdated, reconcile, snapshots, storage
 from headwater.plans import analyse as analyse_plan
 from headwater.plans import collect as collect_plan
 from headwater.plans import exports
 from headwater.plans import load as load_plan
-from headwater.plans.store import KeyedSummaryTable, YearPartitionedHistory
+from headwater.plans.store import KeyedSummaryTable, YearPartitionedHistory, upsert_rows
 from headwater.session import work_area
 from headwater.sources.tables import AVERAGE_COLUMNS, read_table
 from headwater.spec import MEASURES
@@ -274,6 +274,22 @@ def analyse_history(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFr
     return stored.where(~same_day).unionByName(republished).select("dam_id", "analysis_date", *AVERAGE_COLUMNS)
 
 
+def refresh_outdated_analyses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recompute the stored analyses that readings loaded afterwards have outdated.
+
+    The new rows replace theirs in the per-dam analysis table; all others stay as they were.
+    """
+    root = work_area(spark, "refreshed_analysis")
+    analysis = _t(spark, tables_dir, "dam_analysis")
+    outdated.recomputed_analyses(analysis, _t(spark, tables_dir, "dam_readings")).write.parquet(f"{root}/outdated")
+    recomputed = spark.read.parquet(f"{root}/outdated")
+    columns = ["dam_id", "analysis_date", "computed_at", *AVERAGE_COLUMNS]
+    table = analyse_plan.AnalysisTables(root).per_dam(spark)
+    stored = analysis_table.current_analysis(analysis).select(*columns)
+    table.upsert(upsert_rows(stored, analyse_plan.stamped(recomputed).select(*columns), table.keys))
+    return recomputed
+
+
 # ---------------------------------------------------------------- snapshots
 
 
@@ -302,6 +318,16 @@ def snapshot_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.snapshot_contents(_t(spark, tables_dir, "snapshot_responses"))
 
 
+def reconcile_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per snapshot, whether the readings log holds exactly what was delivered; other keys are listed for repair."""
+    root = work_area(spark, "reconciliation")
+    responses = _t(spark, tables_dir, "snapshot_responses")
+    reconcile.compared_deliveries(responses, _t(spark, tables_dir, "dam_readings")).write.parquet(f"{root}/compared")
+    compared = spark.read.parquet(f"{root}/compared")
+    compared.where(F.col("outcome") != "equal").write.parquet(f"{root}/to_repair")
+    return reconcile.reconciliation(compared, responses)
+
+
 def name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dams whose name arrives in more than one spelling."""
     return snapshots.name_variants(_t(spark, tables_dir, "snapshot_responses"))
