@@ -115,8 +115,8 @@ def dam_horizon_sums(
         history = readings.where(F.col(spec.date) >= F.lit(since)).select(spec.key, spec.date, *spec.measures)
     else:
         history = current_history(readings, spec, since=since).select(spec.key, spec.date, *spec.measures)
-    # Newer readings bring their dams along, so only older ones can add a dam.
-    sources = [readings.where(F.col(spec.date) < F.lit(since))] + ([catalog] if catalog is not None else [])
+    # Newer readings bring their dams along, so only older and undated ones can add a dam.
+    sources = [readings.where((F.col(spec.date) < F.lit(since)) | F.col(spec.date).isNull())] + ([catalog] if catalog is not None else [])
     rows = history.unionByName(_key_rows(spec, *sources))
     return rows.groupBy(spec.key).agg(*horizon_sum_aggregates(spec, as_of, cap_at_as_of))
 

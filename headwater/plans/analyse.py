@@ -41,17 +41,18 @@ def stamped(frame: DataFrame) -> DataFrame:
 
 
 def analyse(readings: DataFrame, catalog: DataFrame | None, as_of, tables: AnalysisTables,
-            earlier: DataFrame | None = None) -> None:
+            earlier: DataFrame | None = None, resolved: bool = False) -> None:
     """Compute every dam's and the overall trailing averages as of ``as_of`` and upsert both.
 
     The history is resolved and aggregated once: the per-dam sums and counts (one row per dam)
     are staged, and both summaries derive from that stage, the overall row by re-aggregating
     the per-dam sums. Nothing is published before the stage is complete. ``earlier`` holds rows of
     the same date from another table, which stay where no new row replaces them.
+    ``resolved`` says that ``readings`` holds one row per dam and date already.
     """
     spark = readings.sparkSession
     stage = f"{tables.root}/_stage/{uuid.uuid4().hex}"
-    dam_horizon_sums(readings, DEFAULT_SPEC, as_of, catalog).write.mode("errorifexists").parquet(stage)
+    dam_horizon_sums(readings, DEFAULT_SPEC, as_of, catalog, resolved=resolved).write.mode("errorifexists").parquet(stage)
     sums = spark.read.parquet(stage)
     analysis_date = F.lit(as_date(as_of)).alias("analysis_date")
     per_dam = stamped(sums.select("dam_id", analysis_date, *means_from_sums(DEFAULT_SPEC))).select(

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from headwater.operators import analysis_table, audit, averages, fetch, history, landed, outdated, reconcile, snapshots, storage
 from headwater.plans import analyse as analyse_plan
 from headwater.plans import collect as collect_plan
+from headwater.plans import chain as chain_plan
 from headwater.plans import exports
 from headwater.plans import load as load_plan
 from headwater.plans.store import KeyedSummaryTable, YearPartitionedHistory, upsert_rows
 from headwater.session import work_area
-from headwater.sources.tables import AVERAGE_COLUMNS, read_table
+from headwater.sources.tables import AVERAGE_COLUMNS, DAM_ANALYSIS, read_table
 from headwater.spec import MEASURES
 from headwater.streaming import jobs as streaming
 
@@ -414,6 +415,15 @@ def collect_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outcome.snapshot
 
 
+def collect_load_analyse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collect, land, load and analyse every run in turn; returns the per-dam analysis table."""
+    attempts, catalog = _t(spark, tables_dir, "fetch_attempts"), _t(spark, tables_dir, "dams")
+    _, analyses = chain_plan.collect_load_analyse(attempts, catalog, work_area(spark, "chain"))
+    table = analyses.per_dam(spark)
+    stored = table.read() if table.exists() else spark.createDataFrame([], DAM_ANALYSIS)
+    return stored.select("dam_id", "analysis_date", *AVERAGE_COLUMNS)
+
+
 def write_snapshot_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each run's snapshot file and read the files back."""
     gathered = fetch.gather(fetch.fetch_log(_t(spark, tables_dir, "fetch_attempts")))
