@@ -8,6 +8,7 @@ a small labelled table, tells article text from the rest.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -159,6 +160,8 @@ def text_blocks(html: str | None) -> list[Block]:
     pieces: list[str] = []
     linked: list[str] = []
     opened: list[tuple[str, int, bool]] = []
+    # How many elements of each name are in ``opened``, so that stray end tags cost no search.
+    depth: Counter[str] = Counter()
     region, hidden, in_link, at = OUTSIDE, False, False, 0
 
     def close_block() -> None:
@@ -175,6 +178,15 @@ def text_blocks(html: str | None) -> list[Block]:
             if in_link:
                 linked.append(text)
 
+    def leave(name: str) -> None:
+        """Close the innermost open ``name`` and all that is open inside it."""
+        nonlocal region, hidden
+        while depth[name]:
+            last, region, hidden = opened.pop()
+            depth[last] -= 1
+            if last == name:
+                break
+
     while at < len(html):
         start = html.find("<", at)
         if start < 0:
@@ -203,16 +215,13 @@ def text_blocks(html: str | None) -> list[Block]:
         if name == "a":
             in_link = not closing
         if closing:
-            if any(name == x for x, _, _ in reversed(opened[-64:])):
-                while opened:
-                    last, region, hidden = opened.pop()
-                    if last == name:
-                        break
+            leave(name)
         elif name not in VOID_TAGS and not tag[3].endswith("/"):
             if name in ("p", "li") and opened and opened[-1][0] == name:
-                _, region, hidden = opened.pop()
+                leave(name)
             if name in BLOCK_TAGS or name in HIDDEN_TAGS or _NAMES.search(tag[3]):
                 opened.append((name, region, hidden))
+                depth[name] += 1
                 inner = _region(name, tag[3], region)
                 if inner != region:
                     close_block()

@@ -10,6 +10,7 @@ PAGE = """<html><head><title>t</title><script>var a = "</p>";</script></head><bo
 <main><article><header><h1>Title &amp; more</h1></header><p>First   para <b>bold</b> text.<br>next<p>Second
 <a href=q>link</a> one.<div class="ad">Buy this great product today</div><aside>Related</aside><form>Sign up</form>
 <p>Third.</article><section id="comments"><p>Nice article, I liked it very much.</section></main><footer>(c) us</footer>"""
+LINE = "A line of the article that is long enough to count as main text."
 
 
 @pytest.mark.parametrize(
@@ -20,6 +21,8 @@ PAGE = """<html><head><title>t</title><script>var a = "</p>";</script></head><bo
         ("", ""),
         ("<article><p>a < b &lt; c<!-- x", "a < b < c"),
         ("<article><p>" + "word " * 100_000, ("word " * 100_000).strip()),
+        ("<article><select>" + "<option>Land" * 200 + "</select><p>" + LINE, LINE),
+        ("<main><aside><table>" + "<tr><td>1" * 200 + "</aside><article><p>" + LINE, LINE),
     ],
 )
 def test_main_text(page, text):
