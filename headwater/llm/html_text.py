@@ -27,6 +27,8 @@ HIDDEN_TAGS = frozenset(
     "audio button canvas head iframe math noscript object option script select style svg template textarea title video".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# All that a head may hold. Anything else begins the body, as the end tag of a head may be left out.
+HEAD_TAGS = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 RAW_TAGS = frozenset(("script", "style", "textarea", "title"))
 ASIDE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 # Words in class, id and role that name a region beside the article.
@@ -173,6 +175,8 @@ def text_blocks(html: str | None) -> list[Block]:
         linked.clear()
 
     def take(text: str) -> None:
+        if opened and opened[-1][0] == "head" and text.strip():
+            leave("head")
         if text and not hidden:
             pieces.append(text)
             if in_link:
@@ -208,6 +212,8 @@ def text_blocks(html: str | None) -> list[Block]:
             continue
         at = tag.end()
         closing, name = tag[1], tag[2].lower()
+        if not closing and (name == "body" or (name not in HEAD_TAGS and opened and opened[-1][0] == "head")):
+            leave("head")
         if name in BLOCK_TAGS:
             close_block()
         elif name in ("br", "td", "th"):

@@ -21,6 +21,10 @@ LINE = "A line of the article that is long enough to count as main text."
         ("", ""),
         ("<article><p>a < b &lt; c<!-- x", "a < b < c"),
         ("<article><p>" + "word " * 100_000, ("word " * 100_000).strip()),
+        ("<head><title>t</title><body><article><p>" + LINE, LINE),
+        ("<head><title>t</title><meta name=a><style>b</style><p>" + LINE, LINE),
+        ("<head><title>t</title> <b>A</b>" + LINE[1:], LINE),
+        ("<head><title>t</title>\n" + LINE, LINE),
         ("<article><select>" + "<option>Land" * 200 + "</select><p>" + LINE, LINE),
         ("<main><aside><table>" + "<tr><td>1" * 200 + "</aside><article><p>" + LINE, LINE),
     ],
