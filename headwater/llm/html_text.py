@@ -38,10 +38,15 @@ ASIDE_NAMES = frozenset(
     "popup promo promoted related replies search share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar widget".split()
 )
+COMMENT_NAMES = frozenset("comment comments disqus replies".split())
+# First words of layout classes such as has-sidebar, which tell what a page has, not what an element is.
+LAYOUT_WORDS = frozenset("has no with without".split())
 OUTSIDE, ARTICLE, ASIDE = 0, 1, 2
+# Beside the article by a class or id alone. Such names are often those of a wrapper around it.
+NAMED_ASIDE, NAMED_COMMENTS = 3, 4
 
 _TAG = re.compile(r"""<(/?)([A-Za-z][^\s/>]*+)((?:[^"'>]|"[^"]*"|'[^']*')*+)>""")
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -144,15 +149,39 @@ def fit_tree(table: np.ndarray = LABELLED_BLOCKS, depth: int = 6) -> tuple | flo
     return best[1], best[2], fit_tree(table[below], depth - 1), fit_tree(table[~below], depth - 1)
 
 
-def _region(name: str, attributes: str, outer: int) -> int:
-    """The region that an element opens inside region ``outer``."""
-    named = {w.lower() for m in _NAMES.finditer(attributes) for w in _WORD.findall("".join(x or "" for x in m.groups()))}
-    if outer == ASIDE or (named & ASIDE_NAMES and name not in ("html", "body", "article", "main")):
+def _names(attributes: str) -> tuple[set[str], set[str]]:
+    """The words of an element's classes and id, and those of its role."""
+    named, roles = set(), set()
+    for match in _NAMES.finditer(attributes):
+        for value in (match[2] or match[3] or match[4] or "").split():
+            words = [w.lower() for w in _WORD.findall(value)]
+            if match[1].lower() == "role":
+                roles.update(words)
+            elif words and words[0] not in LAYOUT_WORDS:
+                named.update(words)
+    return named, roles
+
+
+def _region(name: str, attributes: str, outer: int, in_article: bool) -> int:
+    """The region that an element opens inside region ``outer``.
+
+    ``main`` and ``article`` end a region that only a class or id set. An ``article`` among comments
+    is a comment, and one inside another article is a teaser or a comment.
+    """
+    if outer == ASIDE:
         return ASIDE
-    if name in ("article", "main"):
+    if name == "main" or (name == "article" and outer != NAMED_COMMENTS):
         return ARTICLE
+    named, roles = _names(attributes)
+    free = name in ("html", "body", "article")
     # A header inside the article holds its title.
-    return ASIDE if name in ASIDE_TAGS and not (name == "header" and outer == ARTICLE) else outer
+    if (name in ASIDE_TAGS and not (name == "header" and outer == ARTICLE)) or (roles & ASIDE_NAMES and not free):
+        return ASIDE
+    if named & ASIDE_NAMES and not free:
+        if in_article:
+            return ASIDE
+        return NAMED_COMMENTS if named & COMMENT_NAMES or outer == NAMED_COMMENTS else NAMED_ASIDE
+    return outer
 
 
 def text_blocks(html: str | None) -> list[Block]:
@@ -170,7 +199,7 @@ def text_blocks(html: str | None) -> list[Block]:
         words = unescape("".join(pieces)).split()
         if words:
             density = len(unescape(" ".join(linked)).split()) / len(words)
-            blocks.append(Block(" ".join(words), len(words), min(density, 1.0), region))
+            blocks.append(Block(" ".join(words), len(words), min(density, 1.0), min(region, ASIDE)))
         pieces.clear()
         linked.clear()
 
@@ -228,7 +257,7 @@ def text_blocks(html: str | None) -> list[Block]:
             if name in BLOCK_TAGS or name in HIDDEN_TAGS or _NAMES.search(tag[3]):
                 opened.append((name, region, hidden))
                 depth[name] += 1
-                inner = _region(name, tag[3], region)
+                inner = _region(name, tag[3], region, depth["article"] > 0)
                 if inner != region:
                     close_block()
                 region, hidden = inner, hidden or name in HIDDEN_TAGS

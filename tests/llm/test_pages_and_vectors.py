@@ -25,6 +25,14 @@ LINE = "A line of the article that is long enough to count as main text."
         ("<head><title>t</title><meta name=a><style>b</style><p>" + LINE, LINE),
         ("<head><title>t</title> <b>A</b>" + LINE[1:], LINE),
         ("<head><title>t</title>\n" + LINE, LINE),
+        ("<div class='content has-sidebar'><article><p>" + LINE, LINE),
+        ("<div class=no-sidebar><p>" + LINE + "<p>" + LINE, LINE + "\n" + LINE),
+        ("<div id=page class='sidebar-right share'><div><main><p>" + LINE, LINE),
+        ("<div class=comments-open><main><p>" + LINE, LINE),
+        ("<div class=comments><article><p>" + LINE, ""),
+        ("<aside><article><p>" + LINE, ""),
+        ("<div role=complementary><article><p>" + LINE, ""),
+        ("<article><p>" + LINE + "<div class=related><article><p>" + LINE, LINE),
         ("<article><select>" + "<option>Land" * 200 + "</select><p>" + LINE, LINE),
         ("<main><aside><table>" + "<tr><td>1" * 200 + "</aside><article><p>" + LINE, LINE),
     ],
