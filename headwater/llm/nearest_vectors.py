@@ -34,7 +34,10 @@ def _usable(vector: Column) -> Column:
 
 
 def _tiles(vectors: DataFrame, side: str) -> DataFrame:
-    """Vectors packed into rows of up to about ``TILE_ROWS``: ``tile, width, ids, values``."""
+    """Vectors packed into rows of up to about ``TILE_ROWS``: ``tile, width, ids, values``.
+
+    Repeated rows are dropped. All rows of an id and width are in one tile.
+    """
     count = math.ceil(vectors.count() / TILE_ROWS)
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
@@ -44,7 +47,9 @@ def _tiles(vectors: DataFrame, side: str) -> DataFrame:
         return pd.DataFrame({"tile": [tile], "width": [values.shape[1]], "ids": [ids.tobytes()], "values": [values.tobytes()]})
 
     tile = F.pmod(F.xxhash64("id"), F.lit(max(count, 1)))
-    packed = vectors.withColumns({"tile": tile, "width": F.size("vector")}).groupBy("tile", "width")
+    # Dealt out first, so that dropping repeated rows and packing share one shuffle.
+    dealt = vectors.withColumns({"tile": tile, "width": F.size("vector")}).repartition("tile", "width")
+    packed = dealt.dropDuplicates(["tile", "width", "id", "vector"]).groupBy("tile", "width")
     schema = "tile long, width int, ids binary, values binary"
     return packed.applyInPandas(pack, schema).withColumnsRenamed({"ids": f"{side}_ids", "values": f"{side}_values", "tile": f"{side}_tile"})
 
@@ -61,7 +66,10 @@ def _rounded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
 def tile_nearest(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, candidates: np.ndarray, k: int
 ) -> tuple[np.ndarray, ...]:
-    """The ``k`` best candidates of one tile for each query: query ids, candidate ids, products."""
+    """The ``k`` best candidates of one tile for each query: query ids, candidate ids, products.
+
+    An id with several vectors counts once, with its highest product.
+    """
     small_q, scale_q, norm_q, error_q = _rounded(queries)
     small_c, scale_c, norm_c, error_c = _rounded(candidates)
     # Products of up to 1,000 8-bit pairs are exact in single precision, longer ones in double.
@@ -71,13 +79,30 @@ def tile_nearest(
     bound += 1e-12 * (norm_q + error_q)[:, None] * (norm_c + error_c)
     other = query_ids[:, None] != ids
     low = np.where(other, product - bound, -np.inf)
-    least = np.partition(low, len(ids) - k, axis=1)[:, len(ids) - k] if len(ids) > k else np.full(len(low), -np.inf)
+    order = np.argsort(ids, kind="stable")
+    firsts = np.flatnonzero(np.diff(ids[order], prepend=ids[order[:1]] - 1))
+    if len(firsts) < len(ids):
+        low = np.maximum.reduceat(low[:, order], firsts, axis=1)
+    count = low.shape[1]
+    least = np.partition(low, count - k, axis=1)[:, count - k] if count > k else np.full(len(low), -np.inf)
     rows, columns = np.nonzero(other & (product + bound >= least[:, None]))
     exact = np.empty(len(rows))
     for at in range(0, len(rows), _PAIRS_AT_ONCE):
         some = slice(at, at + _PAIRS_AT_ONCE)
         exact[some] = (queries[rows[some]] * candidates[columns[some]]).sum(axis=1)
-    return _best(query_ids[rows], ids[columns], exact, k)
+    found = query_ids[rows], ids[columns], exact
+    if len(firsts) < len(ids) or len(np.unique(query_ids)) < len(query_ids):
+        found = _highest_of_each_pair(*found)
+    return _best(*found, k)
+
+
+def _highest_of_each_pair(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each pair of query and candidate once, with its highest score."""
+    order = np.lexsort((-scores, ids, query_ids))
+    queries, others = query_ids[order], ids[order]
+    first = np.ones(len(order), bool)
+    first[1:] = (queries[1:] != queries[:-1]) | (others[1:] != others[:-1])
+    return query_ids[order[first]], ids[order[first]], scores[order[first]]
 
 
 def _best(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
@@ -93,7 +118,9 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = NEAREST, key: st
 
     Keys are whole numbers. Nearest first, ties to the smaller key, all candidates if there are
     fewer than ``k``. Vectors that are null, zero, or hold null or non-finite components take no
-    part; nor do candidates of another length than the query's, or rows with a null key.
+    part; nor do candidates of another length than the query's, or rows with a null key. Repeated
+    rows count once. If a key has several vectors, the score of two keys is the highest product of
+    any of their vectors.
     """
     checkpoint_root(queries.sparkSession)
     clean = lambda rows: rows.where(_usable(F.col(vector)) & F.col(key).isNotNull()).select(
@@ -120,8 +147,8 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = NEAREST, key: st
             yield pd.DataFrame(dict(zip(names, best)))
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """One heap at a time: rows arrive sorted by query."""
-        query, heap = None, []
+        """One heap at a time: rows arrive sorted by query, each query's best scores first."""
+        query, heap, seen = None, [], set()
 
         def ranked() -> pd.DataFrame:
             best = sorted(heap, reverse=True)
@@ -135,8 +162,10 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = NEAREST, key: st
                 if own != query:
                     if heap:
                         done.append(ranked())
-                    query, heap = own, []
-                if (score, -vec) not in heap:
+                    query, heap, seen = own, [], set()
+                # Vectors of other widths may have given the same key again, with a lower score.
+                if vec not in seen:
+                    seen.add(vec)
                     (heapq.heappush if len(heap) < k else heapq.heappushpop)(heap, (score, -vec))
             if done:
                 yield pd.concat(done)
@@ -146,7 +175,7 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = NEAREST, key: st
     dealt = asked.join(offered, "width").repartition(F.col("query_tile"), F.col("own_tile") % LANES)
     pairs = dealt.sortWithinPartitions("query_tile", "width")
     found = pairs.mapInPandas(multiply, "query_id long, vec_id long, score double")
-    by_query = found.repartition("query_id").sortWithinPartitions("query_id")
+    by_query = found.repartition("query_id").sortWithinPartitions("query_id", F.desc("score"))
     return by_query.mapInPandas(merge, "query_id long, rank int, vec_id long, score double")
 
 

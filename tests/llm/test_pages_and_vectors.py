@@ -70,3 +70,21 @@ def test_nearest_equals_brute_force(spark, monkeypatch):
     got = nearest_vectors.search_every_twentieth(vectors).collect()
     assert {(r["query_id"], r["rank"], r["vec_id"]) for r in got} == want
     assert nearest_vectors.search_every_twentieth(vectors.limit(0)).count() == 0
+
+
+def test_repeated_keys_take_one_place_each(spark):
+    values = np.random.default_rng(4).normal(size=(90, 8)).round(3)
+    rows = [(k % 60, v.tolist()) for k, v in enumerate(values)] + [(k, [1.0 + k, 2.0]) for k in range(0, 50)]
+    best = {}
+    for query, a in rows:
+        for other, b in rows:
+            if query % 20 == 0 and query != other and len(a) == len(b):
+                score = float((np.array(a) * np.array(b)).sum())
+                best[query, other] = max(score, best.get((query, other), score))
+    want = set()
+    for query in (0, 20, 40):
+        order = sorted((-score, other) for (own, other), score in best.items() if own == query)[:20]
+        want |= {(query, rank, other) for rank, (_, other) in enumerate(order, 1)}
+    vectors = spark.createDataFrame(rows * 4, "vec_id long, embedding array<double>")
+    got = nearest_vectors.search_every_twentieth(vectors).collect()
+    assert len(got) == 60 and {(r["query_id"], r["rank"], r["vec_id"]) for r in got} == want
