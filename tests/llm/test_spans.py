@@ -64,6 +64,25 @@ def test_entropy_finds_random_tokens_and_spares_harmless_ones(spark):
     assert [r["n_entropy"] for r in secrets_report(rows).orderBy("doc_id").collect()] == [1, 0, 0]
 
 
+def test_entropy_by_characters_and_length(spark):
+    # All keys are made up for the test.
+    texts = {
+        "x q7m2zk9x4vw8r3tn6yb1hd5c end": 1,
+        "JBSWY3DPEHPK3PXPQ4ZTN7RA": 1,
+        "k9x2mq7vz4tw8r3n": 1,
+        "Zk39fQp2LmX7vB1nR8": 1,
+        "key-k9x2mq7vz4tw8r3n": 1,
+        "sample_key=Zk39fQp2LmX7vB1nR8tYw5Ds": 1,
+        "sample_key=q7m2zk9x4vw8r3tn6yb1hd5c==": 1,
+        "key=sample-Zk39fQp2LmX7vB1nR8tYw5Ds": 0,
+        "id=123e4567-e89b-12d3-a456-426614174000": 0,
+        "sha256=9b0b3c6a43eb78aa99cbd7049c572391524f37a8": 0,
+        "4080250821787625 internationalization2023 a-page-about-2023-and-more": 0,
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r["text"]: r["n_entropy"] for r in secrets_report(rows, "text").collect()} == texts
+
+
 def test_trusted_labels_find_other_identifiers(spark):
     texts = [f"contact: user{k}@example.com" for k in range(9)] + ["contact: QX-77120-B", "order: QX-99999-B"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
