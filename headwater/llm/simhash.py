@@ -236,10 +236,14 @@ def near_duplicate_report(documents: DataFrame, key: str = "doc_id", text: str =
 def drop_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of each component of near duplicates: the one with the smallest key.
 
-    A row that repeats a kept row stays too, and so does every row with a null key.
+    Of rows that share this key one stays. A row with a null key stays only if its component has no
+    other keys, and then it is the only one.
     """
-    marked = near_duplicates(documents, key, text).where(F.col(key) != F.col("component_id"))
-    copies = marked.select(F.col(key).alias("copy_key"), F.col("text_hash").alias("copy_hash"))
-    rows = documents.select(F.struct("*").alias("row"))
-    same = (F.col("row")[key] == F.col("copy_key")) & (F.xxhash64(F.col("row")[text]) == F.col("copy_hash"))
-    return rows.join(copies, same, "left_anti").select("row.*")
+    checkpoint_root(documents.sparkSession)
+    # The checkpoint fixes the numbers, which tell rows apart that are equal in all columns.
+    number = F.monotonically_increasing_id().alias("number")
+    rows = documents.select(F.struct("*").alias("row"), number).checkpoint()
+    place = F.struct(F.col("row")[key].isNull().alias("no_key"), F.col("row")[key].alias("key"), "number")
+    marked = near_duplicates(rows.select(place.alias("place"), F.col("row")[text].alias("text")), "place", "text")
+    copies = marked.where(F.col("place")["number"] != F.col("component_id")["number"]).select("place.number")
+    return rows.join(copies, "number", "left_anti").select("row.*")

@@ -30,6 +30,17 @@ def test_near_duplicates_link_all_close_fingerprints(odd_documents, no_documents
     assert simhash.drop_near_duplicates(no_documents).count() == 0
 
 
+def test_one_document_of_each_group_stays(spark, odd_documents):
+    component = {}
+    for row in simhash.near_duplicates(odd_documents).collect():
+        component.setdefault(row["component_id"], []).append(row["doc_id"])
+    kept = simhash.drop_near_duplicates(odd_documents)
+    assert kept.columns == odd_documents.columns
+    assert sorted((r["doc_id"] for r in kept.collect()), key=str) == sorted(component, key=str)
+    nameless = spark.createDataFrame([(None, "one two three four")] * 5, "doc_id long, text string")
+    assert simhash.drop_near_duplicates(nameless).count() == 1
+
+
 def test_close_fingerprints_are_found_at_every_distance(spark):
     start = 0x0123456789ABCDEF
     prints = {start, *(start ^ (1 << k) ^ (7 << 3 * k) for k in range(20)), *(start ^ (5 << k) for k in range(60))}
