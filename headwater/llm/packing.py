@@ -5,8 +5,8 @@ from the tightest one that is long enough to the next until one has no conflict.
 carries a bitmap of its duplicate clusters, of which it takes one document each, and one of its
 sources, of which it takes a few documents each.
 
-Documents are dealt by hash into groups of bounded size that are packed on their own, so a large
-source or cluster is spread over all tasks.
+Documents are dealt by row number into groups of bounded size that are packed on their own, so a
+large source or cluster is spread over all tasks, even if its rows are all equal.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from headwater.session import checkpoint_root
+
 SEQUENCE_WORDS = 4096
 PER_SOURCE = 4
 GROUP_DOCUMENTS = 8192
@@ -71,11 +73,17 @@ def pack_documents(
     sources are one source. A document without words has one row with a null ``sequence``.
     """
     words = F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\s+"), ""))
+    checkpoint_root(documents.sparkSession)
+    # The checkpoint fixes the numbers.
     rows = documents.select(
-        F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), F.col(source).alias("source"), words.alias("words")
-    )
-    groups = max(1, math.ceil(documents.count() / GROUP_DOCUMENTS))
-    dealt = F.pmod(F.xxhash64("key", "text_hash"), F.lit(groups)).alias("part")
+        F.col(key).alias("key"),
+        F.xxhash64(text).alias("text_hash"),
+        F.col(source).alias("source"),
+        words.alias("words"),
+        F.monotonically_increasing_id().alias("number"),
+    ).checkpoint()
+    groups = max(1, math.ceil(rows.count() / GROUP_DOCUMENTS))
+    dealt = F.pmod(F.xxhash64("number"), F.lit(groups)).alias("part")
     starts = F.explode(F.sequence(F.lit(0), F.greatest(F.col("words") - 1, F.lit(0)), F.lit(capacity)))
     pieces = rows.select(dealt, "*", starts.alias("first_word"))
     n_words = F.least(F.col("words") - F.col("first_word"), F.lit(capacity)).alias("n_words")

@@ -89,6 +89,13 @@ def test_packing_places_every_word_once_without_conflicts(odd_documents, no_docu
     assert packing.pack_documents(no_documents).count() == 0
 
 
+def test_repeated_documents_are_packed_in_groups_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_DOCUMENTS", 50)
+    rows = spark.range(1000).selectExpr("1L AS doc_id", "'one two three' AS text", "'a' AS source")
+    packed = packing.pack_documents(rows).groupBy(F.substring_index("sequence", "-", 1)).count().collect()
+    assert sum(r["count"] for r in packed) == 1000 and max(r["count"] for r in packed) < 100
+
+
 def test_languages_are_told_apart_and_texts_without_letters_rejected(spark, no_documents):
     texts = {"en": "the house and the garden with a thing", "de": "das haus und der garten mit einem ding für dich"}
     rows = [(k, " ".join(sorted(t.split(), key=lambda w: hash((w[0], k)))), n, 0) for n, t in texts.items() for k in range(30)]
