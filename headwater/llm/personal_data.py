@@ -5,7 +5,9 @@ Four kinds have fixed forms. ``labelled`` finds identifiers of other forms by bo
 1. Every ``label: value`` in the corpus whose value looks like an identifier links a label (the
    lexical pattern) with a value (the instance). Values of a fixed form are the seeds.
 2. A label is trusted by the mean score of its different values. A seed scores 1; any other value
-   scores the mean trust of the other labels it occurs under. This repeats for some rounds.
+   scores the mean trust of the other labels it occurs under. It also needs support: enough
+   different values that are seeds or occur under another trusted label. This repeats for some
+   rounds, so trust spreads from label to label.
 3. Under labels trusted enough, all identifier-like values are personal data.
 
 Only SQL functions are used. Texts are read once; what goes through joins are labels and values.
@@ -91,20 +93,27 @@ def _labelled_values(text: Column) -> Column:
 def _trusted_labels(pairs: DataFrame) -> DataFrame:
     """Labels whose values are mostly personal data, from rows of ``label, value, seed``."""
     edges = pairs.groupBy("label", "value").agg(F.max("seed").alias("seed")).checkpoint()
-    seeds = edges.groupBy("label").agg(F.sum(F.col("seed").cast("int")).alias("seeds"), F.count("*").alias("values"))
-    trust = seeds.select("label", "seeds", (F.col("seeds") / F.col("values")).alias("trust")).checkpoint()
+    trusted = (F.col("trust") >= LEAST_TRUST) & (F.col("support") >= LEAST_SEEDS)
+    first = edges.groupBy("label").agg(
+        F.avg(F.col("seed").cast("double")).alias("trust"), F.sum(F.col("seed").cast("int")).alias("support")
+    )
+    labels = first.select("label", "trust", trusted.cast("int").alias("trusted")).checkpoint()
     for _ in range(ROUNDS - 1):
-        scored = edges.join(trust, "label")
-        instances = scored.groupBy("value").agg(F.sum("trust").alias("all_trust"), F.count("*").alias("labels"))
+        scored = edges.join(labels, "label")
+        instances = scored.groupBy("value").agg(
+            F.sum("trust").alias("all_trust"), F.sum("trusted").alias("all_trusted"), F.count("*").alias("labels")
+        )
         elsewhere = (F.col("all_trust") - F.col("trust")) / F.greatest(F.col("labels") - 1, F.lit(1))
         score = F.when(F.col("seed"), 1.0).otherwise(elsewhere)
-        trust = (
+        supports = F.col("seed") | (F.col("all_trusted") > F.col("trusted"))
+        labels = (
             scored.join(instances, "value")
             .groupBy("label")
-            .agg(F.max("seeds").alias("seeds"), F.avg(score).alias("trust"))
+            .agg(F.avg(score).alias("trust"), F.sum(supports.cast("int")).alias("support"))
+            .select("label", "trust", trusted.cast("int").alias("trusted"))
             .checkpoint()
         )
-    return trust.where((F.col("trust") >= LEAST_TRUST) & (F.col("seeds") >= LEAST_SEEDS)).select("label")
+    return labels.where("trusted = 1").select("label")
 
 
 def find_personal_data(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

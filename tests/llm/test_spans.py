@@ -90,6 +90,17 @@ def test_trusted_labels_find_other_identifiers(spark):
     assert found[9] == "labelled:9:19" and found[10] == ""
 
 
+def test_trust_spreads_to_labels_without_values_of_fixed_form(spark):
+    # People and numbers are made up for the test.
+    texts = [f"contact: user{k}@example.com" for k in range(9)]
+    texts += [f"{label}: QX-7712{k}-B" for label in ("contact", "passport") for k in range(3)]
+    texts += ["passport: QX-88888-C", "contact: ZZ-10001-A", "order: ZZ-10001-A", "order: ZZ-10002-A"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {texts[r["doc_id"]]: r["n_labelled"] for r in personal_data_report(rows).collect()}
+    assert found["passport: QX-77120-B"] == found["passport: QX-88888-C"] == 1
+    assert found["order: ZZ-10001-A"] == found["order: ZZ-10002-A"] == 0
+
+
 def test_redaction_keeps_rows_and_columns(spark, odd_documents, no_documents):
     assert redact_personal_data(odd_documents).exceptAll(odd_documents).count() == 0
     assert redact_personal_data(odd_documents).count() == odd_documents.count()
