@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from headwater.llm import (
+    balanced_packing,
     decontamination,
     html_text,
     language_id,
+    middle_filling,
     nearest_vectors,
     packing,
     personal_data,
@@ -78,3 +80,17 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decontamination.overlap_report(
         _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
     )
+
+
+def middle_filling_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document cut and rearranged to train filling in the middle."""
+    return middle_filling.middle_filling_report(_table(spark, tables_dir, "documents"))
+
+
+def balanced_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's tokens under ``word_bpe_49k.json``, packed into sequences of about equal cost.
+
+    The tokenizer's folder defaults to the one that the environment variable ``TOKENIZER_DIR`` names.
+    """
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return balanced_packing.packed_tokens_report(_table(spark, tables_dir, "documents"), tokenizer_file)
