@@ -12,21 +12,25 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from headwater.llm.batches import small_blocks
+
 SEQUENCE_TOKENS = 4096
 # The length at which attention costs a document as much as all other work on its tokens.
 EVEN_COST_TOKENS = 24_576
 # Tokens that are packed together, four bytes each in memory.
-WINDOW_TOKENS = 1 << 22
-KNOWN_CHUNKS = 1 << 20
+WINDOW_TOKENS = 1 << 21
+# Encoded chunks that a worker remembers before it starts anew.
+KNOWN_CHUNKS = 1 << 19
 
 
 class ChunkEncoder:
@@ -52,6 +56,12 @@ class ChunkEncoder:
         return [b"".join(map(self.known.__getitem__, own)) for own in chunks]
 
 
+@lru_cache(1)
+def _encoder(vocabulary: Broadcast) -> ChunkEncoder:
+    """One encoder per Python worker, so that chunks known from one task serve later ones."""
+    return ChunkEncoder(vocabulary.value)
+
+
 def balance(lengths: list[int], capacity: int = SEQUENCE_TOKENS) -> list[tuple[int, int, int, int, int]]:
     """Pieces ``(document, start, length, sequence, offset)`` that place every token of ``lengths`` once."""
     full, rest = divmod(sum(lengths), capacity)
@@ -102,7 +112,7 @@ def pack_tokens(documents: DataFrame, tokenizer_file: str, key: str = "doc_id",
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(vocabulary.value)
+        encoder = _encoder(vocabulary)
         next_id = TaskContext.get().partitionId() << 33
 
         def packed(keys: list[pa.Array], texts: list[bytes]) -> pa.RecordBatch:
@@ -116,7 +126,7 @@ def pack_tokens(documents: DataFrame, tokenizer_file: str, key: str = "doc_id",
             return pa.record_batch(columns, ["key", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
         keys, texts, held = [], [], 0
-        for batch in batches:
+        for batch in small_blocks(batches):
             encoded = [ids + end for ids in encoder.encode(batch.column(1).to_pylist())]
             first = 0
             for row, ids in enumerate(encoded, 1):

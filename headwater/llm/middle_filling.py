@@ -1,6 +1,6 @@
 """Fill-in-the-middle examples: each text is cut twice and its parts are put in another order.
 
-A cut falls on a unit boundary: of characters, words or lines. The UTF-8 bytes of a whole batch of texts
+A cut falls on a unit boundary: of characters, words or lines. The UTF-8 bytes of a block of texts
 are put into character classes, and a wavelet matrix counts each class before any place. Counts of
 the classes that begin a unit add up to boundary counts, and bisection on these finds every cut.
 """
@@ -14,12 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from headwater.llm.batches import small_blocks
+
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
 PLAIN_PERCENT = 10
 SUFFIX_FIRST_PERCENT = 20
 
 # Classes of bytes: the rest of a character, and characters by what begins with them.
-CONTINUED, INNER, WORD, LINE, LINE_AND_WORD = range(5)
+CONTINUED, INNER, WORD, LINE, LINE_AND_WORD = np.arange(5, dtype=np.uint8)
 BEGINNINGS = {"character": (INNER, WORD, LINE, LINE_AND_WORD), "word": (WORD, LINE_AND_WORD), "line": (LINE, LINE_AND_WORD)}
 
 
@@ -55,7 +57,7 @@ def byte_classes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     begins_line[starts] = after_white[starts] = True
     begins_word = after_white & ~white
     classes = np.where(begins_line, np.where(begins_word, LINE_AND_WORD, LINE), np.where(begins_word, WORD, INNER))
-    return np.where((data & 0xC0) == 0x80, CONTINUED, classes).astype(np.uint8)
+    return np.where((data & 0xC0) == 0x80, CONTINUED, classes)
 
 
 def cut_places(data: np.ndarray, edges: np.ndarray, draws: np.ndarray, unit: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,7 +82,7 @@ def cut_places(data: np.ndarray, edges: np.ndarray, draws: np.ndarray, unit: str
 
 def _rearranged(batches: Iterator[pa.RecordBatch], unit: str) -> Iterator[pa.RecordBatch]:
     p, s, m = (mark.encode() for mark in (PREFIX, SUFFIX, MIDDLE))
-    for batch in batches:
+    for batch in small_blocks(batches):
         texts = batch.column("text").cast(pa.large_string())
         edges = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
         raw = texts.buffers()[2]
