@@ -30,7 +30,7 @@ EVEN_COST_TOKENS = 24_576
 # Tokens that are packed together, four bytes each in memory.
 WINDOW_TOKENS = 1 << 21
 # Encoded chunks that a worker remembers before it starts anew.
-KNOWN_CHUNKS = 1 << 19
+KNOWN_CHUNKS = 1 << 20
 
 
 class ChunkEncoder:
@@ -50,9 +50,13 @@ class ChunkEncoder:
         chunks = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > KNOWN_CHUNKS:
             self.known.clear()
-        new = list(set().union(*chunks).difference(self.known))
-        for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        new = set().union(*chunks).difference(self.known)
+        # A comma or full stop after letters and digits is a token of its own.
+        stopped = {chunk for chunk in new if chunk[-1:] in (",", ".") and chunk[:-1].isalnum()}
+        whole = list((new - stopped | {chunk[:-1] for chunk in stopped} | {",", "."}).difference(self.known))
+        for chunk, found in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
             self.known[chunk] = np.array(found.ids, "<u4").tobytes()
+        self.known |= {chunk: self.known[chunk[:-1]] + self.known[chunk[-1]] for chunk in stopped}
         return [b"".join(map(self.known.__getitem__, own)) for own in chunks]
 
 
