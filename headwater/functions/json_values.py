@@ -34,6 +34,17 @@ def parse(text: Column) -> Column:
     return once(enclosed, lambda e: F.when(complete(e), F.try_variant_get(e, "$[0]", "variant")))
 
 
+def elements(text: Column) -> Column:
+    """The elements of a JSON array as ``array<variant>``; NULL if the text is anything else.
+
+    Elements are parsed one by one, so the size of a single value does not bound the array.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    enclosed = F.from_json(F.concat(F.lit("["), text, F.lit(f',["{_END}"]]')), "array<array<variant>>", strict)
+    complete = lambda e: (F.size(e) == 2) & (F.try_variant_get(F.get(F.get(e, F.lit(1)), F.lit(0)), "$", "string") == _END)
+    return once(enclosed, lambda e: F.when(complete(e), F.get(e, F.lit(0))))
+
+
 def is_empty_value(value: Column) -> Column:
     """True for an empty/false JSON value: ``{}``, ``[]``, ``null``, ``false``, ``""`` or a zero.
 

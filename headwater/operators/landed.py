@@ -1,9 +1,9 @@
 """Landed snapshot objects: inventory, content kinds, parsing and whole-object validation.
 
 A landed object is the raw bytes a collector wrote: normally a UTF-8 JSON array of API responses.
-Every check here is a per-row expression over Spark's VARIANT (parsed once per object) with
-higher-order functions, so judging an object needs no explode and no shuffle; only loadable
-objects are exploded into resource rows.
+An object is taken apart into one row per response, parsed as Spark's VARIANT, before anything else is
+done with it. Each response is judged where it is parsed, and an object's verdict is the least of its
+responses' verdicts, so only small verdicts are shuffled and no row holds a whole object's values.
 
 An object loads only if every part of it is sound. The first failing rule gives the reason:
 
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from headwater.functions import json_values as J
 from headwater.functions.dates import strict_iso_date
-from headwater.sources.tables import MEASURE_TYPE, RESPONSE
+from headwater.sources.tables import MEASURE_TYPE
 from headwater.spec import MEASURES
 
 OBJECT_KEY = ("path", "landed_at")
@@ -88,59 +88,88 @@ def _bad_resource_date(r: Column) -> Column:
     return ~F.is_variant_null(date) & strict_iso_date(as_text).isNull()
 
 
-def _any_dam(elements: Column, test) -> Column:
-    return F.exists(elements, lambda e: F.exists(_dams_of(e), test))
+def _any_dam(element: Column, test) -> Column:
+    return F.exists(_dams_of(element), test)
 
 
-def _any_resource(elements: Column, test) -> Column:
-    return F.exists(elements, lambda e: F.exists(_dams_of(e), lambda d: F.exists(_resources_of(d), test)))
+def _any_resource(element: Column, test) -> Column:
+    return F.exists(_dams_of(element), lambda d: F.exists(_resources_of(d), test))
 
 
-def _reason(text: Column, parsed: Column, elements: Column) -> Column:
+# Reasons in the order in which they are reported.
+REASONS = ("not_utf8", "not_json", "not_array", "empty_array", "bad_element", "missing_key", "bad_date", "ok")
+
+
+def _rank(reason: str) -> Column:
+    return F.lit(REASONS.index(reason))
+
+
+def judged_response(response: Column) -> Column:
+    """The place in ``REASONS`` of the first rule that one element of an object fails."""
     return (
-        F.when(text.isNull(), F.lit("not_utf8"))
-        .when(parsed.isNull(), F.lit("not_json"))
-        .when(elements.isNull(), F.lit("not_array"))
-        .when(F.size(elements) == 0, F.lit("empty_array"))
-        .when(F.exists(elements, _bad_element), F.lit("bad_element"))
-        .when(_any_dam(elements, _dam_missing_key), F.lit("missing_key"))
-        .when(_any_resource(elements, _bad_resource_date), F.lit("bad_date"))
-        .otherwise(F.lit("ok"))
+        F.when(_bad_element(response), _rank("bad_element"))
+        .when(_any_dam(response, _dam_missing_key), _rank("missing_key"))
+        .when(_any_resource(response, _bad_resource_date), _rank("bad_date"))
+        .otherwise(_rank("ok"))
     )
 
 
-def judged_objects(landed: DataFrame) -> DataFrame:
-    """Every landed write with its first failing ``reason`` and its parsed ``value``.
+def _unopened(text: Column) -> Column:
+    """The place in ``REASONS`` of the rule that a text without any responses fails."""
+    return (
+        F.when(text.isNull(), _rank("not_utf8"))
+        .when(text.rlike(r"\A[ \t\n\r]*\[[ \t\n\r]*\][ \t\n\r]*\z"), _rank("empty_array"))
+        .when(J.parse(text).isNull(), _rank("not_json"))
+        .otherwise(_rank("not_array"))
+    )
 
-    ``reason`` is ``ok`` and ``value`` is set for objects that load. Each object is decoded, parsed
-    and judged once.
+
+def _opened(text: Column) -> Column:
+    """The elements of an object to judge, or one entry that says why there are none."""
+    entry = lambda rank, response: F.struct(rank.alias("rank"), response.alias("response"))
+    none = F.array(entry(_unopened(text), F.lit(None).cast("variant")))
+    each = lambda found: F.transform(found, lambda e: entry(_rank("ok"), e))
+    return J.once(J.elements(text), lambda found: F.when(F.size(found) > 0, each(found)).otherwise(none))
+
+
+def object_responses(landed: DataFrame) -> DataFrame:
+    """One row per response of every landed write: ``position, response, rank``.
+
+    ``rank`` is the response's verdict. A write that holds no responses has one row, without position.
+    Only the entries leave the step that parses, so an object is never copied into another row.
     """
+    entries = F.posexplode(J.once(decoded_text(F.col("content")), _opened)).alias("position", "entry")
+    rows = landed.select(*OBJECT_KEY, entries)
+    opened = F.col("entry.rank") == _rank("ok")
+    return rows.select(
+        *OBJECT_KEY,
+        F.when(opened, F.col("position")).alias("position"),
+        F.col("entry.response").alias("response"),
+        F.when(opened, judged_response(F.col("entry.response"))).otherwise(F.col("entry.rank")).alias("rank"),
+    )
 
-    def judged(text: Column) -> Column:
-        reason = lambda v: J.once(_array(v), lambda elements: _reason(text, v, elements))
-        kept = lambda v, r: F.struct(r.alias("reason"), F.when(r == "ok", v).alias("value"))
-        return J.once(J.parse(text), lambda v: J.once(reason(v), lambda r: kept(v, r)))
 
-    verdict = J.once(decoded_text(F.col("content")), judged).alias("verdict")
-    return landed.select(*OBJECT_KEY, verdict).select(*OBJECT_KEY, "verdict.reason", "verdict.value")
+def verdicts(responses: DataFrame) -> DataFrame:
+    """Every write with ``loads`` and the first failing ``reason`` (``ok`` when it loads)."""
+    least = responses.groupBy(*OBJECT_KEY).agg(F.min("rank").alias("rank"))
+    reason = F.element_at(F.array(*map(F.lit, REASONS)), F.col("rank") + 1)
+    return least.select(*OBJECT_KEY, (F.col("rank") == _rank("ok")).alias("loads"), reason.alias("reason"))
 
 
 def validate_objects(landed: DataFrame) -> DataFrame:
-    """Every landed write with ``loads`` and the first failing ``reason`` (``ok`` when it loads)."""
-    return judged_objects(landed).select(*OBJECT_KEY, (F.col("reason") == "ok").alias("loads"), "reason")
+    """The verdict on every landed write."""
+    return verdicts(object_responses(landed))
 
 
-def object_writes(judged: DataFrame) -> DataFrame:
-    """Resource rows of the loadable ones among judged objects, in write order.
+def object_writes(responses: DataFrame) -> DataFrame:
+    """Resource rows of the responses of loadable objects, in write order.
 
     Order columns: ``landed_at``, ``path`` (object order), ``position`` (response), ``dam_index``,
     ``resource_index``. ``dam_id`` is exact text; ``date`` is the parsed day (NULL when the
     resource's date is null); measures are the JSON numbers as DECIMAL(18,3).
     """
-    parsed = judged.select(*OBJECT_KEY, F.col("value").alias("v"))
-    responses = parsed.select(*OBJECT_KEY, F.posexplode(_array(F.col("v"))).alias("position", "e"))
     dams = responses.select(
-        *OBJECT_KEY, "position", F.posexplode(_dams_of(F.col("e"))).alias("dam_index", "d")
+        *OBJECT_KEY, "position", F.posexplode(_dams_of(F.col("response"))).alias("dam_index", "d")
     )
     resources = dams.select(
         *OBJECT_KEY, "position", "dam_index",
@@ -168,26 +197,20 @@ def parsed_responses(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
     lengths over object dams). Second frame: (path, landed_at, reason) for writes that could not
     be parsed, reason ``not_utf8``, ``not_json`` or ``not_array``.
     """
-    text = decoded_text(F.col("content"))
-    parsed = landed.select(*OBJECT_KEY, text.alias("text"), J.parse(text).alias("v"))
-    arrays = parsed.where(_array(F.col("v")).isNotNull())
-    elements = arrays.select(*OBJECT_KEY, F.posexplode(_array(F.col("v"))).alias("position", "e"))
-    dams = _array(F.col("e"), "$.dams")
+    rows = object_responses(landed)
+    dams = _array(F.col("response"), "$.dams")
 
     def add_resources(acc: Column, d: Column) -> Column:
         return acc + F.coalesce(F.size(_array(d, "$.resources")), F.lit(0))
 
-    responses = elements.select(
+    responses = rows.where("position IS NOT NULL").select(
         *OBJECT_KEY,
         F.col("position").cast("int").alias("position"),
         F.when(dams.isNotNull(), F.size(dams)).cast("int").alias("dam_count"),
         F.aggregate(F.filter(dams, J.is_object), F.lit(0), add_resources).cast("int").alias("resource_count"),
     )
-    failed = parsed.where(_array(F.col("v")).isNull()).select(
-        *OBJECT_KEY,
-        F.when(F.col("text").isNull(), "not_utf8").when(F.col("v").isNull(), "not_json").otherwise("not_array").alias("reason"),
-    )
-    return responses, failed
+    unopened = F.col("rank") < _rank("empty_array")
+    return responses, verdicts(rows.where(F.col("position").isNull() & unopened)).drop("loads")
 
 
 def inventory(landed: DataFrame) -> DataFrame:
@@ -207,40 +230,17 @@ def content_kinds(landed: DataFrame) -> DataFrame:
     a json object's value.
     """
 
-    def described(text: Column, parsed: Column) -> Column:
+    def described(text: Column, top: Column) -> Column:
         kind = (
             F.when(F.octet_length("content") == 0, "empty")
             .when(text.isNull(), "binary")
-            .when(parsed.isNotNull(), "json")
+            .when(top.isNotNull(), "json")
             .otherwise("text")
         )
-        return F.struct(
-            kind.alias("kind"),
-            F.char_length(text).cast("bigint").alias("chars"),
-            F.when(parsed.isNotNull(), J.json_type(parsed)).alias("top"),
-        )
+        return F.struct(kind.alias("kind"), F.char_length(text).cast("bigint").alias("chars"), top.alias("top"))
 
-    by_text = lambda text: J.once(J.parse(text), lambda parsed: described(text, parsed))
+    top = lambda text: F.when(J.elements(text).isNotNull(), "array").otherwise(J.once(J.parse(text), J.json_type))
+    by_text = lambda text: J.once(top(text), lambda found: described(text, found))
     # Contents are classified where they are read, so only their descriptions are shuffled.
     kinds = landed.select("path", "landed_at", J.once(decoded_text(F.col("content")), by_text).alias("found"))
     return kinds.groupBy("path").agg(F.max_by("found", "landed_at").alias("found")).select("path", "found.*")
-
-
-def typed_responses(landed: DataFrame) -> DataFrame:
-    """Responses of every UTF-8 JSON-array object in the parsed-snapshot layout.
-
-    One row per array element: ``snapshot_id`` is the landing instant in microseconds (objects
-    land one snapshot at a time), ``position`` the element index, ``received_at`` the landing
-    time and ``response`` the element cast to the declared response struct (missing or
-    mistyped fields become NULL), so the snapshot operators apply to raw landed files. Typing
-    loses the difference between a missing key and a null one; ``validate_objects`` keeps it
-    and is what decides whether an object loads.
-    """
-    text = decoded_text(F.col("content"))
-    elements = landed.select("landed_at", F.posexplode(_array(J.parse(text))).alias("position", "e"))
-    return elements.select(
-        F.unix_micros("landed_at").alias("snapshot_id"),
-        F.col("position").cast("int").alias("position"),
-        F.col("landed_at").alias("received_at"),
-        F.try_variant_get("e", "$", RESPONSE.simpleString()).alias("response"),
-    )

@@ -9,8 +9,9 @@ order; NULL measures overwrite. Reloading an object already applied changes noth
 writes carry the same order, and an object older than the published one never replaces the current
 state.
 
-Each step reads what an earlier step wrote: objects are parsed and judged once into a staged table,
-and the current state and the history are both derived from it. The stage is removed at the end.
+Each step reads what an earlier step wrote: objects are taken apart, parsed and judged once into a staged
+table of responses, and the current state and the history are both derived from it. The stage is removed
+at the end.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headwater.operators.landed import OBJECT_KEY, judged_objects, object_writes
+from headwater.operators.landed import OBJECT_KEY, object_responses, object_writes, verdicts
 from headwater.plans.store import YearPartitionedHistory, delete_own_folder, path_exists, publish_table
 from headwater.sources.tables import DAM_READINGS
 from headwater.spec import MEASURES
@@ -88,17 +89,24 @@ def load_objects(landed: DataFrame, tables: LoadTables, after_load: Callable[[Da
     ``after_load`` receives the resource rows written, once the history and the current state are
     up to date. It is not called if no object loads.
     """
-    spark = landed.sparkSession
+    return load_responses(object_responses(landed), tables, after_load)
+
+
+def load_responses(responses: DataFrame, tables: LoadTables, after_load: Callable[[DataFrame], None] | None = None) -> dict:
+    """Load objects that are taken apart into judged responses, as ``object_responses`` does."""
+    spark = responses.sparkSession
     stage = f"{tables.stage_root}/{uuid.uuid4().hex}"
-    judged_objects(landed).write.mode("errorifexists").parquet(f"{stage}/objects")
+    responses.write.mode("errorifexists").parquet(f"{stage}/responses")
+    staged = spark.read.schema(responses.schema).parquet(f"{stage}/responses")
+    verdicts(staged).write.mode("errorifexists").parquet(f"{stage}/objects")
     objects = spark.read.parquet(f"{stage}/objects")
-    loads = F.col("reason") == "ok"
-    _add_to_quarantine(objects.where(~loads).select("path", "landed_at", "reason"), tables)
+    _add_to_quarantine(objects.where(~F.col("loads")).select("path", "landed_at", "reason"), tables)
 
-    newest = objects.where(loads).agg(F.max(F.struct("landed_at", "path")).alias("o")).select("o.*")
+    newest = objects.where("loads").agg(F.max(F.struct("landed_at", "path")).alias("o")).select("o.*")
     found = tuple(newest.first())
     if found != (None, None):
-        object_writes(objects).write.mode("errorifexists").parquet(f"{stage}/writes")
+        loadable = staged.join(objects.where("loads"), list(OBJECT_KEY), "left_semi")
+        object_writes(loadable).write.mode("errorifexists").parquet(f"{stage}/writes")
         writes = spark.read.parquet(f"{stage}/writes")
         tables.history(spark).upsert(writes.select("dam_id", "date", *MEASURES, *LOAD_ORDER))
         published = _published(spark, tables)
@@ -108,7 +116,7 @@ def load_objects(landed: DataFrame, tables: LoadTables, after_load: Callable[[Da
             publish_table(newest, tables.marker_root, f"{tables.marker_root}_staging")
         if after_load is not None:
             after_load(writes)
-    counts = objects.groupBy(loads.alias("loads")).count().collect()
+    counts = objects.groupBy("loads").count().collect()
     delete_own_folder(spark, stage)
     return {("loaded" if r["loads"] else "failed"): r["count"] for r in counts}
 

@@ -5,6 +5,7 @@ import json
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from headwater.operators import landed, snapshots
 from headwater.plans import load as load_plan
@@ -142,18 +143,24 @@ def test_defects_are_listed_one_per_problem(spark):
     assert got == {(0, None, "null_dam_id"), (0, 1, "null_resource"), (1, None, "null_resources")}
 
 
-def test_typed_responses_flatten_like_the_loader(spark, objects):
+def test_writes_of_loadable_objects_keep_their_places(objects):
     loadable = objects.where("path IN ('good.json', 'emptying.json', 'empty_dam.json')")
-    typed = landed.typed_responses(loadable)
-    flat = snapshots.flatten(typed).select("dam_id", "date", "storage_volume").collect()
-    assert sorted((r["dam_id"], r["date"], r["storage_volume"]) for r in flat) == [
-        ("001", "2024-11-19", 100.5), ("001", "2024-11-20", 101.5)]
-    # A typed struct cannot tell a missing key from a null one: the element without "dams" and
-    # the empty dam object read as NULL dams and NULL resources, which is why loads are judged on
-    # the raw objects instead.
-    assert sorted(r["reason"] for r in snapshots.defects(typed).collect()) == ["null_dams", "null_resources"]
-    writes = landed.object_writes(landed.judged_objects(loadable)).count()
-    assert writes == len(flat)
+    writes = landed.object_writes(landed.object_responses(loadable)).collect()
+    places = sorted((r["dam_id"], str(r["date"]), r["position"], r["dam_index"], r["resource_index"], r["storage_volume"]) for r in writes)
+    assert places == [("001", "2024-11-19", 0, 0, 0, Decimal("100.500")), ("001", "2024-11-20", 0, 0, 1, Decimal("101.500"))]
+
+
+def test_an_array_may_be_larger_than_any_one_json_value(spark):
+    """160 MB of made-up responses, beyond what one parsed value may hold."""
+    one = json.dumps({"dams": [{"dam_id": "9", "dam_name": "N" * 100_000, "resources": []}]})
+    last = json.dumps(GOOD[0])
+    content = F.concat(F.lit("["), F.repeat(F.lit(one + ","), 1600), F.lit(last), F.col("ending")).cast("binary")
+    endings = spark.createDataFrame([("whole.json", "]"), ("trailing.json", "] x")], "path string, ending string")
+    large = endings.select("path", F.lit(dt.datetime(2024, 11, 20)).alias("landed_at"), content.alias("content"))
+    tables = load_plan.LoadTables(work_area(spark, "test_large"))
+    assert load_plan.load_objects(large, tables) == {"loaded": 1, "failed": 1}
+    assert load_plan.history_rows(tables, spark).count() == 2
+    assert spark.read.parquet(tables.quarantine_root).first()["reason"] == "not_json"
 
 
 def test_history_store_by_month_rewrites_only_touched_months(spark):
