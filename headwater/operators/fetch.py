@@ -119,11 +119,6 @@ def gather(log: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_text(gathered: DataFrame) -> DataFrame:
-    """Per run, the snapshot file text: a JSON array of its bodies, each unchanged."""
-    return gathered.select("run_id", F.concat(F.lit("["), F.array_join("bodies", ","), F.lit("]")).alias("value"))
-
-
 def sleep_budget(attempts: DataFrame) -> DataFrame:
     """Per run, the waiting the retry rules impose, in total and for its slowest dam.
 

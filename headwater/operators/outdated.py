@@ -1,7 +1,6 @@
-"""Stored analyses that readings loaded afterwards have outdated, and their values today.
+"""Stored analyses against the readings: those that later loads have outdated, and what each one knew.
 
-A dam has at most one history row and one analysis per day, so the work per dam is bounded by the
-calendar, however often its readings were written.
+Neither compares every analysis with every reading of its dam; see ``dominance``.
 """
 
 from __future__ import annotations
@@ -9,10 +8,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from headwater.operators.history import last_write_per_key
+from headwater.operators.analysis_table import ANALYSIS_KEY, current_analysis
+from headwater.operators.dominance import sums_since
+from headwater.operators.history import distinct_writes, last_write_per_key
+from headwater.sources.tables import AVERAGE_COLUMNS
 from headwater.spec import DEFAULT_SPEC, MEASURES
 
-ANALYSIS_KEY = ("dam_id", "analysis_date")
+
+def _stored(analysis: DataFrame) -> DataFrame:
+    """Every (dam_id, analysis_date) with its latest ``computed_at``."""
+    return analysis.groupBy(*ANALYSIS_KEY).agg(F.max("computed_at").alias("computed_at"))
 
 
 def outdated_analyses(analysis: DataFrame, history: DataFrame) -> DataFrame:
@@ -20,15 +25,17 @@ def outdated_analyses(analysis: DataFrame, history: DataFrame) -> DataFrame:
 
     ``history`` is the current history with ``loaded_at``. The day of analysis is the last that counts.
     """
-    stored = analysis.groupBy(*ANALYSIS_KEY).agg(F.max("computed_at").alias("computed_at"))
-    loaded = history.select(F.col("dam_id").alias("dam"), "date", "loaded_at")
-    first = F.date_sub("analysis_date", DEFAULT_SPEC.longest.days)
-    late = (
-        (F.col("dam_id") == F.col("dam"))
-        & (F.col("loaded_at") > F.col("computed_at"))
-        & F.col("date").between(first, F.col("analysis_date"))
-    )
-    return stored.join(loaded, late).groupBy(*ANALYSIS_KEY).agg(F.count("*").alias("late_readings"))
+    # Times are counted backwards, so "known by" becomes "loaded after".
+    loaded = history.select("dam_id", "date", (-F.unix_micros("loaded_at")).alias("at"), F.lit(1).alias("late"))
+    edges = {"from": F.date_sub("analysis_date", DEFAULT_SPEC.longest.days), "after": F.date_add("analysis_date", 1)}
+    questions = _stored(analysis).select(
+        "dam_id", "analysis_date", (-F.unix_micros("computed_at") - 1).alias("at"),
+        F.explode(F.array(*[F.struct(F.lit(name).alias("edge"), day.alias("since")) for name, day in edges.items()])).alias("e"),
+    ).select("dam_id", F.struct("analysis_date", "e.edge").alias("question"), "e.since", "at")
+    counts = sums_since(loaded, questions, ["late"])
+    late = F.sum(F.when(F.col("question.edge") == "from", F.col("late")).otherwise(-F.col("late"))).alias("late_readings")
+    per_analysis = counts.groupBy("dam_id", F.col("question.analysis_date").alias("analysis_date")).agg(late)
+    return per_analysis.where("late_readings > 0")
 
 
 def averages_on_own_dates(history: DataFrame, analyses: DataFrame) -> DataFrame:
@@ -72,3 +79,64 @@ def recomputed_analyses(analysis: DataFrame, readings: DataFrame) -> DataFrame:
     history = last_write_per_key(readings, carry=["loaded_at"])
     outdated = outdated_analyses(analysis, history)
     return outdated.join(averages_on_own_dates(history, outdated), list(ANALYSIS_KEY))
+
+
+def known_readings(readings: DataFrame) -> DataFrame:
+    """What every write added to the history when it was loaded, and took from it when it was replaced.
+
+    A write holds its date from its own load until the first load of a write that comes after it in write
+    order. One that was replaced before it was loaded never counts. ``at`` is in microseconds.
+    """
+    order = [F.desc(c) for c in DEFAULT_SPEC.write_order]
+    later = Window.partitionBy("dam_id", "date").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    writes = distinct_writes(readings, by_key=True).select(
+        "dam_id", "date", *MEASURES, F.unix_micros("loaded_at").alias("start"), F.unix_micros(F.min("loaded_at").over(later)).alias("end")
+    )
+    moments = F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("sign")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("sign")))
+    changes = writes.where("end IS NULL OR start < end").select("dam_id", "date", *MEASURES, F.explode(moments).alias("m"))
+    return changes.where("m.at IS NOT NULL").select(
+        "dam_id", "date", "m.at",
+        F.col("m.sign").alias("readings"),
+        *[(F.col(m) * F.col("m.sign")).alias(f"sum_{m}") for m in MEASURES],
+        *[F.when(F.col(m).isNotNull(), F.col("m.sign")).alias(f"n_{m}") for m in MEASURES],
+    )
+
+
+def analyses_as_known(analysis: DataFrame, readings: DataFrame) -> DataFrame:
+    """Every stored analysis recomputed from the readings that had been loaded when it was made.
+
+    ``readings`` counts the dates known inside the longest horizon. Later-dated readings count, as they do
+    in a daily analysis. An analysis without known readings keeps its row.
+    """
+    stored = _stored(analysis)
+    known = known_readings(readings.join(stored.select("dam_id").distinct(), "dam_id", "left_semi"))
+    horizons = [
+        F.struct(F.lit(h.name).alias("horizon"), F.date_sub("analysis_date", h.days).alias("since")) for h in DEFAULT_SPEC.horizons
+    ]
+    questions = stored.select(*ANALYSIS_KEY, "computed_at", F.explode(F.array(*horizons)).alias("h")).select(
+        "dam_id", F.struct("analysis_date", "computed_at", "h.horizon").alias("question"), "h.since",
+        F.unix_micros("computed_at").alias("at"),
+    )
+    values = ["readings", *[f"{kind}_{m}" for m in MEASURES for kind in ("sum", "n")]]
+    sums = sums_since(known, questions, values)
+    at = lambda horizon, value: F.max(F.when(F.col("question.horizon") == horizon, F.col(value)))
+    means = [
+        F.try_divide(at(h.name, f"sum_{m}").cast("double"), at(h.name, f"n_{m}")).alias(f"avg_{m}_{h.name}")
+        for m in MEASURES
+        for h in DEFAULT_SPEC.horizons
+    ]
+    count = F.coalesce(at(DEFAULT_SPEC.longest.name, "readings"), F.lit(0)).cast("bigint").alias("readings")
+    when = [F.col(f"question.{c}").alias(c) for c in ("analysis_date", "computed_at")]
+    return sums.groupBy("dam_id", *when).agg(count, *means)
+
+
+def differing_averages(analysis: DataFrame, recomputed: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """``dam_id, analysis_date, average, stored, recomputed`` for every stored average that differs."""
+    entries = F.array(*[F.struct(F.lit(c).alias("average"), F.col(c).alias("value")) for c in AVERAGE_COLUMNS])
+    unfold = lambda frame, name: frame.select(*ANALYSIS_KEY, F.explode(entries).alias("e")).select(
+        *ANALYSIS_KEY, "e.average", F.col("e.value").alias(name)
+    )
+    both = unfold(current_analysis(analysis), "stored").join(unfold(recomputed, "recomputed"), [*ANALYSIS_KEY, "average"])
+    stored, found = F.col("stored"), F.col("recomputed")
+    close = F.abs(stored - found) <= tolerance * F.greatest(F.abs(stored), F.abs(found), F.lit(1.0))
+    return both.where(~F.coalesce(close, stored.isNull() & found.isNull()))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headwater.functions.dates import utc_day
-from headwater.operators.fetch import gather
+from headwater.operators.fetch import snapshot_members
 from headwater.plans.analyse import AnalysisTables, analyse
 from headwater.plans.collect import write_fetch_log, write_snapshot_files
 from headwater.plans.load import LoadTables, history_rows, load_objects
@@ -41,9 +41,7 @@ def collect_load_analyse(attempts: DataFrame, catalog: DataFrame, root: str) ->
         return loads, analyses
 
     log = write_fetch_log(attempts.join(runs, "run_id", "left_semi"), root)
-    gathered = runs.select("run_id").join(gather(log), "run_id", "left")
-    bodies = F.coalesce("bodies", F.array().cast("array<string>")).alias("bodies")
-    files = spark.read.text(write_snapshot_files(gathered.select("run_id", bodies), root), wholetext=True)
+    files = spark.read.text(write_snapshot_files(snapshot_members(log), root, runs), wholetext=True)
     for run in pending:
         snapshot = files.where(F.col("run_id") == run["run_id"]).select(
             F.format_string("run_id=%020d", F.col("run_id").cast("bigint")).alias("path"),

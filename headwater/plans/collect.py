@@ -5,8 +5,8 @@ snapshot, its file and the completeness report are all read from that written lo
 tasks or later actions never call the API or re-derive outcomes again.
 
 Each run's snapshot is written as one JSON array file under a folder unique to this write and
-that run (``.../run_id=<id>/``): the array holds the successful bodies, unchanged, in fetch order.
-No earlier snapshot file is ever overwritten.
+that run (``.../run_id=<id>/``): the array holds the successful bodies, unchanged, in fetch order. A file
+is written row by row, so no row ever holds a whole run. No earlier snapshot file is ever overwritten.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headwater.functions import json_values
-from headwater.operators.fetch import completeness, fetch_log, gather, null_catalog_keys, snapshot_members, snapshot_text
+from headwater.operators.fetch import completeness, fetch_log, null_catalog_keys, snapshot_members
 from headwater.sources.api import fetch_latest
 
 log = logging.getLogger(__name__)
@@ -40,22 +40,36 @@ def write_fetch_log(attempts: DataFrame, root: str, keep_body: bool = True) -> D
     return attempts.sparkSession.read.parquet(path)
 
 
-def write_snapshot_files(gathered: DataFrame, root: str) -> str:
+def write_arrays(elements: DataFrame, arrays: DataFrame, name: str, path: str) -> None:
+    """Write one file with one JSON array for each row of ``arrays``, in folders ``{name}=<value>``.
+
+    ``elements`` has ``name, position, body``: the JSON texts that the arrays hold, in order. Each file is
+    written by one task, which passes its rows on one at a time.
+    """
+    edge = lambda at, text: arrays.select(name, F.lit(at).cast("long").alias("position"), F.lit(text).alias("value"))
+    follows = F.when(F.col("position") > 0, ",").otherwise("")
+    lines = elements.select(name, F.col("position").cast("long").alias("position"), F.concat(follows, "body").alias("value"))
+    rows = lines.unionByName(edge(-1, "[")).unionByName(edge((1 << 63) - 1, "]"))
+    in_order = rows.repartition(name).sortWithinPartitions(name, "position").select(name, "value")
+    in_order.write.mode("errorifexists").partitionBy(name).text(path)
+
+
+def write_snapshot_files(members: DataFrame, root: str, runs: DataFrame | None = None) -> str:
     """Write one JSON array file per run under a new folder; returns the folder.
 
-    Every run's single row is sent to its own task, so each ``run_id=`` folder gets one file.
+    ``members`` are the ``snapshot_members``; ``runs`` (by default those with members) get a file each.
     """
     path = f"{root.rstrip('/')}/snapshots/{uuid.uuid4().hex}"
-    text = snapshot_text(gathered).repartition("run_id")
-    text.write.mode("errorifexists").partitionBy("run_id").text(path)
+    runs = members.select("run_id").distinct() if runs is None else runs.select("run_id")
+    write_arrays(members.select("run_id", "position", "body"), runs, "run_id", path)
     return path
 
 
 def read_snapshot_files(spark, path: str) -> DataFrame:
     """Read snapshot files back: per run, the parsed array's length and each element's first dam id."""
     files = spark.read.text(path, wholetext=True)
-    parsed = files.select(F.col("run_id").cast("bigint").alias("run_id"), json_values.parse(F.col("value")).alias("v"))
-    elements = F.try_variant_get("v", "$", "array<variant>")
+    parsed = files.select(F.col("run_id").cast("bigint").alias("run_id"), json_values.elements(F.col("value")).alias("elements"))
+    elements = F.col("elements")
     return parsed.select(
         "run_id",
         F.size(elements).cast("int").alias("elements"),
@@ -69,11 +83,15 @@ def run_collection(attempts: DataFrame, catalog: DataFrame, root: str) -> Collec
     Catalog rows without a key are never fetched; they count against every run's total.
     """
     written = write_fetch_log(attempts.where(F.col("dam_id").isNotNull()), root)
-    snapshot_root = write_snapshot_files(gather(written), root)
-    report = completeness(written, null_catalog_keys(catalog))
-    for row in report.where(~F.col("complete")).select("run_id", "ok", "total").collect():
-        log.warning("collection run %s incomplete: %s of %s keys fetched", row["run_id"], row["ok"], row["total"])
-    return CollectionOutcome(written, snapshot_members(written), snapshot_root, report)
+    members = snapshot_members(written)
+    snapshot_root = write_snapshot_files(members, root)
+    path = f"{root.rstrip('/')}/completeness/{uuid.uuid4().hex}"
+    completeness(written, null_catalog_keys(catalog)).write.mode("errorifexists").parquet(path)
+    report = written.sparkSession.read.parquet(path)
+    incomplete = report.where(~F.col("complete")).count()
+    if incomplete:
+        log.warning("%s collection runs are incomplete; %s lists them", incomplete, path)
+    return CollectionOutcome(written, members, snapshot_root, report)
 
 
 def collect_live(catalog: DataFrame, transport, run_id: int, root: str, **fetch_options) -> CollectionOutcome:

@@ -18,7 +18,7 @@ from headwater.operators import analysis_table, audit, averages, fetch, history,
 from headwater.plans import analyse as analyse_plan
 from headwater.plans import collect as collect_plan
 from headwater.plans import chain as chain_plan
-from headwater.plans import exports
+from headwater.plans import backup, exports
 from headwater.plans import load as load_plan
 from headwater.plans.store import KeyedSummaryTable, YearPartitionedHistory, upsert_rows
 from headwater.session import work_area
@@ -291,6 +291,16 @@ def refresh_outdated_analyses(spark: SparkSession, tables_dir: str) -> DataFrame
     return recomputed
 
 
+def audit_stored_analyses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored analysis recomputed from what had been loaded when it was made; averages that differ are listed."""
+    root = work_area(spark, "analysis_audit")
+    analysis = _t(spark, tables_dir, "dam_analysis")
+    outdated.analyses_as_known(analysis, _t(spark, tables_dir, "dam_readings")).write.parquet(f"{root}/recomputed")
+    recomputed = spark.read.parquet(f"{root}/recomputed")
+    outdated.differing_averages(analysis, recomputed).write.parquet(f"{root}/differing")
+    return recomputed
+
+
 # ---------------------------------------------------------------- snapshots
 
 
@@ -386,6 +396,15 @@ def write_history_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read().select("dam_id", "date", *MEASURES, "year")
 
 
+def backup_and_restore_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Back up the current history as one object, then rebuild an empty store from that object alone."""
+    root = work_area(spark, "backup")
+    backup.write_backup(history.last_write_per_key(_t(spark, tables_dir, "dam_readings")), f"{root}/object")
+    tables = load_plan.LoadTables(f"{root}/restored")
+    backup.restore_backup(spark, f"{root}/object", tables)
+    return load_plan.history_rows(tables, spark)
+
+
 # ---------------------------------------------------------------- collection
 
 
@@ -426,8 +445,9 @@ def collect_load_analyse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_snapshot_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each run's snapshot file and read the files back."""
-    gathered = fetch.gather(fetch.fetch_log(_t(spark, tables_dir, "fetch_attempts")))
-    path = collect_plan.write_snapshot_files(gathered, work_area(spark, "collect"))
+    root = work_area(spark, "collect")
+    log_ = collect_plan.write_fetch_log(_t(spark, tables_dir, "fetch_attempts"), root)
+    path = collect_plan.write_snapshot_files(fetch.snapshot_members(log_), root)
     return collect_plan.read_snapshot_files(spark, path)
 
 

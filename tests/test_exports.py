@@ -56,10 +56,10 @@ def test_snapshot_files_are_unique_per_run_and_keep_bodies(spark):
     t0 = dt.datetime(2024, 11, 20, 6)
     rows = [(1, 10, "00007", 1, t0, 200, None, body), (2, 11, "00008", 1, t0, 200, None, body.replace("00007", "00008")),
             (3, 11, "00009", 1, t0 - dt.timedelta(seconds=1), 200, None, body.replace("00007", "00009"))]
-    gathered = fetch.gather(fetch.fetch_log(spark.createDataFrame(rows, FETCH_ATTEMPTS)))
+    members = fetch.snapshot_members(fetch.fetch_log(spark.createDataFrame(rows, FETCH_ATTEMPTS)))
     root = work_area(spark, "test_snapshot_files")
-    first = collect.write_snapshot_files(gathered, root)
-    second = collect.write_snapshot_files(gathered, root)
+    first = collect.write_snapshot_files(members, root)
+    second = collect.write_snapshot_files(members, root)
     assert first != second
     got = {r["run_id"]: list(r["first_dam_ids"]) for r in collect.read_snapshot_files(spark, first).collect()}
     assert got == {10: ["00007"], 11: ["00009", "00008"]}
