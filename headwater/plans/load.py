@@ -24,14 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headwater.operators.landed import OBJECT_KEY, object_responses, object_writes, verdicts
-from headwater.plans.store import YearPartitionedHistory, delete_own_folder, path_exists, publish_table
+from headwater.plans.store import PublishedTable, YearPartitionedHistory, delete_own_folder, path_exists
 from headwater.sources.tables import DAM_READINGS
 from headwater.spec import MEASURES
 
 # Order of writes inside a load: object (landing time, path), then response, dam and resource.
 LOAD_ORDER = ("landed_at", "path", "position", "dam_index", "resource_index")
 LATEST_COLUMNS = ("dam_id", "dam_name", "date", *MEASURES)
-MARKER = "landed_at timestamp, path string"
 QUARANTINE = "path string, landed_at timestamp, reason string"
 
 
@@ -45,14 +44,9 @@ class LoadTables:
     def history_root(self) -> str:
         return f"{self.root}/dam_resources"
 
-    @property
-    def latest_root(self) -> str:
-        return f"{self.root}/latest_data"
-
-    @property
-    def marker_root(self) -> str:
-        """Names the object that the current state was taken from."""
-        return f"{self.root}/latest_marker"
+    def latest(self, spark: SparkSession) -> PublishedTable:
+        """The current state, labelled with the object that it was taken from."""
+        return PublishedTable(spark, f"{self.root}/latest_data")
 
     @property
     def quarantine_root(self) -> str:
@@ -75,12 +69,10 @@ def _add_to_quarantine(failed: DataFrame, tables: LoadTables) -> None:
     failed.write.mode("append").parquet(tables.quarantine_root)
 
 
-def _published(spark: SparkSession, tables: LoadTables) -> tuple | None:
-    """Landing time and path of the object that the current state was taken from."""
-    if not path_exists(spark, tables.marker_root):
-        return None
-    row = spark.read.schema(MARKER).parquet(tables.marker_root).first()
-    return row and tuple(row)
+def _published(latest: PublishedTable) -> tuple[int, str] | None:
+    """Landing time, in microseconds, and path of the object that the current state was taken from."""
+    landed_at, _, path = (latest.label() or "").partition(" ")
+    return (int(landed_at), path) if landed_at else None
 
 
 def load_objects(landed: DataFrame, tables: LoadTables, after_load: Callable[[DataFrame], None] | None = None) -> dict:
@@ -103,17 +95,17 @@ def load_responses(responses: DataFrame, tables: LoadTables, after_load: Callabl
     _add_to_quarantine(objects.where(~F.col("loads")).select("path", "landed_at", "reason"), tables)
 
     newest = objects.where("loads").agg(F.max(F.struct("landed_at", "path")).alias("o")).select("o.*")
-    found = tuple(newest.first())
+    found = tuple(newest.select(F.unix_micros("landed_at"), "path").first())
     if found != (None, None):
         loadable = staged.join(objects.where("loads"), list(OBJECT_KEY), "left_semi")
         object_writes(loadable).write.mode("errorifexists").parquet(f"{stage}/writes")
         writes = spark.read.parquet(f"{stage}/writes")
         tables.history(spark).upsert(writes.select("dam_id", "date", *MEASURES, *LOAD_ORDER))
-        published = _published(spark, tables)
+        latest = tables.latest(spark)
+        published = _published(latest)
         if published is None or found > published:
-            latest = writes.join(newest, list(OBJECT_KEY), "left_semi").select(*LATEST_COLUMNS)
-            publish_table(latest, tables.latest_root, f"{tables.latest_root}_staging")
-            publish_table(newest, tables.marker_root, f"{tables.marker_root}_staging")
+            rows = writes.join(newest, list(OBJECT_KEY), "left_semi").select(*LATEST_COLUMNS)
+            latest.replace(rows, label=f"{found[0]} {found[1]}")
         if after_load is not None:
             after_load(writes)
     counts = objects.groupBy("loads").count().collect()

@@ -75,13 +75,54 @@ def publish_partitions(merged: DataFrame, root: str, partition_col: str | Sequen
     delete_own_folder(spark, staging)
 
 
-def publish_table(frame: DataFrame, root: str, staging_root: str) -> None:
-    """Replace an unpartitioned table: stage the new rows, then overwrite ``root`` from the stage."""
-    spark = frame.sparkSession
-    staging = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
-    frame.write.mode("errorifexists").parquet(staging)
-    spark.read.parquet(staging).select(*frame.columns).write.mode("overwrite").parquet(root)
-    delete_own_folder(spark, staging)
+class PublishedTable:
+    """A table that is replaced whole: readers see the old rows or the new ones, never a part.
+
+    Every replacement is a folder of its own. It becomes the table once a pointer with its name exists,
+    which is written last and put in place by a rename. The pointer also holds a short label, such as what
+    the rows were taken from. Earlier folders stay for readers that still use them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _path(self, name: str):
+        return self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+
+    def _files(self):
+        return self._path("").getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _newest(self) -> str | None:
+        pointers, files = self._path("pointers"), self._files()
+        names = [s.getPath().getName() for s in files.listStatus(pointers)] if files.exists(pointers) else []
+        return max((n for n in names if not n.startswith(".")), default=None)
+
+    def exists(self) -> bool:
+        return self._newest() is not None
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/rows/{self._newest()}")
+
+    def label(self) -> str | None:
+        """The label of the published rows; None before any are published."""
+        newest = self._newest()
+        if newest is None:
+            return None
+        stream = self._files().open(self._path(f"pointers/{newest}"))
+        label = stream.readUTF()
+        stream.close()
+        return label
+
+    def replace(self, frame: DataFrame, label: str = "") -> None:
+        number = int((self._newest() or "0").split("-")[0]) + 1
+        name = f"{number:012d}-{uuid.uuid4().hex}"
+        frame.write.mode("errorifexists").parquet(f"{self.root}/rows/{name}")
+        files, hidden = self._files(), self._path(f"pointers/.{name}")
+        stream = files.create(hidden)
+        stream.writeUTF(label)
+        stream.close()
+        files.rename(hidden, self._path(f"pointers/{name}"))
 
 
 class YearPartitionedHistory:

@@ -14,13 +14,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headwater.operators import analysis_table, audit, averages, fetch, history, landed, outdated, reconcile, snapshots, storage
+from headwater.operators import analysis_table, audit, averages, dashboard, fetch, history, landed, outdated, reconcile, snapshots, storage
 from headwater.plans import analyse as analyse_plan
 from headwater.plans import collect as collect_plan
 from headwater.plans import chain as chain_plan
 from headwater.plans import backup, exports
 from headwater.plans import load as load_plan
-from headwater.plans.store import KeyedSummaryTable, YearPartitionedHistory, upsert_rows
+from headwater.plans.store import KeyedSummaryTable, PublishedTable, YearPartitionedHistory, upsert_rows
 from headwater.session import work_area
 from headwater.sources.tables import AVERAGE_COLUMNS, DAM_ANALYSIS, read_table
 from headwater.spec import MEASURES
@@ -278,16 +278,18 @@ def analyse_history(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFr
 def refresh_outdated_analyses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recompute the stored analyses that readings loaded afterwards have outdated.
 
-    The new rows replace theirs in the per-dam analysis table; all others stay as they were.
+    The new rows replace theirs in the per-dam analysis table; all others stay as they were. As they may
+    fall on any day, this table is partitioned by year.
     """
     root = work_area(spark, "refreshed_analysis")
     analysis = _t(spark, tables_dir, "dam_analysis")
     outdated.recomputed_analyses(analysis, _t(spark, tables_dir, "dam_readings")).write.parquet(f"{root}/outdated")
     recomputed = spark.read.parquet(f"{root}/outdated")
     columns = ["dam_id", "analysis_date", "computed_at", *AVERAGE_COLUMNS]
-    table = analyse_plan.AnalysisTables(root).per_dam(spark)
+    table = KeyedSummaryTable(spark, f"{root}/specific_dam_analysis", ["dam_id", "analysis_date"], partition_col="year")
     stored = analysis_table.current_analysis(analysis).select(*columns)
-    table.upsert(upsert_rows(stored, analyse_plan.stamped(recomputed).select(*columns), table.keys))
+    refreshed = upsert_rows(stored, analyse_plan.stamped(recomputed).select(*columns), table.keys)
+    table.upsert(refreshed.withColumn("year", F.year("analysis_date")))
     return recomputed
 
 
@@ -301,6 +303,15 @@ def audit_stored_analyses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recomputed
 
 
+def publish_dashboard(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Publish the dashboard's table in one step and read it back."""
+    table = PublishedTable(spark, work_area(spark, "dashboard"))
+    table.replace(dashboard.dashboard(
+        _t(spark, tables_dir, "dams"), _t(spark, tables_dir, "dam_readings"), _t(spark, tables_dir, "dam_analysis"), as_of
+    ))
+    return table.read()
+
+
 # ---------------------------------------------------------------- snapshots
 
 

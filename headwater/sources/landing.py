@@ -4,15 +4,19 @@ Rows have the layout of the stored ``landed_files`` table: ``path`` (relative to
 root), ``landed_at`` (the object's modification time) and ``content`` (its bytes), so the
 validation, inventory and load jobs run unchanged on a live landing folder.
 
-Spark's file scan skips zero-length files, yet an empty object is a landing event worth
-reporting (it fails validation as ``not_json``). Those are taken from the file-system listing
-instead: the listing is metadata that every file source already reads on the driver.
+Spark's file scan skips zero-length files and those whose names start with ``_`` or a dot, yet they are
+objects like any others. They are found in the file-system listing, which is metadata that every file
+source reads on the driver, and read by tasks of their own.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
+from collections.abc import Iterator
 
+import pandas as pd
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,7 +43,13 @@ def _relative(path_col, prefix: str):
     return F.when(inside, F.substr(path_col, F.lit(len(prefix) + 2))).otherwise(path_col)
 
 
-def _empty_objects(spark: SparkSession, root: str) -> DataFrame:
+def _skipped_by_scan(status, prefix: str) -> bool:
+    """Whether Spark's file scan leaves an object out: for its size, or a name on its path."""
+    names = status.getPath().toString()[len(prefix) + 1:].split("/")
+    return status.getLen() == 0 or any(n.startswith(".") or (n.startswith("_") and "=" not in n) or n.endswith("._COPYING_") for n in names)
+
+
+def _skipped_objects(spark: SparkSession, root: str) -> DataFrame:
     jvm = spark.sparkContext._jvm
     base = jvm.org.apache.hadoop.fs.Path(root)
     fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -48,11 +58,22 @@ def _empty_objects(spark: SparkSession, root: str) -> DataFrame:
     listing = fs.listFiles(base, True)
     while listing.hasNext():
         status = listing.next()
-        if status.getLen() == 0:
-            name = status.getPath().toString()
+        if _skipped_by_scan(status, prefix):
             landed = dt.datetime.fromtimestamp(status.getModificationTime() / 1000, dt.timezone.utc)
-            rows.append((name[len(prefix) + 1:] if name.startswith(prefix) else name, landed, bytearray()))
-    return spark.createDataFrame(rows, LANDED_FILES)
+            rows.append((status.getPath().toUri().toString(), status.getPath().toString()[len(prefix) + 1:], landed, status.getLen()))
+
+    def contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for uri, path, landed_at, size in batch.itertuples(index=False):
+                content = b""
+                if size:
+                    files, name = FileSystem.from_uri(re.sub("^file:/+", "file:///", uri))
+                    with files.open_input_stream(name, compression=None) as stream:
+                        content = stream.read()
+                yield pd.DataFrame({"path": [path], "landed_at": [landed_at], "content": [content]})
+
+    listed = spark.createDataFrame(rows, "uri string, path string, landed_at timestamp, size long")
+    return listed.repartition("uri").mapInPandas(contents, LANDED_FILES)
 
 
 def read_landing_zone(spark: SparkSession, root: str) -> DataFrame:
@@ -64,11 +85,11 @@ def read_landing_zone(spark: SparkSession, root: str) -> DataFrame:
         F.col("modificationTime").alias("landed_at"),
         "content",
     )
-    return objects.unionByName(_empty_objects(spark, root))
+    return objects.unionByName(_skipped_objects(spark, root))
 
 
 def landing_stream(spark: SparkSession, root: str) -> DataFrame:
-    """New objects under ``root`` as a file stream, in the same layout (zero-length objects are not seen)."""
+    """New objects under ``root`` as a file stream, in the same layout (empty and hidden objects are not seen)."""
     prefix = _qualified(spark, root)
     stream = (
         spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)

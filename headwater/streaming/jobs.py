@@ -24,14 +24,13 @@ from pyspark.sql.streaming import StreamingQuery
 from headwater.functions.dates import as_date, cutoff
 from headwater.operators import averages, fetch, landed, snapshots
 from headwater.plans import load as load_plan
-from headwater.plans.store import KeyedSummaryTable, YearPartitionedHistory, path_exists, publish_table
+from headwater.plans.store import KeyedSummaryTable, PublishedTable, YearPartitionedHistory
 from headwater.sources.tables import SCHEMAS, table_path
 from headwater.spec import DEFAULT_SPEC, MEASURES, ReadingSpec
 
 # Buckets that spread keyed inventory rows over partitions, so an upsert rewrites only the
 # buckets a batch touches.
 INVENTORY_BUCKETS = 64
-SNAPSHOT_MARKER = "snapshot_id bigint"
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -255,13 +254,9 @@ class CurrentStateTables:
     def validity(self, spark: SparkSession) -> KeyedSummaryTable:
         return KeyedSummaryTable(spark, f"{self.root}/validity", ["snapshot_id"], partition_col="snapshot_id")
 
-    @property
-    def latest_root(self) -> str:
-        return f"{self.root}/latest_data"
-
-    @property
-    def marker_root(self) -> str:
-        return f"{self.root}/latest_marker"
+    def latest(self, spark: SparkSession) -> PublishedTable:
+        """The current state, labelled with the snapshot that it was taken from."""
+        return PublishedTable(spark, f"{self.root}/latest_data")
 
 
 def publish_newest_sealed(spark: SparkSession, tables: CurrentStateTables, seal_all: bool = False,
@@ -282,15 +277,14 @@ def publish_newest_sealed(spark: SparkSession, tables: CurrentStateTables, seal_
     if not seal_all:
         sealed = sealed.where(F.col("snapshot_id") < F.lit(newest_seen))
     chosen = sealed.agg(F.max("snapshot_id")).first()[0]
-    marker = spark.read.schema(SNAPSHOT_MARKER).parquet(tables.marker_root) if path_exists(spark, tables.marker_root) else None
-    published = marker and marker.first()
+    latest = tables.latest(spark)
     changed = touched is not None and not touched.where(F.col("snapshot_id") == F.lit(chosen)).isEmpty()
-    if chosen == (published and published["snapshot_id"]) and not changed:
+    unpublished = chosen is None and not latest.exists()
+    if (unpublished or latest.label() == str(chosen)) and not changed:
         return
     responses = tables.responses(spark).read().where(F.col("snapshot_id") == F.lit(chosen))
     rows = snapshots.current_state_rows(snapshots.flatten(responses))
-    publish_table(rows, tables.latest_root, f"{tables.latest_root}_staging")
-    publish_table(spark.createDataFrame([(chosen,)], SNAPSHOT_MARKER), tables.marker_root, f"{tables.marker_root}_staging")
+    latest.replace(rows, label=str(chosen))
 
 
 def stream_current_state(responses: DataFrame, tables: CurrentStateTables, checkpoint: str,
@@ -315,10 +309,11 @@ def stream_current_state(responses: DataFrame, tables: CurrentStateTables, check
 
 def current_state(spark: SparkSession, tables: CurrentStateTables) -> DataFrame:
     """The published current state (no rows before any snapshot was published)."""
-    if not path_exists(spark, tables.latest_root):
+    latest = tables.latest(spark)
+    if not latest.exists():
         empty = spark.createDataFrame([], SCHEMAS["snapshot_responses"])
         return snapshots.current_state_rows(snapshots.flatten(empty))
-    return spark.read.parquet(tables.latest_root)
+    return latest.read()
 
 
 def history_spec_for(store: YearPartitionedHistory) -> ReadingSpec:

@@ -29,7 +29,7 @@ def test_restored_history_equals_the_one_backed_up(spark):
         assert backup.restore_backup(spark, f"{root}/{name}", tables) == {"loaded": 1}
         history = history_rows(tables, spark)
         assert sorted(map(tuple, history.collect())) == sorted(ROWS)
-    assert spark.read.parquet(tables.latest_root).count() == len(ROWS)
+    assert tables.latest(spark).read().count() == len(ROWS)
     whole = spark.read.text(f"{root}/first", wholetext=True)
     assert whole.select(json_values.elements(whole["value"]).isNotNull()).collect() == [(True,)]
 

@@ -69,7 +69,7 @@ def test_load_applies_valid_objects_and_empties_current_state(spark, objects):
     history = {(r["dam_id"], r["date"]): r["storage_inflow"] for r in load_plan.history_rows(tables, spark).collect()}
     assert history == {("001", dt.date(2024, 11, 19)): Decimal("3.000"), ("001", dt.date(2024, 11, 20)): None}
     # the newest loaded object holds a dam without resources, so the current state is empty
-    assert spark.read.parquet(tables.latest_root).count() == 0
+    assert tables.latest(spark).read().count() == 0
     quarantined = {r["path"] for r in spark.read.parquet(tables.quarantine_root).collect()}
     assert "missing_inflow.json" in quarantined and "good.json" not in quarantined
     # loading the same objects again changes nothing

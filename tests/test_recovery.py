@@ -38,7 +38,7 @@ def test_reloading_an_older_object_changes_nothing(spark):
     old, new = _landed(spark, "a.json", 1, 1), _landed(spark, "b.json", 2, 2)
     for objects in (old, new, old):
         load_plan.load_objects(objects, tables)
-    assert [r["storage_volume"] for r in spark.read.parquet(tables.latest_root).collect()] == [Decimal("2.000")]
+    assert [r["storage_volume"] for r in tables.latest(spark).read().collect()] == [Decimal("2.000")]
     assert [r["storage_volume"] for r in load_plan.history_rows(tables, spark).collect()] == [Decimal("2.000")]
     listed = sorted(r["path"] for r in spark.read.parquet(tables.quarantine_root).collect())
     assert listed == ["bad-a.json", "bad-b.json"]

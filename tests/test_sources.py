@@ -20,6 +20,8 @@ def _landing_folder(spark):
         "landing/2024/11/20/empty.json": b"",
         "landing/notes/run.txt": b"collection finished",
         "dam_resources.json": b'[{"dams": [{}]}]',
+        "landing/2024/_a b.json": b'[{"dams": []}]',
+        "landing/.hidden/b.json": b"{}",
     }
     for name, data in files.items():
         os.makedirs(os.path.dirname(f"{root}/{name}"), exist_ok=True)
@@ -48,7 +50,7 @@ def test_landing_stream_sees_new_objects(spark):
         .option("checkpointLocation", f"{root}_checkpoint").trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    assert sorted(seen) == sorted(p for p, data in files.items() if data)
+    assert sorted(seen) == sorted(p for p, data in files.items() if data and "_a" not in p and ".hidden" not in p)
 
 
 def test_jdbc_catalog_read_pushes_filters(spark, small_tables):

@@ -154,6 +154,6 @@ def test_load_on_arrival_restart_equals_batch_load(spark):
     streamed = {(r["dam_id"], r["date"]): r["storage_volume"] for r in load_plan.history_rows(state.load_tables, spark).collect()}
     batch = {(r["dam_id"], r["date"]): r["storage_volume"] for r in load_plan.history_rows(batch_tables, spark).collect()}
     assert streamed == batch == {("001", dt.date(2024, 11, 19)): Decimal("5.000"), ("002", dt.date(2024, 11, 19)): Decimal("2.000")}
-    latest = [r["dam_id"] for r in spark.read.parquet(state.load_tables.latest_root).collect()]
+    latest = [r["dam_id"] for r in state.load_tables.latest(spark).read().collect()]
     assert latest == ["001"]                         # b.json is the newest loaded object, even though c and d came later
     assert [r["path"] for r in spark.read.parquet(state.load_tables.quarantine_root).collect()] == ["bad.json"]
