@@ -121,6 +121,40 @@ def dam_horizon_sums(
     return rows.groupBy(spec.key).agg(*horizon_sum_aggregates(spec, as_of, cap_at_as_of))
 
 
+def year_sums(history: DataFrame, spec: ReadingSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per dam and ``year``, the sum and count of every measure over a stored history."""
+    totals = [total for m in spec.measures for total in (F.sum(m).alias(f"sum_{m}"), F.count(m).alias(f"n_{m}"))]
+    return history.where("year IS NOT NULL").groupBy(spec.key, "year").agg(*totals)
+
+
+def cutoff_years(as_of, spec: ReadingSpec = DEFAULT_SPEC) -> list[int]:
+    """The years in which a horizon ending at ``as_of`` begins."""
+    return sorted({cutoff(as_of, h.days).year for h in spec.horizons})
+
+
+def horizon_sums_from_years(by_year: DataFrame, history: DataFrame, keys: DataFrame, as_of,
+                            spec: ReadingSpec = DEFAULT_SPEC) -> DataFrame:
+    """The per-dam sums of ``dam_horizon_sums``, from ``year_sums`` of the years that lie in a horizon whole.
+
+    Only the years in which a horizon begins are read by day from ``history``. Every dam of ``keys`` gets a row.
+    """
+    days = history.where(F.col("year").isin(cutoff_years(as_of, spec))).select(
+        spec.key, "year", spec.date,
+        *[F.col(m).alias(f"sum_{m}") for m in spec.measures],
+        *[F.col(m).isNotNull().cast("long").alias(f"n_{m}") for m in spec.measures],
+    )
+    rows = by_year.unionByName(days, allowMissingColumns=True).unionByName(keys.select(spec.key), allowMissingColumns=True)
+    day, year = F.col(spec.date), F.col("year")
+    aggregates = []
+    for m in spec.measures:
+        for h in spec.horizons:
+            first = cutoff(as_of, h.days)
+            counts = F.when(day.isNull(), year > first.year).otherwise((year == first.year) & (day >= F.lit(first)))
+            aggregates.append(F.sum(F.when(counts, F.col(f"sum_{m}"))).alias(_sum_col(m, h.name)))
+            aggregates.append(F.coalesce(F.sum(F.when(counts, F.col(f"n_{m}"))), F.lit(0)).alias(_count_col(m, h.name)))
+    return rows.groupBy(spec.key).agg(*aggregates)
+
+
 def dam_trailing_averages(
     readings: DataFrame,
     catalog: DataFrame | None = None,

@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from headwater.functions.dates import as_date, cutoff
+from headwater.functions.dates import as_date
 from headwater.operators import averages, fetch, landed, snapshots
 from headwater.plans import load as load_plan
 from headwater.plans.store import KeyedSummaryTable, PublishedTable, YearPartitionedHistory
 from headwater.sources.tables import SCHEMAS, table_path
-from headwater.spec import DEFAULT_SPEC, MEASURES, ReadingSpec
+from headwater.spec import DEFAULT_SPEC
 
 # Buckets that spread keyed inventory rows over partitions, so an upsert rewrites only the
 # buckets a batch touches.
@@ -87,10 +87,13 @@ def stream_history(readings: DataFrame, store: YearPartitionedHistory, checkpoin
 
 @dataclasses.dataclass
 class AverageTables:
-    """Per-dam horizon sums (the refresh state) and the published summaries derived from them."""
+    """Sums per dam and year, per-dam horizon sums, and the published summaries derived from them."""
 
     root: str
 
+    def by_year(self, spark: SparkSession) -> KeyedSummaryTable:
+        return KeyedSummaryTable(spark, f"{self.root}/dam_year_sums", ["dam_id", "year"], partition_col="year")
+
     def sums(self, spark: SparkSession) -> KeyedSummaryTable:
         return KeyedSummaryTable(spark, f"{self.root}/dam_horizon_sums", ["dam_id", "analysis_date"])
 
@@ -103,32 +106,44 @@ class AverageTables:
 
 def refresh_averages(store: YearPartitionedHistory, touched: DataFrame | None, catalog: DataFrame | None,
                      as_of, tables: AverageTables) -> None:
-    """Recompute the horizon sums of the touched dams from the store and republish the summaries.
+    """Bring the sums of what a load touched up to date and republish the summaries.
 
-    Only touched dams are re-aggregated (all dams when ``touched`` is None), and only store
-    partitions inside the longest horizon are read for them. A touched dam keeps its row when all
-    its readings are older, and catalog dams without a row yet get one. The overall row
-    re-aggregates the stored per-dam sums, one row per dam, so it never rescans the history.
+    ``touched`` has the ``dam_id`` and ``date`` of the rows written; None stands for the whole history. Sums
+    are kept per dam and year. Those of touched years are computed anew, which also takes back replaced
+    values, and of the other years only the ones in which a horizon begins are read, for the touched dams.
+    A touched dam keeps its row when all its readings are older, and catalog dams without a row yet get
+    one. The overall row adds up the stored per-dam sums, one row per dam.
     """
-    spark = store.spark
-    spec = history_spec_for(store)
-    as_of = as_date(as_of)
+    spark, spec, as_of = store.spark, DEFAULT_SPEC, as_date(as_of)
+    by_year = tables.by_year(spark)
+    known = catalog.where("dam_id IS NOT NULL").select("dam_id").distinct() if catalog is not None else None
     if store.exists():
-        rows = store.read()
-        if touched is not None:
-            keys = touched.select("dam_id").where(F.col("dam_id").isNotNull()).distinct()
-            first_year = cutoff(as_of, spec.longest.days).year
-            recent = rows.where(F.col("year").isNull() | (F.col("year") >= F.lit(first_year)))
-            rows = recent.join(keys, "dam_id", "left_semi")
-            if catalog is not None and tables.sums(spark).exists():
-                summarised = tables.sums(spark).read().where(F.col("analysis_date") == F.lit(as_of))
-                catalog = catalog.join(summarised, "dam_id", "left_anti")
-            catalog = keys if catalog is None else keys.unionAll(catalog.select("dam_id"))
-    elif catalog is not None:
-        rows, spec = spark.createDataFrame([], SCHEMAS["dam_readings"]), DEFAULT_SPEC
+        rows, years = store.read(), None
+        if touched is None or not by_year.exists():
+            keys = rows.select("dam_id").distinct()
+        else:
+            pairs = touched.select("dam_id", F.year("date").alias("year")).distinct()
+            years = [r["year"] for r in pairs.select("year").distinct().collect() if r["year"] is not None]
+            keys = pairs.select("dam_id").where("dam_id IS NOT NULL").distinct()
+            if known is not None and tables.sums(spark).exists():
+                known = known.join(tables.sums(spark).read().where(F.col("analysis_date") == F.lit(as_of)), "dam_id", "left_anti")
+            rows = rows.join(keys, "dam_id", "left_semi")
+        if years is None:
+            by_year.upsert(averages.year_sums(rows, spec))
+        elif years:
+            touched_rows = rows.where(F.col("year").isin(years)).join(pairs, ["dam_id", "year"], "left_semi")
+            by_year.upsert(averages.year_sums(touched_rows, spec), partitions=years)
+        first = min(averages.cutoff_years(as_of, spec))
+        recent = by_year.read().where(F.col("year") > first).join(keys, "dam_id", "left_semi") if by_year.exists() else None
+    elif known is not None:
+        keys, recent, rows = known.limit(0), None, None
     else:
         return
-    sums = averages.dam_horizon_sums(rows, spec, as_of, catalog, resolved=True).withColumn("analysis_date", F.lit(as_of))
+    if recent is None:
+        rows = spark.createDataFrame([], SCHEMAS["dam_readings"]).withColumn("year", F.year("date"))
+        recent = averages.year_sums(rows, spec)
+    everyone = keys if known is None else keys.unionAll(known)
+    sums = averages.horizon_sums_from_years(recent, rows, everyone, as_of, spec).withColumn("analysis_date", F.lit(as_of))
     tables.sums(spark).upsert(sums, partitions=[as_of])
     stored = tables.sums(spark).read().where(F.col("analysis_date") == F.lit(as_of))
     per_dam = stored.select("dam_id", "analysis_date", *averages.means_from_sums(spec))
@@ -158,9 +173,15 @@ def stream_dam_averages(readings: DataFrame, catalog: DataFrame | None, as_of, s
 
 
 def finish_dam_averages(store: YearPartitionedHistory, catalog: DataFrame | None, as_of, tables: AverageTables) -> None:
-    """Add the catalog dams that no refresh has summarised yet."""
-    resumed = store.exists() and tables.sums(store.spark).exists()
-    refresh_averages(store, store.read().limit(0) if resumed else None, catalog, as_of, tables)
+    """Add the catalog dams that no refresh has summarised yet, if there are any."""
+    sums = tables.sums(store.spark)
+    if store.exists() and sums.exists():
+        done = sums.read().where(F.col("analysis_date") == F.lit(as_date(as_of)))
+        if catalog is None or catalog.where("dam_id IS NOT NULL").join(done, "dam_id", "left_anti").isEmpty():
+            return
+        refresh_averages(store, store.read().limit(0), catalog, as_of, tables)
+    else:
+        refresh_averages(store, None, catalog, as_of, tables)
 
 
 # ---------------------------------------------------------------- landed objects
@@ -314,8 +335,3 @@ def current_state(spark: SparkSession, tables: CurrentStateTables) -> DataFrame:
         empty = spark.createDataFrame([], SCHEMAS["snapshot_responses"])
         return snapshots.current_state_rows(snapshots.flatten(empty))
     return latest.read()
-
-
-def history_spec_for(store: YearPartitionedHistory) -> ReadingSpec:
-    """The reading spec whose write order is the store's order columns."""
-    return dataclasses.replace(DEFAULT_SPEC, write_order=tuple(store.order))

@@ -1,6 +1,7 @@
 """Streaming jobs equal their batch counterparts, across micro-batch splits, copies and restarts."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -125,6 +126,34 @@ def test_dam_averages_stream_equals_batch(spark, split):
     assert got == want == {"A": 5.0, "C": 3.0}
 
 
+def test_sums_by_year_follow_corrections(spark):
+    """Corrections of old dates, a restart and a catalog dam without readings; all 12 averages equal the batch job's."""
+    from headwater.operators.averages import dam_trailing_averages
+
+    chance = random.Random(2)
+    root = work_area(spark, "test_year_sums")
+    as_of = dt.date(2024, 11, 20)
+    edges = [as_of - dt.timedelta(days=d + e) for d in (365, 1825, 7300) for e in (-1, 0, 1)]
+    days = edges + [dt.date(2002, 1, 1) + dt.timedelta(days=chance.randrange(8500)) for _ in range(60)]
+    parts = [
+        _readings(spark, [(chance.choice("AB"), str(day), chance.choice([None, "1.5", "7", "20"]), part, k) for k, day in enumerate(days)])
+        for part in (2, 3, 1)
+    ]
+    catalog = spark.createDataFrame([("A",), ("silent",), (None,)], "dam_id string")
+    store = YearPartitionedHistory(spark, f"{root}/store")
+    summaries = streaming.AverageTables(f"{root}/summaries")
+    for part in parts:
+        _write_part(part, f"{root}/tables", "dam_readings")
+        stream = streaming.table_stream(spark, f"{root}/tables", "dam_readings", max_files_per_trigger=1)
+        streaming.run_until_drained(streaming.stream_dam_averages(stream, catalog, as_of, store, summaries, f"{root}/ck"))
+    streaming.finish_dam_averages(store, catalog, as_of, summaries)
+    everything = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    found = summaries.per_dam(spark).read().where("analysis_date = DATE'2024-11-20'")
+    want = dam_trailing_averages(everything, catalog, as_of)
+    columns = sorted(want.columns)
+    assert sorted(map(str, found.select(columns).collect())) == sorted(map(str, want.select(columns).collect()))
+
+
 def test_load_on_arrival_restart_equals_batch_load(spark):
     import json
 
