@@ -18,7 +18,7 @@ from headwater.operators import analysis_table, audit, averages, dashboard, fetc
 from headwater.plans import analyse as analyse_plan
 from headwater.plans import collect as collect_plan
 from headwater.plans import chain as chain_plan
-from headwater.plans import backup, exports
+from headwater.plans import backup, exports, resume
 from headwater.plans import load as load_plan
 from headwater.plans.store import KeyedSummaryTable, PublishedTable, YearPartitionedHistory, upsert_rows
 from headwater.session import work_area
@@ -454,6 +454,21 @@ def collect_load_analyse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.select("dam_id", "analysis_date", *AVERAGE_COLUMNS)
 
 
+def resume_collection(spark: SparkSession, tables_dir: str, seconds: int = 60) -> DataFrame:
+    """Finish runs cut off after ``seconds``: recorded later attempts stand for what the API answers then.
+
+    Each run's snapshot is written from the finished log, as for a run that was never cut.
+    """
+    root = work_area(spark, "resume")
+    attempts = _t(spark, tables_dir, "fetch_attempts")
+    stored, later = resume.cut_off(attempts, seconds)
+    keys = attempts.select(*resume.RUN_KEY).distinct()
+    finished = resume.resume_runs(stored, keys, resume.recorded_answers(later), f"{root}/attempts")
+    members = fetch.snapshot_members(collect_plan.write_fetch_log(finished, root))
+    collect_plan.write_snapshot_files(members, root)
+    return resume.run_outcomes(finished)
+
+
 def write_snapshot_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each run's snapshot file and read the files back."""
     root = work_area(spark, "collect")

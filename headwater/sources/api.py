@@ -88,3 +88,22 @@ def fetch_latest(keys: DataFrame, transport: Callable[[str], tuple[int, str]], r
     log = fetchable.mapInPandas(run, ATTEMPT_SCHEMA)
     attempt_id = F.xxhash64(F.col("run_id"), F.col("dam_id"), F.col("attempt"))
     return log.select(attempt_id.alias("attempt_id"), *[c.split(" ")[0] for c in ATTEMPT_SCHEMA.split(", ")])
+
+
+def next_attempts(pending: DataFrame, transport: Callable[[str], tuple[int, str]]) -> DataFrame:
+    """One request for each of the ``run_id, dam_id, made`` given, as rows of the attempt log.
+
+    ``made`` is the number of attempts made before, which the new one follows. Write the result once.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for run_id, dam_id, made in batch.itertuples(index=False):
+                (row,) = attempts_for_key(dam_id, transport, 1, 0, time.sleep)
+                rows.append({**row, "run_id": run_id, "attempt": made + 1})
+            frame = pd.DataFrame(rows, columns=["run_id", "dam_id", "attempt", "requested_at", "status", "error", "body"])
+            yield frame.astype({"status": "Int32", "attempt": "int32"})
+
+    log = pending.select("run_id", "dam_id", "made").mapInPandas(run, ATTEMPT_SCHEMA)
+    return log.select(F.xxhash64("run_id", "dam_id", "attempt").alias("attempt_id"), "*")
