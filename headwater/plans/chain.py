@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 
 from headwater.functions.dates import utc_day
 from headwater.operators.fetch import snapshot_members
-from headwater.plans.analyse import AnalysisTables, analyse
 from headwater.plans.collect import write_fetch_log, write_snapshot_files
-from headwater.plans.load import LoadTables, history_rows, load_objects
+from headwater.plans.load import LoadTables, load_objects
+from headwater.plans.refresh import AverageTables, refresh_averages
 from headwater.plans.store import path_exists
 
 FINISHED = "run_id bigint"
 
 
-def collect_load_analyse(attempts: DataFrame, catalog: DataFrame, root: str) -> tuple[LoadTables, AnalysisTables]:
+def collect_load_analyse(attempts: DataFrame, catalog: DataFrame, root: str) -> tuple[LoadTables, AverageTables]:
     """Take every run that is not finished yet through landing, loading and analysis.
 
     A run without a success, or whose snapshot is not sound, changes neither history nor analyses; the
@@ -31,7 +31,7 @@ def collect_load_analyse(attempts: DataFrame, catalog: DataFrame, root: str) ->
     per collection.
     """
     spark = attempts.sparkSession
-    loads, analyses, finished = LoadTables(f"{root}/load"), AnalysisTables(f"{root}/analysis"), f"{root}/finished_runs"
+    loads, analyses, finished = LoadTables(f"{root}/load"), AverageTables(f"{root}/analysis"), f"{root}/finished_runs"
     runs = attempts.groupBy("run_id").agg(F.min("requested_at").alias("started"))
     if path_exists(spark, finished):
         runs = runs.join(spark.read.schema(FINISHED).parquet(finished), "run_id", "left_anti")
@@ -53,10 +53,10 @@ def collect_load_analyse(attempts: DataFrame, catalog: DataFrame, root: str) ->
     return loads, analyses
 
 
-def _load_and_analyse(snapshot: DataFrame, catalog: DataFrame, day: dt.date, loads: LoadTables, analyses: AnalysisTables) -> None:
-    """Load one snapshot; if it loads, summarise the history so far as of ``day``."""
+def _load_and_analyse(snapshot: DataFrame, catalog: DataFrame, day: dt.date, loads: LoadTables, analyses: AverageTables) -> None:
+    """Load one snapshot; if it loads, summarise the history so far as of ``day``, from the years it touched."""
 
-    def refresh(_written: DataFrame) -> None:
-        analyse(history_rows(loads, snapshot.sparkSession), catalog, day, analyses, resolved=True)
+    def refresh(written: DataFrame) -> None:
+        refresh_averages(loads.history(snapshot.sparkSession), written, catalog, day, analyses, all_dams=True)
 
     load_objects(snapshot, loads, after_load=refresh)

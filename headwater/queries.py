@@ -20,6 +20,7 @@ from headwater.plans import collect as collect_plan
 from headwater.plans import chain as chain_plan
 from headwater.plans import backup, exports, resume
 from headwater.plans import load as load_plan
+from headwater.plans import refresh as refresh_plan
 from headwater.plans.store import KeyedSummaryTable, PublishedTable, YearPartitionedHistory, upsert_rows
 from headwater.session import work_area
 from headwater.sources.tables import AVERAGE_COLUMNS, DAM_ANALYSIS, read_table
@@ -578,11 +579,11 @@ def load_and_refresh(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataF
         "dam_id", "date", *MEASURES,
         *[F.lit(None).cast(t).alias(c) for c, t in zip(load_plan.LOAD_ORDER, ("timestamp", "string", "int", "int", "int"))],
     ))
-    summaries = streaming.AverageTables(f"{root}/summaries")
-    streaming.refresh_averages(store, None, _t(spark, tables_dir, "dams"), as_of, summaries)
+    summaries = refresh_plan.AverageTables(f"{root}/summaries")
+    refresh_plan.refresh_averages(store, None, _t(spark, tables_dir, "dams"), as_of, summaries)
 
     def refresh(written: DataFrame) -> None:
-        streaming.refresh_averages(store, written, None, as_of, summaries)
+        refresh_plan.refresh_averages(store, written, None, as_of, summaries)
 
     query = streaming.stream_load_on_arrival(
         streaming.table_stream(spark, tables_dir, "landed_files"), state, checkpoint, after_load=refresh
@@ -624,12 +625,12 @@ def stream_dam_averages(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> Da
     """Keep every dam's trailing averages current as readings stream in."""
     root, checkpoint = _stream_dirs(spark, "average_stream")
     store = YearPartitionedHistory(spark, f"{root}/dam_resources")
-    summaries = streaming.AverageTables(f"{root}/summaries")
+    summaries = refresh_plan.AverageTables(f"{root}/summaries")
     readings = streaming.table_stream(spark, tables_dir, "dam_readings")
     catalog = _t(spark, tables_dir, "dams")
     query = streaming.stream_dam_averages(readings, catalog, as_of, store, summaries, checkpoint)
     streaming.run_until_drained(query)
-    streaming.finish_dam_averages(store, catalog, as_of, summaries)
+    refresh_plan.finish_dam_averages(store, catalog, as_of, summaries)
     table = summaries.per_dam(spark).read()
     return table.where(F.col("analysis_date") == F.lit(as_of)).select("dam_id", "analysis_date", *AVERAGE_COLUMNS)
 

@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from headwater.operators import fetch, history, snapshots
+from headwater.plans import refresh
 from headwater.plans.store import YearPartitionedHistory
 from headwater.session import work_area
 from headwater.sources.tables import DAM_READINGS, FETCH_ATTEMPTS, SNAPSHOT_RESPONSES
@@ -116,7 +117,7 @@ def test_dam_averages_stream_equals_batch(spark, split):
     for part in ([a.unionByName(b)] if split == 1 else [a, b]):
         _write_part(part, tables, "dam_readings")
     store = YearPartitionedHistory(spark, f"{root}/store")
-    summaries = streaming.AverageTables(f"{root}/summaries")
+    summaries = refresh.AverageTables(f"{root}/summaries")
     as_of = dt.date(2024, 11, 20)
     stream = streaming.table_stream(spark, tables, "dam_readings", max_files_per_trigger=1)
     streaming.run_until_drained(streaming.stream_dam_averages(stream, None, as_of, store, summaries, f"{root}/ck"))
@@ -141,12 +142,12 @@ def test_sums_by_year_follow_corrections(spark):
     ]
     catalog = spark.createDataFrame([("A",), ("silent",), (None,)], "dam_id string")
     store = YearPartitionedHistory(spark, f"{root}/store")
-    summaries = streaming.AverageTables(f"{root}/summaries")
+    summaries = refresh.AverageTables(f"{root}/summaries")
     for part in parts:
         _write_part(part, f"{root}/tables", "dam_readings")
         stream = streaming.table_stream(spark, f"{root}/tables", "dam_readings", max_files_per_trigger=1)
         streaming.run_until_drained(streaming.stream_dam_averages(stream, catalog, as_of, store, summaries, f"{root}/ck"))
-    streaming.finish_dam_averages(store, catalog, as_of, summaries)
+    refresh.finish_dam_averages(store, catalog, as_of, summaries)
     everything = parts[0].unionByName(parts[1]).unionByName(parts[2])
     found = summaries.per_dam(spark).read().where("analysis_date = DATE'2024-11-20'")
     want = dam_trailing_averages(everything, catalog, as_of)
