@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headwater.operators import analysis_table, audit, averages, dashboard, fetch, history, landed, outdated, reconcile, snapshots, storage
+from headwater.operators import analysis_table, audit, averages, dashboard, fetch, history, landed, outdated, outlook, reconcile, snapshots, storage
 from headwater.plans import analyse as analyse_plan
 from headwater.plans import collect as collect_plan
 from headwater.plans import chain as chain_plan
@@ -152,6 +152,21 @@ def dam_reading_gaps(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataF
     return storage.reading_gaps(_t(spark, tables_dir, "dam_readings"), _t(spark, tables_dir, "dams"), as_of)
 
 
+def worst_drawdowns(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Each dam's greatest fall in storage, and when it recovered."""
+    return outlook.worst_drawdowns(_t(spark, tables_dir, "dam_readings"), as_of)
+
+
+def monthly_water_accounts(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Per dam and month: storage at both ends, inflow, release and what these leave unexplained."""
+    return outlook.monthly_accounts(_t(spark, tables_dir, "dam_readings"), as_of)
+
+
+def storage_outlook(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """How full each dam may be in 90 days, by the changes of the same season in earlier years."""
+    return outlook.seasonal_outlook(_t(spark, tables_dir, "dam_readings"), as_of)
+
+
 # ---------------------------------------------------------------- history
 
 
@@ -384,6 +399,24 @@ def upsert_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read().select("dam_id", "date", *MEASURES)
 
 
+def withdraw_faulty_snapshots(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Rebuild the history without the writes of faulty snapshots and refresh the averages.
+
+    Lists what was taken back; the faulty snapshots are stored in a table of their own.
+    """
+    root = work_area(spark, "withdrawal")
+    readings = _t(spark, tables_dir, "dam_readings")
+    snapshots.snapshot_validity(_t(spark, tables_dir, "snapshot_responses")).where("NOT valid").write.parquet(f"{root}/withdrawn_snapshots")
+    faulty = spark.read.parquet(f"{root}/withdrawn_snapshots")
+    outlook.withdrawn_writes(readings, faulty).write.parquet(f"{root}/withdrawn_writes")
+    withdrawn = spark.read.parquet(f"{root}/withdrawn_writes")
+    store = YearPartitionedHistory(spark, f"{root}/dam_resources")
+    store.upsert(readings.join(faulty, "snapshot_id", "left_anti").select(*store.columns))
+    # Dams that lost all their readings keep a row of NULL averages.
+    refresh_plan.refresh_averages(store, None, withdrawn, as_of, refresh_plan.AverageTables(f"{root}/summaries"))
+    return withdrawn
+
+
 # ---------------------------------------------------------------- exports
 
 
