@@ -3,6 +3,10 @@
 A page is read as a flat list of text blocks. Each has its word count and link density, those of
 the blocks before and after it, and the kind of page region it lies in. A decision tree, trained on
 a small labelled table, tells article text from the rest.
+
+Element names such as ``aside`` and plain class names such as ``sidebar`` tell a region. Names that only
+mention one, such as ``ad-free`` or ``widget-content``, may be those of a wrapper around the whole
+article: they count only if the elements that bear them hold a small part of the text.
 """
 
 from __future__ import annotations
@@ -39,14 +43,30 @@ ASIDE_NAMES = frozenset(
     "toolbar widget".split()
 )
 COMMENT_NAMES = frozenset("comment comments disqus replies".split())
-# First words of layout classes such as has-sidebar, which tell what a page has, not what an element is.
+# With these words, names such as related-posts still say no more than what an element is.
+PART_NAMES = frozenset("area articles bar box button links list panel posts section slot unit".split())
+# First and last words of layout classes such as has-sidebar and comments-open, which tell what a page
+# has, not what an element is.
 LAYOUT_WORDS = frozenset("has no with without".split())
+LAYOUT_STATES = frozenset("closed disabled enabled free open".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Names of elements that hold more than this share of the text are those of wrappers.
+WRAPPER_SHARE = 2 / 3
+# Elements that end when another of their group begins, and those that keep an outer one open.
+SIBLINGS = {
+    name: (frozenset(group.split()), frozenset(limits.split()))
+    for group, limits in (
+        ("p", ""), ("li", "ul ol menu"), ("dt dd", "dl"), ("td th", "tr table"), ("tr", "table"), ("option", "select")
+    )
+    for name in group.split()
+}
 OUTSIDE, ARTICLE, ASIDE = 0, 1, 2
 # Beside the article by a class or id alone. Such names are often those of a wrapper around it.
 NAMED_ASIDE, NAMED_COMMENTS = 3, 4
 
-_TAG = re.compile(r"""<(/?)([A-Za-z][^\s/>]*+)((?:[^"'>]|"[^"]*"|'[^']*')*+)>""")
-_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+# Quotation marks enclose a value only directly after an equals sign.
+_TAG = re.compile(r"""<(/?)([A-Za-z][^\s/>]*+)((?:[^=>]++|=\s*+(?:"[^"]*"|'[^']*')?)*+)>""")
+_ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -84,6 +104,13 @@ LABELLED_BLOCKS = np.array(
         (6, 0.0, 50, 0.0, 1, 1.0, 1, 1),
         (3, 0.0, 12, 0.0, 5, 1.0, 1, 1),
         (28, 0.2, 9, 0.0, 4, 0.8, 1, 1),
+        (2, 0.0, 14, 0.0, 0, 0.0, 1, 1),
+        (3, 0.0, 50, 0.0, 0, 0.0, 1, 1),
+        (1, 0.0, 0, 0.0, 0, 0.0, 1, 1),
+        (4, 0.0, 6, 0.0, 0, 0.0, 1, 1),
+        (4, 0.0, 1, 1.0, 60, 0.0, 1, 1),
+        (3, 0.0, 2, 1.0, 45, 0.0, 1, 1),
+        (5, 0.0, 1, 1.0, 0, 0.0, 1, 1),
         (25, 0.0, 40, 0.0, 2, 1.0, 0, 1),
         (15, 0.0, 25, 0.0, 1, 1.0, 0, 1),
         (2, 1.0, 1, 1.0, 2, 1.0, 1, 0),
@@ -149,77 +176,142 @@ def fit_tree(table: np.ndarray = LABELLED_BLOCKS, depth: int = 6) -> tuple | flo
     return best[1], best[2], fit_tree(table[below], depth - 1), fit_tree(table[~below], depth - 1)
 
 
-def _names(attributes: str) -> tuple[set[str], set[str]]:
-    """The words of an element's classes and id, and those of its role."""
-    named, roles = set(), set()
-    for match in _NAMES.finditer(attributes):
-        for value in (match[2] or match[3] or match[4] or "").split():
-            words = [w.lower() for w in _WORD.findall(value)]
-            if match[1].lower() == "role":
-                roles.update(words)
-            elif words and words[0] not in LAYOUT_WORDS:
-                named.update(words)
-    return named, roles
+def _attributes(source: str) -> dict[str, str]:
+    """The attributes of a tag by lower-case name. The first of a repeated name counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(source):
+        found.setdefault(name.lower(), "".join(values))
+    return found
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or "display:none" in "".join(attributes.get("style", "").lower().split())
+
+
+def _names(tag: str, attributes: dict[str, str]) -> tuple[set[str], frozenset[str]]:
+    """Words by which an element's class or id says what it is, and names that only mention such a word."""
+    plain: set[str] = set()
+    mentions = set()
+    # The ids of headings and sections are mostly anchors made of their titles.
+    own_id = "" if tag in HEADINGS else attributes.get("id", "")
+    for value in (*attributes.get("class", "").split(), own_id):
+        words = [w.lower() for w in _WORD.findall(value)]
+        told = ASIDE_NAMES.intersection(words)
+        if not told or words[0] in LAYOUT_WORDS or words[-1] in LAYOUT_STATES:
+            continue
+        if told | PART_NAMES >= set(words):
+            plain |= told
+        elif not (tag == "section" and value == own_id):
+            mentions.add(value)
+    return plain, frozenset(mentions)
+
+
+class _Place(NamedTuple):
+    """Where the reader is: the region, whether text is hidden, and the telling names of open elements."""
+
+    region: int
+    hidden: bool
+    mentions: frozenset[frozenset[str]]
 
 
-def _region(name: str, attributes: str, outer: int, in_article: bool) -> int:
-    """The region that an element opens inside region ``outer``.
+def _inside(place: _Place, tag: str, attributes: dict[str, str], in_article: bool) -> _Place:
+    """The place that an element opens.
 
     ``main`` and ``article`` end a region that only a class or id set. An ``article`` among comments
     is a comment, and one inside another article is a teaser or a comment.
     """
+    outer = place.region
+    free = tag in ("html", "body", "main", "article")
+    if tag in HIDDEN_TAGS or (attributes and not free and _is_hidden(attributes)):
+        return place._replace(hidden=True)
     if outer == ASIDE:
-        return ASIDE
-    if name == "main" or (name == "article" and outer != NAMED_COMMENTS):
-        return ARTICLE
-    named, roles = _names(attributes)
-    free = name in ("html", "body", "article")
+        return place
+    if tag == "main" or (tag == "article" and outer != NAMED_COMMENTS):
+        return place._replace(region=ARTICLE, mentions=place.mentions if in_article else frozenset())
     # A header inside the article holds its title.
-    if (name in ASIDE_TAGS and not (name == "header" and outer == ARTICLE)) or (roles & ASIDE_NAMES and not free):
-        return ASIDE
-    if named & ASIDE_NAMES and not free:
+    if tag in ASIDE_TAGS and not (tag == "header" and outer == ARTICLE):
+        return place._replace(region=ASIDE)
+    if free or not attributes:
+        return place
+    if ASIDE_NAMES.intersection(w.lower() for w in _WORD.findall(attributes.get("role", ""))):
+        return place._replace(region=ASIDE)
+    plain, mentions = _names(tag, attributes)
+    if plain:
         if in_article:
-            return ASIDE
-        return NAMED_COMMENTS if named & COMMENT_NAMES or outer == NAMED_COMMENTS else NAMED_ASIDE
-    return outer
+            return place._replace(region=ASIDE)
+        comments = plain & COMMENT_NAMES or outer == NAMED_COMMENTS
+        return place._replace(region=NAMED_COMMENTS if comments else NAMED_ASIDE)
+    return place._replace(mentions=place.mentions | {mentions}) if mentions else place
+
+
+def _settled(blocks: list[tuple[Block, frozenset[frozenset[str]]]]) -> list[Block]:
+    """The blocks with their final regions, once it is known how much text the elements of each name hold."""
+    main = ARTICLE if any(block.region == ARTICLE for block, _ in blocks) else OUTSIDE
+    total, held = 0.0, Counter()
+    for block, mentions in blocks:
+        if block.region == main:
+            unlinked = block.words * (1 - block.link_density)
+            total += unlinked
+            for name in frozenset().union(*mentions):
+                held[name] += unlinked
+    wrappers = {name for name, words in held.items() if words > WRAPPER_SHARE * total}
+    beside = lambda block, mentions: mentions and (block.region != main or any(not m & wrappers for m in mentions))
+    return [b._replace(region=ASIDE) if beside(b, mentions) else b for b, mentions in blocks]
 
 
 def text_blocks(html: str | None) -> list[Block]:
     """The text blocks of a page in order, without empty ones. Broken markup is read as far as it goes."""
     html = html or ""
-    blocks: list[Block] = []
+    blocks: list[tuple[Block, frozenset[frozenset[str]]]] = []
     pieces: list[str] = []
     linked: list[str] = []
-    opened: list[tuple[str, int, bool]] = []
+    opened: list[tuple[str, _Place]] = []
     # How many elements of each name are in ``opened``, so that stray end tags cost no search.
     depth: Counter[str] = Counter()
-    region, hidden, in_link, at = OUTSIDE, False, False, 0
+    place, in_link, at = _Place(OUTSIDE, False, frozenset()), False, 0
 
     def close_block() -> None:
         words = unescape("".join(pieces)).split()
         if words:
             density = len(unescape(" ".join(linked)).split()) / len(words)
-            blocks.append(Block(" ".join(words), len(words), min(density, 1.0), min(region, ASIDE)))
+            block = Block(" ".join(words), len(words), min(density, 1.0), min(place.region, ASIDE))
+            blocks.append((block, place.mentions))
         pieces.clear()
         linked.clear()
 
+    def move(new: _Place) -> None:
+        nonlocal place
+        if (new.region, new.mentions) != (place.region, place.mentions):
+            close_block()
+        place = new
+
     def take(text: str) -> None:
         if opened and opened[-1][0] == "head" and text.strip():
             leave("head")
-        if text and not hidden:
+        if text and not place.hidden:
             pieces.append(text)
             if in_link:
                 linked.append(text)
 
     def leave(name: str) -> None:
         """Close the innermost open ``name`` and all that is open inside it."""
-        nonlocal region, hidden
         while depth[name]:
-            last, region, hidden = opened.pop()
+            last, outer = opened.pop()
             depth[last] -= 1
+            move(outer)
             if last == name:
                 break
 
+    def end_sibling(name: str) -> None:
+        """Close the element that ends where ``name`` begins, as its end tag may be left out."""
+        group, limits = SIBLINGS[name]
+        if any(depth[other] for other in group):
+            for last, _ in reversed(opened):
+                if last in group:
+                    leave(last)
+                if last in group or last in limits or not limits:
+                    break
+
     while at < len(html):
         start = html.find("<", at)
         if start < 0:
@@ -252,20 +344,24 @@ def text_blocks(html: str | None) -> list[Block]:
         if closing:
             leave(name)
         elif name not in VOID_TAGS and not tag[3].endswith("/"):
-            if name in ("p", "li") and opened and opened[-1][0] == name:
-                leave(name)
-            if name in BLOCK_TAGS or name in HIDDEN_TAGS or _NAMES.search(tag[3]):
-                opened.append((name, region, hidden))
+            if name in SIBLINGS:
+                end_sibling(name)
+            attributes = _attributes(tag[3]) if "=" in tag[3] or "hidden" in tag[3].lower() else {}
+            # Names in program text are those of its own parts, such as comments.
+            inner = place if depth["pre"] else _inside(place, name, attributes, depth["article"] > 0)
+            if name in BLOCK_TAGS or name in SIBLINGS or inner != place:
+                opened.append((name, place))
+                depth[name] += 1
+                move(inner)
+            elif depth[name]:
+                # Its end tag must not close an outer element of the same name.
+                opened.append((name, place))
                 depth[name] += 1
-                inner = _region(name, tag[3], region, depth["article"] > 0)
-                if inner != region:
-                    close_block()
-                region, hidden = inner, hidden or name in HIDDEN_TAGS
             if name in RAW_TAGS:
                 end = re.compile(f"</{name}", re.IGNORECASE).search(html, at)
                 at = end.start() if end else len(html)
     close_block()
-    return blocks
+    return _settled(blocks)
 
 
 def main_text(html: str | None, tree: tuple | float) -> str:
@@ -284,7 +380,10 @@ def main_text(html: str | None, tree: tuple | float) -> str:
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
-    """``key, url, text, n_chars`` of every row; ``n_chars`` counts code points."""
+    """``key, url, text, n_chars`` of every row; ``n_chars`` counts code points.
+
+    One row per input row, repeated rows and null keys included. Null and empty pages have an empty text.
+    """
     tree = fit_tree()
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -35,12 +35,34 @@ LINE = "A line of the article that is long enough to count as main text."
         ("<article><p>" + LINE + "<div class=related><article><p>" + LINE, LINE),
         ("<article><select>" + "<option>Land" * 200 + "</select><p>" + LINE, LINE),
         ("<main><aside><table>" + "<tr><td>1" * 200 + "</aside><article><p>" + LINE, LINE),
+        ("<div class=ad-free><p>" + LINE + "<p>" + LINE, LINE + "\n" + LINE),
+        ("<article><div class=widget-content><p>" + LINE + "</div><div class=ad>" + LINE, LINE),
+        ("<div class='post sharing-enabled'><p>" + LINE + "<div class=ad-slot>Buy this great thing</div>", LINE),
+        ("<div class=story>" + f"<p>{LINE}</p>" * 4 + "<div class=my-ad-7>" + LINE, "\n".join([LINE] * 4)),
+        ("<article><h2 id=related-work>Related work</h2><p>" + LINE, "Related work\n" + LINE),
+        ("<article><section id=search-for-water><p>" + LINE + "</section><section id=comments>" + LINE, LINE),
+        ("<table><tr><td class=sidebar>Menu<td class=content>" + LINE, LINE),
+        ("<table><tr class=sidebar><td>Menu<tr><td>" + LINE, LINE),
+        ("<article><p title=O'Brien>" + LINE + "<p title='a>b'>" + LINE, LINE + "\n" + LINE),
+        ("<article><p hidden>Secret<p style='color:red; display: none'>More<p>" + LINE, LINE),
+        ("<article><p>" + LINE + "<p>Stay <span hidden><span>not</span> here</span>tuned.", LINE + "\nStay tuned."),
+        ("<article><p>" + LINE + "<span class=ad>Buy this</span>", LINE),
+        ("<nav><a>Home</a></nav><article><h1>How rivers run</h1><p>" + LINE, "How rivers run\n" + LINE),
+        ("<article><pre>x = 1 <span class=hljs-comment># one</span></pre>", "x = 1 # one"),
     ],
 )
 def test_main_text(page, text):
     assert html_text.main_text(page, html_text.fit_tree()) == text
 
 
+def test_pages_as_a_table(spark):
+    rows = [(1, "u", "<article><p>é𝄞", 5), (1, "u", "<article><p>é𝄞", 5), (None, None, None, 6)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text int")
+    got = sorted((tuple(r) for r in html_text.extract_text(pages).collect()), key=str)
+    assert got == [(1, "u", "é𝄞", 2), (1, "u", "é𝄞", 2), (None, None, "", 0)]
+    assert html_text.extract_text(pages.limit(0)).count() == 0
+
+
 def test_longest_rule_decides(spark):
     urls = {
         "http://a.Example.net/en/x?y": ("example.net/en/", "allow"),
