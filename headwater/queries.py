@@ -25,6 +25,7 @@ from headwater.plans.store import KeyedSummaryTable, PublishedTable, YearPartiti
 from headwater.session import work_area
 from headwater.sources.tables import AVERAGE_COLUMNS, DAM_ANALYSIS, read_table
 from headwater.spec import MEASURES
+from headwater.streaming import alerts
 from headwater.streaming import jobs as streaming
 
 log = logging.getLogger(__name__)
@@ -674,3 +675,11 @@ def stream_landing_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = streaming.table_stream(spark, tables_dir, "landed_files")
     streaming.run_until_drained(streaming.stream_landing_inventory(stream, root, checkpoint))
     return streaming.inventory_table(spark, root).select("path", "last_landed_at", "size_bytes", "writes")
+
+
+def stream_low_storage_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raise an alert whenever a newly loaded snapshot shows that a dam has fallen below 20 percent full."""
+    root, checkpoint = _stream_dirs(spark, "low_storage_alerts")
+    readings = streaming.table_stream(spark, tables_dir, "dam_readings")
+    streaming.run_until_drained(alerts.stream_low_storage_alerts(readings, root, checkpoint))
+    return alerts.low_storage_alerts(spark, root)

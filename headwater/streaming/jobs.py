@@ -61,7 +61,9 @@ def run_until_drained(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append", available_now: bool = True):
+def start_batches(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append",
+                  available_now: bool = True) -> StreamingQuery:
+    """Start a checkpointed query that hands every micro-batch to ``handler``."""
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -81,7 +83,7 @@ def stream_history(readings: DataFrame, store: YearPartitionedHistory, checkpoin
     def handle(batch: DataFrame, _batch_id: int) -> None:
         store.upsert(batch.select(*store.columns))
 
-    return _start(readings, handle, checkpoint, available_now=available_now)
+    return start_batches(readings, handle, checkpoint, available_now=available_now)
 
 
 def stream_dam_averages(readings: DataFrame, catalog: DataFrame | None, as_of, store: YearPartitionedHistory,
@@ -99,7 +101,7 @@ def stream_dam_averages(readings: DataFrame, catalog: DataFrame | None, as_of, s
         refresh_averages(store, batch, catalog, as_of, tables)
         batch.unpersist()
 
-    return _start(readings, handle, checkpoint, available_now=available_now)
+    return start_batches(readings, handle, checkpoint, available_now=available_now)
 
 
 # ---------------------------------------------------------------- landed objects
@@ -126,7 +128,7 @@ def stream_load_on_arrival(landed_stream: DataFrame, state: ArrivalState, checkp
     def handle(batch: DataFrame, _batch_id: int) -> None:
         load_plan.load_objects(batch, state.load_tables, after_load)
 
-    return _start(landed_stream, handle, checkpoint, available_now=available_now)
+    return start_batches(landed_stream, handle, checkpoint, available_now=available_now)
 
 
 # ---------------------------------------------------------------- fetch log and inventory
@@ -152,7 +154,7 @@ def stream_fetch_completeness(attempts: DataFrame, null_keys: int, root: str, ch
         runs_table.upsert(fetch.completeness(current, null_keys))
 
     log = fetch.fetch_log(attempts, keep_body=False)
-    return _start(log, handle, checkpoint, output_mode="update", available_now=available_now)
+    return start_batches(log, handle, checkpoint, output_mode="update", available_now=available_now)
 
 
 def completeness_table(spark: SparkSession, root: str) -> DataFrame:
@@ -171,7 +173,7 @@ def stream_landing_inventory(landed_stream: DataFrame, root: str, checkpoint: st
     def handle(changed: DataFrame, _batch_id: int) -> None:
         table.upsert(changed.withColumn("bucket", F.pmod(F.xxhash64("path"), F.lit(INVENTORY_BUCKETS))))
 
-    return _start(landed.inventory(landed_stream), handle, checkpoint, output_mode="update", available_now=available_now)
+    return start_batches(landed.inventory(landed_stream), handle, checkpoint, output_mode="update", available_now=available_now)
 
 
 def inventory_table(spark: SparkSession, root: str) -> DataFrame:
@@ -243,7 +245,7 @@ def stream_current_state(responses: DataFrame, tables: CurrentStateTables, check
         tables.validity(spark).upsert(snapshots.snapshot_validity(stored))
         publish_newest_sealed(spark, tables, touched=touched)
 
-    return _start(responses, handle, checkpoint, available_now=available_now)
+    return start_batches(responses, handle, checkpoint, available_now=available_now)
 
 
 def current_state(spark: SparkSession, tables: CurrentStateTables) -> DataFrame:
