@@ -78,7 +78,8 @@ def pack_documents(
     rows = documents.select(
         F.col(key).alias("key"),
         F.xxhash64(text).alias("text_hash"),
-        F.col(source).alias("source"),
+        # As text, a null stays a null in pandas. A NaN would differ from every other.
+        F.col(source).cast("string").alias("source"),
         words.alias("words"),
         F.monotonically_increasing_id().alias("number"),
     ).checkpoint()

@@ -89,6 +89,12 @@ def test_packing_places_every_word_once_without_conflicts(odd_documents, no_docu
     assert packing.pack_documents(no_documents).count() == 0
 
 
+def test_missing_numeric_sources_are_one_source(spark):
+    rows = spark.createDataFrame([(k, f"text {k}", k if k > 20 else None) for k in range(24)], "doc_id long, text string, source long")
+    packed = packing.pack_documents(rows, per_source=2).where("doc_id <= 20").groupBy("sequence").count()
+    assert max(r["count"] for r in packed.collect()) == 2
+
+
 def test_repeated_documents_are_packed_in_groups_of_bounded_size(spark, monkeypatch):
     monkeypatch.setattr(packing, "GROUP_DOCUMENTS", 50)
     rows = spark.range(1000).selectExpr("1L AS doc_id", "'one two three' AS text", "'a' AS source")
