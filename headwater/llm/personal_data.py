@@ -1,16 +1,16 @@
-"""Personal data in texts: e-mail and IP addresses, card and phone numbers, and labelled identifiers.
+"""Personal data in texts: e-mail and IP addresses, card and phone numbers, and identifiers told by context.
 
 Four kinds have fixed forms. ``labelled`` finds identifiers of other forms by bootstrapping:
 
-1. Every ``label: value`` in the corpus whose value looks like an identifier links a label (the
-   lexical pattern) with a value (the instance). Values of a fixed form are the seeds.
-2. A label is trusted by the mean score of its different values. A seed scores 1; any other value
-   scores the mean trust of the other labels it occurs under. It also needs support: enough
-   different values that are seeds or occur under another trusted label. This repeats for some
-   rounds, so trust spreads from label to label.
-3. Under labels trusted enough, all identifier-like values are personal data.
+1. Every value in the corpus that looks like an identifier is an instance. The words before it are
+   its lexical patterns: a label, as in ``passport: X1``, or the last two and the last three words, as
+   in ``passport number is X1``. Values of a fixed form are the seeds.
+2. An instance is certain if it is a seed or also occurs with another trusted pattern. A pattern is
+   trusted if enough of its different instances are certain, in number and as a share. This repeats
+   until no more patterns become trusted, so trust spreads from pattern to pattern.
+3. All instances of trusted patterns are personal data.
 
-Only SQL functions are used. Texts are read once; what goes through joins are labels and values.
+Only SQL functions are used. Texts are read once; what goes through joins are patterns and values.
 """
 
 from __future__ import annotations
@@ -22,9 +22,9 @@ from headwater.llm.spans import SPAN_TYPE, as_text, kinds_in_order, let, located
 from headwater.session import checkpoint_root
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-ROUNDS = 3
+# The least share and number of a trusted pattern's different instances that are certain.
 LEAST_TRUST = 0.5
-LEAST_SEEDS = 3
+LEAST_CERTAIN = 3
 
 # Possessive parts and the tests before the first character keep long runs from being read twice.
 _EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -32,8 +32,10 @@ _IP = r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 _CARD = r"[0-9](?:[ -]?[0-9]){11,18}+(?![ -]?[0-9])"
 _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 _OCTETS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}"
-_LABEL = r"[A-Za-z][A-Za-z_]{1,30}+[\"']?\x20?[:=#]\x20?[\"']?"
-_VALUE = r"[A-Za-z0-9+(][A-Za-z0-9@._%+()-]*+(?:\x20[0-9(][0-9()-]*+)*+"
+# A value with all the words before it. Only where such a run of words begins is it read, so once.
+_RUN = r"(?:\G|(?<![A-Za-z_])(?<![A-Za-z_]\x20))(?=\x20?[A-Za-z_]++[\"']?[\x20:=#])"
+_BEFORE = r"\x20?(?:[A-Za-z_]++\x20)*+(?:(?:[A-Za-z_]++[\"']?\x20?)?[:=#]\x20?)?[\"'(]?"
+_VALUE = r"(?=[A-Za-z._%+()-]*+[0-9@])[A-Za-z0-9+(][A-Za-z0-9@._%+()-]*+(?:\x20[0-9(][0-9()-]*+)*+"
 
 
 def _digits(found: Column) -> Column:
@@ -64,56 +66,57 @@ def personal_spans(text: Column) -> dict[str, Column]:
     return {kind: F.coalesce(F.filter(spans, valid(kind)), none) for kind, spans in found.items()}
 
 
-def _labelled_values(text: Column) -> Column:
-    """``label, value, start, end, seed`` of every labelled value that looks like an identifier."""
+def _instances(text: Column) -> Column:
+    """``patterns, value, start, end, seed`` of every value after words that looks like an identifier."""
 
     def split_up(span: Column) -> Column:
+        before = F.regexp_extract(span["found"], "^" + _BEFORE, 0)
+        words = F.lower(before)
+        label = F.regexp_extract(words, r"(?<![a-z_])([a-z_]++)[\"']?\x20?[:=#]\x20?[\"'(]?$", 1)
+        last = lambda n: F.regexp_extract(words, rf"(?<![a-z_])((?:[a-z_]++\x20){{{n}}})[\"'(]?$", 1)
+        named = F.when(label != "", F.array(F.concat(label, F.lit(":"))))
+        patterns = F.coalesce(named, F.array_remove(F.array(last(2), last(3)), ""))
+        # Marks at the end belong to the sentence.
+        value = F.regexp_replace(F.substr(span["found"], F.length(before) + 1), r"[.()%+-]+$", "")
+        start = span["start"] + F.char_length(before)
         return let(
-            F.regexp_replace(span["found"], "^" + _LABEL, ""),
-            lambda value: F.struct(
-                F.lower(F.regexp_extract(span["found"], "^[A-Za-z_]+", 0)).alias("label"),
-                value.alias("value"),
-                (span["end"] - F.char_length(value)).alias("start"),
-                span["end"].alias("end"),
+            F.struct(value.alias("value"), start.alias("start")),
+            lambda v: F.struct(
+                patterns.alias("patterns"),
+                v["value"].alias("value"),
+                v["start"].alias("start"),
+                (v["start"] + F.char_length(v["value"])).alias("end"),
                 (
-                    value.rlike(f"^{_EMAIL}$")
-                    | (value.rlike(f"^{_IP}$") & _valid("ip", value))
-                    | (value.rlike(f"^{_CARD}$") & F.coalesce(_valid("card", value), F.lit(False)))
-                    | (value.rlike(f"^{_PHONE}$") & _valid("phone", value))
+                    v["value"].rlike(f"^{_EMAIL}$")
+                    | (v["value"].rlike(f"^{_IP}$") & _valid("ip", v["value"]))
+                    | (v["value"].rlike(f"^{_CARD}$") & F.coalesce(_valid("card", v["value"]), F.lit(False)))
+                    | (v["value"].rlike(f"^{_PHONE}$") & _valid("phone", v["value"]))
                 ).alias("seed"),
             ),
         )
 
-    some = text.contains(":") | text.contains("=") | text.contains("#")
-    pairs = F.transform(located(text, rf"(?<![A-Za-z_]){_LABEL}{_VALUE}"), split_up)
-    identifier = lambda p: p["seed"] | (F.length(_digits(p["value"])) >= 4)
-    return F.when(some, F.filter(pairs, identifier))
+    pairs = F.transform(located(text, _RUN + _BEFORE + _VALUE), split_up)
+    return F.filter(pairs, lambda p: p["seed"] | (F.length(_digits(p["value"])) >= 4))
 
 
-def _trusted_labels(pairs: DataFrame) -> DataFrame:
-    """Labels whose values are mostly personal data, from rows of ``label, value, seed``."""
-    edges = pairs.groupBy("label", "value").agg(F.max("seed").alias("seed")).checkpoint()
-    trusted = (F.col("trust") >= LEAST_TRUST) & (F.col("support") >= LEAST_SEEDS)
-    first = edges.groupBy("label").agg(
-        F.avg(F.col("seed").cast("double")).alias("trust"), F.sum(F.col("seed").cast("int")).alias("support")
-    )
-    labels = first.select("label", "trust", trusted.cast("int").alias("trusted")).checkpoint()
-    for _ in range(ROUNDS - 1):
-        scored = edges.join(labels, "label")
-        instances = scored.groupBy("value").agg(
-            F.sum("trust").alias("all_trust"), F.sum("trusted").alias("all_trusted"), F.count("*").alias("labels")
-        )
-        elsewhere = (F.col("all_trust") - F.col("trust")) / F.greatest(F.col("labels") - 1, F.lit(1))
-        score = F.when(F.col("seed"), 1.0).otherwise(elsewhere)
-        supports = F.col("seed") | (F.col("all_trusted") > F.col("trusted"))
-        labels = (
-            scored.join(instances, "value")
-            .groupBy("label")
-            .agg(F.avg(score).alias("trust"), F.sum(supports.cast("int")).alias("support"))
-            .select("label", "trust", trusted.cast("int").alias("trusted"))
-            .checkpoint()
-        )
-    return labels.where("trusted = 1").select("label")
+def _trusted_patterns(pairs: DataFrame) -> DataFrame:
+    """Patterns whose instances are mostly personal data, from rows of ``pattern, value, seed``."""
+    edges = pairs.groupBy("pattern", "value").agg(F.max("seed").alias("seed")).checkpoint()
+
+    def judged(certain: Column, rows: DataFrame) -> DataFrame:
+        score = certain.cast("int")
+        enough = (F.avg(score) >= LEAST_TRUST) & (F.sum(score) >= LEAST_CERTAIN)
+        return rows.groupBy("pattern").agg(enough.alias("enough")).where("enough").select("pattern").checkpoint()
+
+    trusted, known = judged(F.col("seed"), edges), 0
+    while (found := trusted.count()) > known:
+        known = found
+        marked = edges.join(trusted.withColumn("own", F.lit(1)), "pattern", "left").fillna(0, ["own"])
+        shared = marked.where("own = 1").groupBy("value").agg(F.count("*").alias("all"))
+        elsewhere = F.coalesce("all", F.lit(0)) > F.col("own")
+        more = judged(F.col("seed") | elsewhere, marked.join(shared, "value", "left"))
+        trusted = trusted.union(more).distinct().checkpoint()
+    return trusted
 
 
 def find_personal_data(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -128,13 +131,14 @@ def find_personal_data(documents: DataFrame, key: str = "doc_id", text: str = "t
         F.col(key).alias("key"),
         F.xxhash64(body).alias("text_hash"),
         *[spans.alias(kind) for kind, spans in personal_spans(body).items()],
-        _labelled_values(body).alias("pairs"),
+        _instances(body).alias("pairs"),
     ).checkpoint()
     pairs = found.select("key", "text_hash", F.explode("pairs").alias("pair")).select("key", "text_hash", "pair.*")
+    pairs = pairs.withColumn("pattern", F.explode("patterns")).drop("patterns")
     span = F.struct("start", "end", F.col("value").alias("found"))
     discovered = (
         pairs.where(~F.col("seed"))
-        .join(_trusted_labels(pairs), "label", "left_semi")
+        .join(_trusted_patterns(pairs), "pattern", "left_semi")
         .groupBy("key", "text_hash")
         .agg(F.array_sort(F.collect_set(span)).alias("labelled"))
         .withColumnsRenamed({"key": "own_key", "text_hash": "own_hash"})

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from headwater.llm.personal_data import personal_data_report, redact_personal_data
+from headwater.llm.personal_data import find_personal_data, personal_data_report, redact_personal_data
 from headwater.llm.secrets import secrets_report
 
 PARTS = (
@@ -101,6 +101,41 @@ def test_trust_spreads_to_labels_without_values_of_fixed_form(spark):
     assert found["order: ZZ-10001-A"] == found["order: ZZ-10002-A"] == 0
 
 
+def _discovered(spark, texts):
+    """The identifiers found by context, per text."""
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans = {r["doc_id"]: r["labelled"] for r in find_personal_data(rows).collect()}
+    return [[s["found"] for s in spans[k]] for k in range(len(texts))]
+
+
+def test_words_before_seeds_become_patterns(spark):
+    # People and numbers are made up for the test.
+    texts = [f"Please write to user{k}@example.com." for k in range(4)]
+    texts += [f"You may write to QX-7712{k}-B, or call." for k in range(3)]
+    texts += [f"My passport number is QX-7712{k}-B." for k in range(3)]
+    texts += ["His passport number is KK-55555.", "The order number is 4711471."]
+    texts += [f"An order number is 99{k}1471." for k in range(9)]
+    found = _discovered(spark, texts)
+    assert found[4:7] == found[7:10] == [["QX-77120-B"], ["QX-77121-B"], ["QX-77122-B"]]
+    assert found[10] == ["KK-55555"] and not any(found[:4] + found[11:])
+
+
+def test_trust_reaches_the_end_of_a_chain(spark):
+    # Each label shares three values with the one before it. All values are made up for the test.
+    labels = ["mail", "client", "member", "a_label_of_more_than_thirty_letters", "badge", "pass"]
+    texts = [f"mail: user{k}@example.com" for k in range(9)]
+    for k, label in enumerate(labels):
+        texts += [f"{label}: N-{1000 + 3 * k + n}" for n in range(-3 if k else 0, 3)]
+    texts += ["room: N-1017"]
+    found = _discovered(spark, texts)
+    assert all(len(f) == 1 for f in found[9:-1]) and found[-1] == []
+
+
+def test_long_runs_of_words_are_read_once(spark):
+    texts = ["a-" * 100_000 + ": 12345", "word " * 200_000 + "12345", "a" * 200_000 + ": 12345"]
+    assert _discovered(spark, texts) == [[], [], []]
+
+
 def test_redaction_keeps_rows_and_columns(spark, odd_documents, no_documents):
     assert redact_personal_data(odd_documents).exceptAll(odd_documents).count() == 0
     assert redact_personal_data(odd_documents).count() == odd_documents.count()
