@@ -17,7 +17,7 @@ at the end.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,22 +69,34 @@ def _add_to_quarantine(failed: DataFrame, tables: LoadTables) -> None:
     failed.write.mode("append").parquet(tables.quarantine_root)
 
 
+def replace_in_turn(writes: DataFrame, objects: Sequence[tuple[int, str]], tables: LoadTables) -> None:
+    """Let the rows of each object be the current state in turn; objects are (landing time in microseconds, path)."""
+    latest = tables.latest(writes.sparkSession)
+    published = _published(latest)
+    labels = {path: f"{at} {path}" for at, path in sorted(objects) if published is None or (at, path) > published}
+    if labels:
+        latest.replace_each(writes.where(F.col("path").isin(list(labels))).select("path", *LATEST_COLUMNS), "path", labels)
+
+
 def _published(latest: PublishedTable) -> tuple[int, str] | None:
     """Landing time, in microseconds, and path of the object that the current state was taken from."""
     landed_at, _, path = (latest.label() or "").partition(" ")
     return (int(landed_at), path) if landed_at else None
 
 
-def load_objects(landed: DataFrame, tables: LoadTables, after_load: Callable[[DataFrame], None] | None = None) -> dict:
+def load_objects(landed: DataFrame, tables: LoadTables, after_load: Callable[[DataFrame], None] | None = None,
+                 before_load: Callable[[DataFrame, DataFrame], None] | None = None) -> dict:
     """Load a set of landed objects onto the tables; returns counts of loaded and failed objects.
 
     ``after_load`` receives the resource rows written, once the history and the current state are
-    up to date. It is not called if no object loads.
+    up to date. ``before_load`` receives the same rows and the sound objects before any table changes. Neither
+    is called if no object loads.
     """
-    return load_responses(object_responses(landed), tables, after_load)
+    return load_responses(object_responses(landed), tables, after_load, before_load)
 
 
-def load_responses(responses: DataFrame, tables: LoadTables, after_load: Callable[[DataFrame], None] | None = None) -> dict:
+def load_responses(responses: DataFrame, tables: LoadTables, after_load: Callable[[DataFrame], None] | None = None,
+                   before_load: Callable[[DataFrame, DataFrame], None] | None = None) -> dict:
     """Load objects that are taken apart into judged responses, as ``object_responses`` does."""
     spark = responses.sparkSession
     stage = f"{tables.stage_root}/{uuid.uuid4().hex}"
@@ -100,6 +112,8 @@ def load_responses(responses: DataFrame, tables: LoadTables, after_load: Callabl
         loadable = staged.join(objects.where("loads"), list(OBJECT_KEY), "left_semi")
         object_writes(loadable).write.mode("errorifexists").parquet(f"{stage}/writes")
         writes = spark.read.parquet(f"{stage}/writes")
+        if before_load is not None:
+            before_load(writes, objects.where("loads").select(*OBJECT_KEY))
         tables.history(spark).upsert(writes.select("dam_id", "date", *MEASURES, *LOAD_ORDER))
         latest = tables.latest(spark)
         published = _published(latest)

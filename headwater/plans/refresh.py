@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,14 +81,26 @@ def refresh_averages(store: YearPartitionedHistory, touched: DataFrame | None, c
         recent = averages.year_sums(rows, spec)
     everyone = keys if known is None else keys.unionAll(known)
     sums = averages.horizon_sums_from_years(recent, rows, everyone, as_of, spec).withColumn("analysis_date", F.lit(as_of))
-    tables.sums(spark).upsert(sums, partitions=[as_of])
-    stored = tables.sums(spark).read().where(F.col("analysis_date") == F.lit(as_of))
-    per_dam = stored.select("dam_id", "analysis_date", *averages.means_from_sums(spec))
-    overall = stored.agg(*averages.reaggregate_sums(spec)).select(
-        F.lit(as_of).alias("analysis_date"), *averages.means_from_sums(spec)
-    )
-    tables.per_dam(spark).upsert(per_dam, partitions=[as_of])
-    tables.overall(spark).upsert(overall, partitions=[as_of])
+    _publish(sums, [as_of], tables)
+
+
+def _publish(sums: DataFrame, days: Sequence[dt.date], tables: AverageTables) -> None:
+    """Upsert per-dam sums of ``days`` and the summaries derived from all sums stored for those days."""
+    spark, spec = sums.sparkSession, DEFAULT_SPEC
+    tables.sums(spark).upsert(sums, partitions=days)
+    stored = tables.sums(spark).read().where(F.col("analysis_date").isin(list(days)))
+    tables.per_dam(spark).upsert(stored.select("dam_id", "analysis_date", *averages.means_from_sums(spec)), partitions=days)
+    # A day without any dam still has its overall row.
+    asked = spark.range(1).select(F.explode(F.array(*map(F.lit, days))).alias("analysis_date"))
+    every_day = stored.unionByName(asked, allowMissingColumns=True).groupBy("analysis_date")
+    overall = every_day.agg(*averages.reaggregate_sums(spec)).select("analysis_date", *averages.means_from_sums(spec))
+    tables.overall(spark).upsert(overall, partitions=days)
+
+
+def summarise_days(writes: DataFrame, order: Sequence[str], catalog: DataFrame | None, days: Sequence[dt.date],
+                   tables: AverageTables) -> None:
+    """Summarise every dam on each of ``days``, as ``horizon_sums_as_loaded`` does, all days in one pass."""
+    _publish(averages.horizon_sums_as_loaded(writes, order, days, catalog), days, tables)
 
 
 def finish_dam_averages(store: YearPartitionedHistory, catalog: DataFrame | None, as_of, tables: AverageTables) -> None:

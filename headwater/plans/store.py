@@ -12,6 +12,7 @@ two writes is to replay the batch.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Sequence
 
@@ -114,10 +115,35 @@ class PublishedTable:
         stream.close()
         return label
 
-    def replace(self, frame: DataFrame, label: str = "") -> None:
+    def _next_name(self) -> str:
         number = int((self._newest() or "0").split("-")[0]) + 1
-        name = f"{number:012d}-{uuid.uuid4().hex}"
+        return f"{number:012d}-{uuid.uuid4().hex}"
+
+    def replace(self, frame: DataFrame, label: str = "") -> None:
+        name = self._next_name()
         frame.write.mode("errorifexists").parquet(f"{self.root}/rows/{name}")
+        self._point_to(name, label)
+
+    def replace_each(self, frame: DataFrame, column: str, labels: dict[str, str]) -> None:
+        """Replace the table once per entry of ``labels`` with the rows that have its key in ``column``.
+
+        All rows are written in one go, into folders named by a digest of the key.
+        """
+        stage = f"_stage/{uuid.uuid4().hex}"
+        versions = _clustered(frame.withColumn("version", F.md5(column)).drop(column), ["version"], [])
+        versions.write.partitionBy("version").parquet(f"{self.root}/{stage}")
+        files = self._files()
+        files.mkdirs(self._path("rows"))
+        for value, label in labels.items():
+            name, written = self._next_name(), self._path(f"{stage}/version={hashlib.md5(value.encode()).hexdigest()}")
+            if files.exists(written):
+                files.rename(written, self._path(f"rows/{name}"))
+                self._point_to(name, label)
+            else:
+                self.replace(frame.drop(column).limit(0), label)
+        delete_own_folder(self.spark, f"{self.root}/{stage}")
+
+    def _point_to(self, name: str, label: str) -> None:
         files, hidden = self._files(), self._path(f"pointers/.{name}")
         stream = files.create(hidden)
         stream.writeUTF(label)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import random
 
 from headwater.plans.chain import collect_load_analyse
 from headwater.session import work_area
@@ -53,3 +54,35 @@ def test_runs_apply_in_order_of_their_first_request(spark):
         later = {("A", "2024-11-23"): 20.0, ("B", "2024-11-23"): None, ("silent", "2024-11-23"): None}
         assert _averages(spark, analyses) == want | later
     assert spark.read.parquet(loads.quarantine_root).count() == 2
+
+
+def test_many_runs_take_no_more_steps_than_a_few(spark):
+    """Made-up runs over 12 years correct each other's readings; each day sees what was loaded by then."""
+    chance = random.Random(5)
+    catalog = spark.createDataFrame([("silent",)], "dam_id string")
+    days = sorted(DAY + dt.timedelta(days=chance.randrange(4400)) for _ in range(16))
+    days[3] = days[2] + dt.timedelta(minutes=5)
+    runs, history, want = [], {}, {}
+    for run, at in enumerate(days):
+        answers = []
+        for _ in range(4):
+            dam, volume = chance.choice("ABC"), chance.choice([None, chance.randrange(100)])
+            date = (chance.choice(days[: run + 1]) - dt.timedelta(days=chance.randrange(3))).date()
+            history[dam, date] = volume
+            answers.append((200, _body(dam, date.isoformat(), volume)))
+        runs.append((run, at, answers))
+        for dam in {"silent", *(dam for dam, _ in history)}:
+            own = [v for (d, date), v in history.items() if d == dam and v is not None and date >= at.date() - dt.timedelta(days=365)]
+            want[dam, at.date().isoformat()] = sum(own) / len(own) if own else None
+    jobs = []
+    for some in (runs[:3], runs):
+        root, group = work_area(spark, "test_chain"), f"{len(some)} runs"
+        spark.sparkContext.setJobGroup(group, group)
+        loads, analyses = collect_load_analyse(_attempts(spark, some), catalog, root)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert _averages(spark, analyses) == want
+    assert jobs[1] < 1.5 * jobs[0]
+    # The rows of every run were the current state once.
+    states = spark.read.parquet(f"{loads.latest(spark).root}/rows/*").count()
+    assert states == 4 * len(runs) and loads.latest(spark).read().count() == 4
