@@ -7,13 +7,18 @@ read back by many tasks.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headwater.functions import json_values as J
 from headwater.operators.landed import OBJECT_KEY, REASONS, judged_response
-from headwater.plans.collect import write_arrays
 from headwater.plans.load import LoadTables, load_responses
+from headwater.plans.store import delete_own_folder
 from headwater.spec import MEASURES
 
 # Opens every backup, so that one without readings is still an object that loads.
@@ -26,9 +31,21 @@ def write_backup(history: DataFrame, path: str) -> None:
     by_year = history.groupBy("dam_id", F.year("date")).agg(F.sort_array(F.collect_list(resource)).alias("resources"))
     dam = F.struct("dam_id", F.lit(None).cast("string").alias("dam_name"), "resources")
     body = F.to_json(F.struct(F.array(dam).alias("dams")), {"ignoreNullFields": "false"}).alias("body")
-    array = history.sparkSession.range(1).select(F.lit("history").alias("backup"))
-    first = array.select("backup", F.lit(0).alias("position"), F.lit(_NO_DAMS).alias("body"))
-    write_arrays(first.unionByName(by_year.select(F.lit("history").alias("backup"), F.lit(1).alias("position"), body)), array, "backup", path)
+
+    def as_array(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The lines of one JSON array that holds the texts of all batches, in any order."""
+        yield pa.record_batch([pa.array(["[", _NO_DAMS])], ["value"])
+        for batch in batches:
+            yield pa.record_batch([pc.binary_join_element_wise(",", batch.column(0).cast(pa.string()), "")], ["value"])
+        yield pa.record_batch([pa.array(["]"])], ["value"])
+
+    # The responses are made by many tasks. One task then passes them on, and neither sorts nor holds them.
+    stage = f"{path.rstrip('/')}_stage/{uuid.uuid4().hex}"
+    by_year.select(body).write.mode("errorifexists").parquet(stage)
+    spark = history.sparkSession
+    lines = spark.read.schema("body string").parquet(stage).coalesce(1).mapInArrow(as_array, "value string")
+    lines.write.mode("errorifexists").text(f"{path.rstrip('/')}/backup=history")
+    delete_own_folder(spark, stage)
 
 
 def backup_responses(spark: SparkSession, path: str) -> DataFrame:

@@ -8,6 +8,7 @@ from headwater.functions import json_values
 from headwater.plans import backup
 from headwater.plans.load import LoadTables, history_rows
 from headwater.session import work_area
+from headwater.spec import MEASURES
 
 # Made-up ids with zeros, white space, quotes, line ends and rare characters, and measures with all digits.
 ROWS = [
@@ -45,3 +46,15 @@ def test_a_backup_cut_short_restores_nothing(spark):
         tables = LoadTables(f"{root}/{name}_restored")
         assert backup.restore_backup(spark, f"{root}/{name}", tables) == {"failed": 1}
         assert history_rows(tables, spark).count() == 0
+
+
+def test_a_backup_is_written_without_sorting_it(spark):
+    """One task writes the object, so it must not gather all of it in memory first."""
+    root, group = work_area(spark, "test_backup"), "write a backup"
+    rows = spark.range(300_000).selectExpr("cast(id % 60000 as string) dam_id", "date_add(date'2000-01-01', cast(id / 60000 as int) * 366) date", *[f"cast(id as decimal(18,3)) {m}" for m in MEASURES])
+    backup.write_backup(rows, f"{root}/object")
+    plans = spark._jsparkSession.sharedState().statusStore().executionsList()
+    written = [plans.apply(k).physicalPlanDescription() for k in range(plans.size())]
+    (last,) = [plan for plan in written if f"{root.removeprefix('file:')}/object/backup=history" in plan and "MapInArrow" in plan]
+    assert "Sort" not in last and "Exchange" not in last
+    assert spark.read.text(f"{root}/object").count() == 300_003
