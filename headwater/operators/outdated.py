@@ -5,12 +5,12 @@ Neither compares every analysis with every reading of its dam; see ``dominance``
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from headwater.operators.analysis_table import ANALYSIS_KEY, current_analysis
-from headwater.operators.dominance import sums_since
-from headwater.operators.history import distinct_writes, last_write_per_key
+from headwater.operators.dominance import SAME_DAY, sums_since
+from headwater.operators.history import last_write_per_key
 from headwater.sources.tables import AVERAGE_COLUMNS
 from headwater.spec import DEFAULT_SPEC, MEASURES
 
@@ -81,53 +81,49 @@ def recomputed_analyses(analysis: DataFrame, readings: DataFrame) -> DataFrame:
     return outdated.join(averages_on_own_dates(history, outdated), list(ANALYSIS_KEY))
 
 
-def known_readings(readings: DataFrame) -> DataFrame:
-    """What every write added to the history when it was loaded, and took from it when it was replaced.
-
-    A write holds its date from its own load until the first load of a write that comes after it in write
-    order. One that was replaced before it was loaded never counts. ``at`` is in microseconds.
-    """
-    order = [F.desc(c) for c in DEFAULT_SPEC.write_order]
-    later = Window.partitionBy("dam_id", "date").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    writes = distinct_writes(readings, by_key=True).select(
-        "dam_id", "date", *MEASURES, F.unix_micros("loaded_at").alias("start"), F.unix_micros(F.min("loaded_at").over(later)).alias("end")
+def _writes(readings: DataFrame) -> DataFrame:
+    """The log with the instant of each load in microseconds, and one to count readings by."""
+    return readings.select(
+        "dam_id", "date", *MEASURES, *DEFAULT_SPEC.write_order, F.unix_micros("loaded_at").alias("at"), F.lit(1).alias("reading")
     )
-    moments = F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("sign")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("sign")))
-    changes = writes.where("end IS NULL OR start < end").select("dam_id", "date", *MEASURES, F.explode(moments).alias("m"))
-    return changes.where("m.at IS NOT NULL").select(
-        "dam_id", "date", "m.at",
-        F.col("m.sign").alias("readings"),
-        *[(F.col(m) * F.col("m.sign")).alias(f"sum_{m}") for m in MEASURES],
-        *[F.when(F.col(m).isNotNull(), F.col("m.sign")).alias(f"n_{m}") for m in MEASURES],
+
+
+def _newest_first() -> WindowSpec:
+    return Window.partitionBy(*SAME_DAY).orderBy(*[F.desc(c) for c in DEFAULT_SPEC.write_order])
+
+
+def _questions(stored: DataFrame, edges: dict[str, tuple[Column, Column]]) -> DataFrame:
+    """One question per analysis and edge; an edge has the first day that counts and the instant to look from."""
+    each = [F.struct(F.lit(name).alias("edge"), since.alias("since"), at.alias("at")) for name, (since, at) in edges.items()]
+    return stored.select("dam_id", "analysis_date", "computed_at", F.explode(F.array(*each)).alias("e")).select(
+        "dam_id", F.struct("analysis_date", "computed_at", "e.edge").alias("question"), "e.since", "e.at"
     )
 
 
+def _at(edge: str, value: str) -> Column:
+    """A sum at one edge of an analysis, 0 if it covers nothing."""
+    return F.coalesce(F.max(F.when(F.col("question.edge") == edge, F.col(value))), F.lit(0))
+
+
 def analyses_as_known(analysis: DataFrame, readings: DataFrame) -> DataFrame:
     """Every stored analysis recomputed from the readings that had been loaded when it was made.
 
-    ``readings`` counts the dates known inside the longest horizon. Later-dated readings count, as they do
-    in a daily analysis. An analysis without known readings keeps its row.
+    A write holds its date from its own load until the first load of a write that comes after it in write
+    order. One that was replaced before it was loaded never counts. ``readings`` counts the dates known inside
+    the longest horizon. Later-dated readings count, as they do in a daily analysis. An analysis without known
+    readings keeps its row.
     """
-    stored = _stored(analysis)
-    known = known_readings(readings.join(stored.select("dam_id").distinct(), "dam_id", "left_semi"))
-    horizons = [
-        F.struct(F.lit(h.name).alias("horizon"), F.date_sub("analysis_date", h.days).alias("since")) for h in DEFAULT_SPEC.horizons
-    ]
-    questions = stored.select(*ANALYSIS_KEY, "computed_at", F.explode(F.array(*horizons)).alias("h")).select(
-        "dam_id", F.struct("analysis_date", "computed_at", "h.horizon").alias("question"), "h.since",
-        F.unix_micros("computed_at").alias("at"),
-    )
-    values = ["readings", *[f"{kind}_{m}" for m in MEASURES for kind in ("sum", "n")]]
-    sums = sums_since(known, questions, values)
-    at = lambda horizon, value: F.max(F.when(F.col("question.horizon") == horizon, F.col(value)))
+    computed = F.unix_micros("computed_at")
+    edges = {h.name: (F.date_sub("analysis_date", h.days), computed) for h in DEFAULT_SPEC.horizons}
+    replaced = F.min("at").over(_newest_first().rowsBetween(Window.unboundedPreceding, -1))
+    sums = sums_since(_writes(readings), _questions(_stored(analysis), edges), ["reading", *MEASURES], replaced)
     means = [
-        F.try_divide(at(h.name, f"sum_{m}").cast("double"), at(h.name, f"n_{m}")).alias(f"avg_{m}_{h.name}")
+        F.try_divide(_at(h.name, m).cast("double"), _at(h.name, f"n_{m}")).alias(f"avg_{m}_{h.name}")
         for m in MEASURES
         for h in DEFAULT_SPEC.horizons
     ]
-    count = F.coalesce(at(DEFAULT_SPEC.longest.name, "readings"), F.lit(0)).cast("bigint").alias("readings")
     when = [F.col(f"question.{c}").alias(c) for c in ("analysis_date", "computed_at")]
-    return sums.groupBy("dam_id", *when).agg(count, *means)
+    return sums.groupBy("dam_id", *when).agg(_at(DEFAULT_SPEC.longest.name, "reading").alias("readings"), *means)
 
 
 def differing_averages(analysis: DataFrame, recomputed: DataFrame, tolerance: float = 1e-9) -> DataFrame:

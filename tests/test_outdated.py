@@ -99,6 +99,17 @@ def test_analyses_see_only_what_was_loaded(tables):
     assert outdated.differing_averages(analysis_frame, recomputed).count() == differing
 
 
+def shuffles(frame):
+    return frame._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
+def test_an_audit_shuffles_the_log_once(tables):
+    """The others are of the stored analyses and of the sums at them."""
+    _, _, readings_frame, analysis_frame = tables
+    of_one_dam = analysis_frame.where("dam_id = 'A'")  # not what another test has cached
+    assert shuffles(outdated.analyses_as_known(of_one_dam, readings_frame)) <= 4
+
+
 def test_no_questions_have_no_answers(tables):
     _, analysis, readings_frame, analysis_frame = tables
     assert outdated.analyses_as_known(analysis_frame.limit(0), readings_frame).count() == 0
