@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from headwater.operators.analysis_table import ANALYSIS_KEY, current_analysis
 from headwater.operators.dominance import SAME_DAY, sums_since
-from headwater.operators.history import last_write_per_key
 from headwater.sources.tables import AVERAGE_COLUMNS
 from headwater.spec import DEFAULT_SPEC, MEASURES
 
@@ -20,67 +19,6 @@ def _stored(analysis: DataFrame) -> DataFrame:
     return analysis.groupBy(*ANALYSIS_KEY).agg(F.max("computed_at").alias("computed_at"))
 
 
-def outdated_analyses(analysis: DataFrame, history: DataFrame) -> DataFrame:
-    """Analyses whose longest horizon holds rows loaded after they were computed, with their number.
-
-    ``history`` is the current history with ``loaded_at``. The day of analysis is the last that counts.
-    """
-    # Times are counted backwards, so "known by" becomes "loaded after".
-    loaded = history.select("dam_id", "date", (-F.unix_micros("loaded_at")).alias("at"), F.lit(1).alias("late"))
-    edges = {"from": F.date_sub("analysis_date", DEFAULT_SPEC.longest.days), "after": F.date_add("analysis_date", 1)}
-    questions = _stored(analysis).select(
-        "dam_id", "analysis_date", (-F.unix_micros("computed_at") - 1).alias("at"),
-        F.explode(F.array(*[F.struct(F.lit(name).alias("edge"), day.alias("since")) for name, day in edges.items()])).alias("e"),
-    ).select("dam_id", F.struct("analysis_date", "e.edge").alias("question"), "e.since", "at")
-    counts = sums_since(loaded, questions, ["late"])
-    late = F.sum(F.when(F.col("question.edge") == "from", F.col("late")).otherwise(-F.col("late"))).alias("late_readings")
-    per_analysis = counts.groupBy("dam_id", F.col("question.analysis_date").alias("analysis_date")).agg(late)
-    return per_analysis.where("late_readings > 0")
-
-
-def averages_on_own_dates(history: DataFrame, analyses: DataFrame) -> DataFrame:
-    """The 12 trailing averages of every (dam_id, analysis_date), later readings left out.
-
-    Each sum over a horizon is the dam's running total on the day of analysis less the one on the day
-    before the horizon, so overlapping horizons are never added up again.
-    """
-    horizons = DEFAULT_SPEC.horizons
-    last_day = F.struct(F.lit("end").alias("edge"), F.col("analysis_date").alias("date"))
-    days_before = [
-        F.struct(F.lit(h.name).alias("edge"), F.date_sub("analysis_date", h.days + 1).alias("date")) for h in horizons
-    ]
-    edges = analyses.select(*ANALYSIS_KEY, F.explode(F.array(last_day, *days_before)).alias("e")).select(
-        *ANALYSIS_KEY, "e.edge", "e.date"
-    )
-    rows = history.select("dam_id", "date", *MEASURES).unionByName(edges, allowMissingColumns=True)
-    by_date = Window.partitionBy("dam_id").orderBy("date", F.col("edge").isNotNull())
-    so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = rows.select(
-        *ANALYSIS_KEY,
-        "edge",
-        *[F.sum(m).over(so_far).alias(f"sum_{m}") for m in MEASURES],
-        *[F.count(m).over(so_far).alias(f"n_{m}") for m in MEASURES],
-    ).where(F.col("edge").isNotNull())
-
-    def within(total: str, horizon: str) -> Column:
-        at = lambda edge: F.coalesce(F.max(F.when(F.col("edge") == edge, F.col(total))), F.lit(0))
-        return at("end") - at(horizon)
-
-    means = [
-        F.try_divide(within(f"sum_{m}", h.name).cast("double"), within(f"n_{m}", h.name)).alias(f"avg_{m}_{h.name}")
-        for m in MEASURES
-        for h in horizons
-    ]
-    return totals.groupBy(*ANALYSIS_KEY).agg(*means)
-
-
-def recomputed_analyses(analysis: DataFrame, readings: DataFrame) -> DataFrame:
-    """One row per outdated analysis: its late readings and its averages from the current history."""
-    history = last_write_per_key(readings, carry=["loaded_at"])
-    outdated = outdated_analyses(analysis, history)
-    return outdated.join(averages_on_own_dates(history, outdated), list(ANALYSIS_KEY))
-
-
 def _writes(readings: DataFrame) -> DataFrame:
     """The log with the instant of each load in microseconds, and one to count readings by."""
     return readings.select(
@@ -105,6 +43,32 @@ def _at(edge: str, value: str) -> Column:
     return F.coalesce(F.max(F.when(F.col("question.edge") == edge, F.col(value))), F.lit(0))
 
 
+def recomputed_analyses(analysis: DataFrame, readings: DataFrame) -> DataFrame:
+    """One row per outdated analysis: its late readings and its averages from the current history.
+
+    An analysis is outdated if its longest horizon holds current readings loaded after it was computed; their
+    number is ``late_readings``. The day of analysis is the last that counts. Every sum over a horizon is the
+    one from its first day on less the one from the day after the analysis on.
+    """
+    computed, ever = F.unix_micros("computed_at"), F.lit(2**63 - 1)
+    since = {h.name: F.date_sub("analysis_date", h.days) for h in DEFAULT_SPEC.horizons}
+    after, longest = F.date_add("analysis_date", 1), DEFAULT_SPEC.longest.name
+    edges = {name: (day, ever) for name, day in since.items()}
+    edges |= {"after": (after, ever), "known": (since[longest], computed), "known_after": (after, computed)}
+    # A write that is not the last of its date ends as it begins.
+    replaced = F.when(F.row_number().over(_newest_first()) > 1, F.col("at"))
+    sums = sums_since(_writes(readings), _questions(_stored(analysis), edges), ["reading", *MEASURES], replaced)
+    within = lambda horizon, value: _at(horizon, value) - _at("after", value)
+    means = [
+        F.try_divide(within(h.name, m).cast("double"), within(h.name, f"n_{m}")).alias(f"avg_{m}_{h.name}")
+        for m in MEASURES
+        for h in DEFAULT_SPEC.horizons
+    ]
+    late = within(longest, "reading") - (_at("known", "reading") - _at("known_after", "reading"))
+    day = F.col("question.analysis_date").alias("analysis_date")
+    return sums.groupBy("dam_id", day).agg(late.alias("late_readings"), *means).where("late_readings > 0")
+
+
 def analyses_as_known(analysis: DataFrame, readings: DataFrame) -> DataFrame:
     """Every stored analysis recomputed from the readings that had been loaded when it was made.
 

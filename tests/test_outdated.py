@@ -110,6 +110,11 @@ def test_an_audit_shuffles_the_log_once(tables):
     assert shuffles(outdated.analyses_as_known(of_one_dam, readings_frame)) <= 4
 
 
+def test_a_refresh_shuffles_the_log_once(tables):
+    _, _, readings_frame, analysis_frame = tables
+    assert shuffles(outdated.recomputed_analyses(analysis_frame, readings_frame)) <= 4
+
+
 def test_no_questions_have_no_answers(tables):
     _, analysis, readings_frame, analysis_frame = tables
     assert outdated.analyses_as_known(analysis_frame.limit(0), readings_frame).count() == 0
